@@ -29,8 +29,10 @@ REACHABLE_CELLS = 49
 PRIOR_FIXES = 5
 # Below this many km/h, a difference between implied and reported speed is GPS noise.
 SPEED_NOISE_KMH = 30
-# A trip this many interquartile ranges beyond the typical trip is abnormal.
+# A trip this many interquartile ranges beyond the typical trip is abnormal. The ranges have a floor,
+# or trivial differences would look huge in a measure on which nearly all trips agree.
 ANOMALY_SCORE = 3.0
+MIN_SPREAD = 0.5
 
 MEASURES = {"path_surprise": "path", "speed_deviation": "speed", "position_jump": "jump"}
 
@@ -100,8 +102,8 @@ class RouteModel:
 
     def _rate(self, trips: DataFrame) -> DataFrame:
         excesses = ", ".join(
-            f"struct(greatest(({name} - {double_sql(center)}) / {double_sql(scale)}, 0) AS size, "
-            f"'{MEASURES[name]}' AS reason)"
+            f"struct(greatest({name} - {double_sql(center)}, 0)"
+            f" / greatest({double_sql(scale)}, {MIN_SPREAD}) AS size, '{MEASURES[name]}' AS reason)"
             for name, (center, scale) in self.typical_trip.parameters.items()
         )
         return trips.withColumn("excesses", F.expr(f"array({excesses})")).selectExpr(

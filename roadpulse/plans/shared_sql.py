@@ -45,8 +45,11 @@ def union(select: Callable[..., str], items: Iterable[object]) -> str:
 
 
 def table(name: str, where: str = "true") -> str:
-    """A table with NaN turned into null."""
-    known = each("IF(isnan(#), NULL, #) AS #", columns_of(name, "double"))
+    """A table with NaN turned into null.
+
+    Parquet statistics leave NaN out, which can lead DuckDB to optimise a plain `isnan` away.
+    """
+    known = each("IF(#::VARCHAR LIKE '%nan', NULL, #) AS #", columns_of(name, "double"))
     return f"(SELECT * FROM (SELECT * REPLACE ({known}) FROM {name}) WHERE {where})"
 
 
