@@ -82,7 +82,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="roadpulse", description="Driving-telemetry jobs on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="roadpulse", description="Driving-telemetry jobs on Spark."
+    )
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in all_jobs().items():
         about = inspect.getdoc(job)
@@ -96,7 +98,9 @@ def _parser() -> argparse.ArgumentParser:
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name not in ("spark", "data_dir", "output_dir"):
                 option = "--" + parameter.name.replace("_", "-")
-                command.add_argument(option, default=parameter.default, **_reader(types[parameter.name]))
+                command.add_argument(
+                    option, default=parameter.default, **_reader(types[parameter.name])
+                )
     return parser
 
 

@@ -29,8 +29,8 @@ REACHABLE_CELLS = 49
 PRIOR_FIXES = 5
 # Below this many km/h, a difference between implied and reported speed is GPS noise.
 SPEED_NOISE_KMH = 30
-# A trip this many interquartile ranges beyond the typical trip is abnormal. The ranges have a floor,
-# or trivial differences would look huge in a measure on which nearly all trips agree.
+# A trip this many interquartile ranges beyond the typical trip is abnormal. The ranges have a
+# floor, or trivial differences would look huge in a measure on which nearly all trips agree.
 ANOMALY_SCORE = 3.0
 MIN_SPREAD = 0.5
 
@@ -43,7 +43,9 @@ _TRIP = ["user_id", "trip_no"]
 
 def trip_steps(fixes: DataFrame, gap_seconds: int) -> DataFrame:
     """Each usable fix with its trip, its cell, and the cell that the trip came from, if any."""
-    trips = cut_trips(fixes.withColumn("speed_kmh", plausible_speed(F.col("speed_kmh"))), gap_seconds)
+    trips = cut_trips(
+        fixes.withColumn("speed_kmh", plausible_speed(F.col("speed_kmh"))), gap_seconds
+    )
     here = grid_cell(F.col("latitude"), F.col("longitude"), CELLS_PER_DEGREE)
     before = grid_cell(F.col("previous_latitude"), F.col("previous_longitude"), CELLS_PER_DEGREE)
     came_from = [F.when(F.isnotnull("distance_m"), index) for index in before.values()]
@@ -72,10 +74,11 @@ class RouteModel:
         moves, overall_speed = concurrently(
             lambda: checkpoint(_count_moves(steps)), lambda: Scaler.fit(steps, ["speed_kmh"])
         )
+        weight = f"(count(speed_kmh) + {PRIOR_FIXES})"
+        squares = "coalesce(var_pop(speed_kmh), 0) * count(speed_kmh)"
         norms = named(
-            usual_speed=f"coalesce(sum(speed_kmh), 0) / (count(speed_kmh) + {PRIOR_FIXES})",
-            speed_spread=f"""sqrt((coalesce(var_pop(speed_kmh), 0) * count(speed_kmh) + {PRIOR_FIXES})
-                                  / (count(speed_kmh) + {PRIOR_FIXES}))""",
+            usual_speed=f"coalesce(sum(speed_kmh), 0) / {weight}",
+            speed_spread=f"sqrt(({squares} + {PRIOR_FIXES}) / {weight})",
         )
         standardised = overall_speed.apply(steps)
         cells = checkpoint(standardised.groupBy(*_CELL).agg(*norms))
@@ -115,7 +118,7 @@ class RouteModel:
 
 
 def _count_moves(steps: DataFrame) -> DataFrame:
-    """Per move, the trips that made it, and the sum of those counts over all moves from its cell."""
+    """Per move, the trips that made it, and their sum over all moves from its cell."""
     made = steps.where("from_lat IS NOT NULL").select(*_TRIP, *_FROM_CELL, *_CELL).distinct()
     moves = made.groupBy(*_FROM_CELL, *_CELL).agg(*named(trips="count(*)"))
     return moves.join(moves.groupBy(*_FROM_CELL).agg(*named(departures="sum(trips)")), _FROM_CELL)

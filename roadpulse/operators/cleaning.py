@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.columns import column, double_sql, quoted
 from roadpulse.operators.fitted import StateRecord, read_components
-from roadpulse.operators.quantiles import exact_medians, exact_quantiles
+from roadpulse.operators.quantiles import exact_quantiles, rank_columns
 from roadpulse.operators.repeats import drop_repeats
 from roadpulse.operators.selection import (
     KEYS_AND_LABEL,
@@ -45,6 +45,10 @@ class CleaningRules:
     modes: Mapping[str, str] = field(default_factory=dict)
     fences: Mapping[str, tuple[float, float]] = field(default_factory=dict)
 
+    def carried(self, settings: CleaningSettings) -> list[str]:
+        """The columns whose gaps are bridged with the last known value before they are filled."""
+        return named_like(self.medians, settings.carry_forward_keywords)
+
     def fill(self, rows: DataFrame) -> DataFrame:
         """Drop the sparse columns and fill all gaps. Filled numeric columns become doubles."""
         types = dict(rows.dtypes)
@@ -61,15 +65,18 @@ class CleaningRules:
 
     def clamp(self, rows: DataFrame) -> DataFrame:
         """Move outliers onto their fence. No row is removed, and nulls stay null."""
+        nullable = {each.name for each in rows.schema if each.nullable}
         clamped = {}
         for name, fences in self.fences.items():
             value, (low, high) = quoted(name), map(double_sql, fences)
-            clamped[name] = f"IF({value} < {low}, {low}, IF({value} > {high}, {high}, {value}))"
+            # Naming a filled column only once lets Spark fuse filling and clamping into one step.
+            bounded = f"least(greatest({value}, {low}), {high})"
+            clamped[name] = f"IF({value} IS NULL, NULL, {bounded})" if name in nullable else bounded
         return replace_columns(rows, clamped)
 
     def apply(self, rows: DataFrame, settings: CleaningSettings = DEFAULTS.cleaning) -> DataFrame:
         """Clean another table by these rules, without learning anything from it."""
-        bridged = carry_forward(rows, _carried_columns(rows, self.medians, settings))
+        bridged = carry_forward(rows, [n for n in self.carried(settings) if n in rows.columns])
         return self.clamp(drop_repeats(self.fill(bridged)))
 
     def records(self) -> list[StateRecord]:
@@ -94,14 +101,25 @@ class CleaningRules:
         )
 
 
+@dataclass(frozen=True)
+class Gaps:
+    """A table's number of rows, and the number of nulls in each column."""
+
+    row_count: int
+    nulls: Mapping[str, int]
+
+    def sparse_columns(self, max_ratio: float) -> tuple[str, ...]:
+        """The columns whose share of nulls is strictly above `max_ratio`."""
+        return tuple(name for name, n in self.nulls.items() if n and n / self.row_count > max_ratio)
+
+
 @dataclass(frozen=True)
 class Cleaned:
     """A cleaned table, the rules that cleaned it, and what is needed to report on them."""
 
     rules: CleaningRules
     unclamped: DataFrame
-    rows_before: int
-    gaps: Mapping[str, int]
+    gaps: Gaps
 
     @property
     def rows(self) -> DataFrame:
@@ -117,9 +135,9 @@ class Cleaned:
         rows_after, *clamped = self.unclamped.selectExpr("count(*)", *outside).first()
         filled = [*self.rules.medians, *self.rules.modes]
         lines = [
-            *[("dropped_column", name, self.rows_before) for name in self.rules.dropped],
-            *[("filled_cells", name, self.gaps[name]) for name in filled],
-            ("removed_rows", "*", self.rows_before - rows_after),
+            *[("dropped_column", name, self.gaps.row_count) for name in self.rules.dropped],
+            *[("filled_cells", name, self.gaps.nulls[name]) for name in filled],
+            ("removed_rows", "*", self.gaps.row_count - rows_after),
             *[("clamped_values", *each) for each in zip(self.rules.fences, clamped, strict=True)],
         ]
         schema = "step string, column_name string, affected long"
@@ -130,8 +148,6 @@ def clean(
     rows: DataFrame,
     settings: CleaningSettings = DEFAULTS.cleaning,
     protect: Collection[str] = KEYS_AND_LABEL,
-    never_clamp: Collection[str] = (),
-    remove_repeats: bool = True,
 ) -> Cleaned:
     """Drop sparse columns, fill gaps, remove repeated rows and clamp outliers, in that order.
 
@@ -139,34 +155,30 @@ def clean(
     the median of the unfilled column, and other gaps its most frequent value. Fences come from
     the filled, distinct rows. Columns in `protect` never change.
     """
+    rules, gaps = fit_fills(rows, settings, protect)
+    with_gaps = [name for name in rules.carried(settings) if gaps.nulls[name]]
+    distinct = checkpoint(drop_repeats(rules.fill(carry_forward(rows, with_gaps))))
+    fences = fit_fences(distinct, numeric_columns(distinct, protect), settings.iqr_multiplier)
+    return Cleaned(replace(rules, fences=fences), distinct, gaps)
+
+
+def fit_fills(
+    rows: DataFrame, settings: CleaningSettings, protect: Collection[str]
+) -> tuple[CleaningRules, Gaps]:
+    """Rules without fences: the sparse columns, and the medians and modes of the others."""
     numeric = numeric_columns(rows, protect)
     others = other_columns(rows, [*protect, *numeric])
-    (row_count, gaps), medians, modes = concurrently(
-        lambda: count_gaps(rows, [*numeric, *others]),
-        lambda: exact_medians(rows, numeric),
+    middles, modes, (row_count, *counts) = concurrently(
+        lambda: rank_columns(rows, numeric, [0.5]),
         lambda: most_frequent(rows, others),
+        rows.selectExpr("count(*)", *[f"count({quoted(name)})" for name in others]).first,
     )
+    known = {name: each.count for name, each in middles.items()} | dict(zip(others, counts))
+    gaps = Gaps(row_count, {name: row_count - count for name, count in known.items()})
+    medians = {name: each.quantile(0.5) for name, each in middles.items() if each.count}
     modes = dict.fromkeys(text_columns(rows, protect), UNKNOWN_TEXT) | modes
-    dropped = sparse_columns(row_count, gaps, settings.drop_above_null_ratio)
-    rules = CleaningRules(dropped, _without(medians, dropped), _without(modes, dropped))
-
-    with_gaps = [name for name in rules.medians if gaps[name]]
-    filled = rules.fill(carry_forward(rows, _carried_columns(rows, with_gaps, settings)))
-    unclamped = checkpoint(drop_repeats(filled) if remove_repeats else filled)
-    measures = numeric_columns(unclamped, [*protect, *never_clamp])
-    fences = fit_fences(unclamped, measures, settings.iqr_multiplier)
-    return Cleaned(replace(rules, fences=fences), unclamped, row_count, gaps)
-
-
-def count_gaps(rows: DataFrame, names: Sequence[str]) -> tuple[int, dict[str, int]]:
-    """The number of rows, and the number of nulls in each of these columns."""
-    row_count, *known = rows.selectExpr("count(*)", *[f"count({quoted(n)})" for n in names]).first()
-    return row_count, {name: row_count - count for name, count in zip(names, known, strict=True)}
-
-
-def sparse_columns(row_count: int, gaps: Mapping[str, int], max_ratio: float) -> tuple[str, ...]:
-    """The columns whose share of nulls is strictly above `max_ratio`."""
-    return tuple(name for name, nulls in gaps.items() if nulls and nulls / row_count > max_ratio)
+    dropped = gaps.sparse_columns(settings.drop_above_null_ratio)
+    return CleaningRules(dropped, _without(medians, dropped), _without(modes, dropped)), gaps
 
 
 def most_frequent(rows: DataFrame, names: Sequence[str]) -> dict[str, str]:
@@ -211,12 +223,5 @@ def fit_fences(
     return {name: fences_of(q1, q3, multiplier) for name, (q1, q3) in quartiles.items()}
 
 
-def _carried_columns(
-    rows: DataFrame, candidates: Collection[str], settings: CleaningSettings
-) -> list[str]:
-    present = [name for name in rows.columns if name in candidates]
-    return named_like(present, settings.carry_forward_keywords)
-
-
 def _without(values: Mapping, names: Collection[str]) -> dict:
     return {name: value for name, value in values.items() if name not in names}

@@ -26,8 +26,9 @@ NORMALITY_MIN_VALUES = 8
 NORMALITY_LEVEL = 0.001
 SMALLEST_P_VALUE = 1e-100
 
-# Approximate quantiles are off by at most 1 / SKETCH_ACCURACY of the ranks.
-SKETCH_ACCURACY = 4000
+# A KLL sketch of this size is off by less than 0.04% of the ranks 99 times in 100; an error of 0.1%
+# would be seven deviations.
+SKETCH_SIZE = 8000
 
 _SHAPE = {
     "skewness": "IF(min(value) < max(value), skewness(value), NULL)",
@@ -140,25 +141,33 @@ def histograms(rows: DataFrame, names: Sequence[str], bins: int) -> DataFrame:
 
 
 def estimate_quantiles(
-    rows: DataFrame, names: Sequence[str], by: Sequence[str], multiplier: float
+    rows: DataFrame, names: Sequence[str], by: str, multiplier: float
 ) -> DataFrame:
-    """Quartiles, 95th percentile and fences per group, from mergeable sketches in a single pass."""
+    """Quartiles, 95th percentile and fences for each known value of `by`, and under 'all'.
+
+    One pass builds a sketch per group and column, and the overall figures come from merging them.
+    """
     sketches = ", ".join(
-        f"struct(count({value}) AS n, "
-        f"percentile_approx(double({value}), array(.25, .5, .75, .95), {SKETCH_ACCURACY}) AS at)"
+        f"struct(count({value}) AS n, kll_sketch_agg_double(double({value}), {SKETCH_SIZE}) AS kll)"
         for value in map(quoted, names)
     )
-    sketched = rows.groupBy(*by).agg(*named(sketches=f"array({sketches})"))
     by_column = F.explode(F.map_from_arrays(F.lit(list(names)), "sketches"))
+    quantiles = "array(0.25d, 0.5d, 0.75d, 0.95d)"
+    merged = f"kll_sketch_get_quantile_double(kll_merge_agg_double(sketch.kll), {quantiles})"
     reach = f"{double_sql(multiplier)} * (p75 - p25)"
     return (
-        sketched.select(*by, by_column.alias("column_name", "sketch"))
+        rows.groupBy(by)
+        .agg(*named(sketches=f"array({sketches})"))
+        .select(by, by_column.alias("column_name", "sketch"))
         .where("sketch.n > 0")
+        .withColumn(by, F.expr(f"explode(array_compact(array({by}, 'all')))"))
+        .groupBy(by, "column_name")
+        .agg(*named(n="sum(sketch.n)", at=merged))
         .selectExpr(
-            *by,
+            by,
             "column_name",
-            "sketch.n",
-            *[f"sketch.at[{place}] AS p{pct}" for place, pct in enumerate((25, 50, 75, 95))],
+            "n",
+            *[f"at[{place}] AS p{pct}" for place, pct in enumerate((25, 50, 75, 95))],
             f"p25 - {reach} AS lower_fence",
             f"p75 + {reach} AS upper_fence",
         )

@@ -106,7 +106,9 @@ def add_absolute_jerk(readings: DataFrame) -> DataFrame:
 def add_speed_change(series: Series) -> Series:
     """Add `previous_speed_kmh` and `speed_change`, for jobs that need no other feature."""
     change = F.expr("speed_kmh - previous_speed_kmh")
-    return series.with_previous("speed_kmh").transform(lambda r: r.withColumn("speed_change", change))
+    return series.with_previous("speed_kmh").transform(
+        lambda r: r.withColumn("speed_change", change)
+    )
 
 
 def harsh_event(change: Column, settings: FeatureSettings) -> Column:

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from roadpulse.functions.clock import seconds
 from roadpulse.functions.columns import quoted
 from roadpulse.operators.selection import having, other_columns, stack, text_columns
 from roadpulse.operators.series import Series, last_known
-from roadpulse.runtime import shuffle_width
+from roadpulse.operators.skew import key_hash_sql, slice_sample
+from roadpulse.runtime import small_table
 
 BROADCAST_BYTES_SETTING = "spark.roadpulse.maxBroadcastBytes"
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -33,17 +34,39 @@ def lookup(
     """Left-join `rows` to a table that has one row per key.
 
     A table that is measured to be small is broadcast; pass `is_small` to reuse a measurement.
-    Otherwise the rows of each key are salted over many tasks, and a table row is copied only for
-    the salts that its key really has.
+    Otherwise both sides are shuffled, with the rows of each hot key salted over several tasks and
+    its table row copied to each of them.
     """
     keys = list(on)
     if fits_broadcast(table) if is_small is None else is_small:
         return rows.join(F.broadcast(table), keys, "left")
-    content = ["row_id"] if "row_id" in rows.columns else map(quoted, rows.columns)
-    salt = F.pmod(F.xxhash64(*content), F.lit(shuffle_width(rows.sparkSession)))
-    salted = rows.withColumn("_salt", salt)
-    entries = salted.select(*map(quoted, keys), "_salt").distinct().join(table.hint("merge"), keys)
-    return salted.join(entries.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
+    hot_keys = _hot_keys(rows, keys)
+    if not hot_keys:
+        return rows.join(table.hint("merge"), keys, "left")
+
+    # At most one row per slice, and the number of slices is capped.
+    salts = F.broadcast(small_table(rows.sparkSession, hot_keys, "_key long, _salts long"))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.withColumn("_key", F.expr(key_hash_sql(keys))).join(salts, "_key", "left")
+        return marked.selectExpr(*map(quoted, side.columns), f"{salt} AS _salt")
+
+    identity = ["row_id"] if "row_id" in rows.columns else rows.columns
+    left = salted(rows, f"pmod({key_hash_sql(identity)}, coalesce(_salts, 1))")
+    right = salted(table, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
+    return left.join(right.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[Row]:
+    """The hash of each key that fills more than one slice, and its number of slices."""
+    sampled = slice_sample(rows, rows.count())
+    if sampled is None:
+        return []
+    sample, per_slice = sampled
+    slices = sample.groupBy(F.expr(key_hash_sql(keys))).agg(
+        F.expr(f"ceil(count(*) / {per_slice}) n")
+    )
+    return slices.where("n > 1").collect()
 
 
 def with_latest(readings: DataFrame, feeds: Mapping[str, tuple[DataFrame, int]]) -> DataFrame:

@@ -36,16 +36,17 @@ def distinct_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     counted = []
     for data_type in sorted({types[name] for name in names}):
         places = [place for place, name in enumerate(names) if types[name] == data_type]
-        pairs = ", ".join(f"{place}, {quoted(names[place])}" for place in places)
+        cells = ", ".join(quoted(names[place]) for place in places)
         width = "octet_length(value)" if data_type == "string" else FIXED_WIDTH_BYTES
-        values = rows.selectExpr(f"stack({len(places)}, {pairs}) AS (place, value)")
+        values = rows.selectExpr(f"posexplode(array({cells})) AS (index, value)")
         totals = named(
             n_rows="sum(count)",
             null_count="sum(IF(value IS NULL, count, 0))",
             distinct_count="count(value)",
             logical_bytes=f"sum(count * {width})",
         )
-        counted.append(values.groupBy("place", "value").count().groupBy("place").agg(*totals))
+        per_value = values.groupBy("index", "value").count()
+        counted.append(per_value.groupBy(F.get(F.lit(places), "index").alias("place")).agg(*totals))
     listed = small_table(rows.sparkSession, enumerate(names), "place int, column_name string")
     return listed.join(stack(counted), "place", "left").drop("place").fillna(0)
 
@@ -98,7 +99,7 @@ def profile_missing(rows: DataFrame) -> DataFrame:
 
 
 def profile_classes(rows: DataFrame, label: str = LABEL) -> DataFrame:
-    """Per class, its rows and its share of all rows, and on each row how imbalanced the table is."""
+    """Per class, its rows and their share of all rows, and how imbalanced the table is."""
     name = quoted(label)
     counts = rows.groupBy(name).agg(*named(n_rows="count(*)"))
     with_totals = counts.selectExpr(
@@ -122,9 +123,10 @@ def profile_classes(rows: DataFrame, label: str = LABEL) -> DataFrame:
 def overall_and_per_user(rows: DataFrame, **aggregates: str) -> DataFrame:
     """SQL aggregates over all rows (`scope` 'all') and over each user's (`scope` is the id)."""
     columns = named(**aggregates)
-    overall = rows.agg(F.lit("all").alias("scope"), *columns)
-    per_user = rows.groupBy("user_id").agg(*columns).where("user_id IS NOT NULL")
-    return overall.union(per_user.selectExpr("string(user_id)", *aggregates))
+    if rows.isEmpty():
+        return rows.agg(F.lit("all").alias("scope"), *columns)
+    scope = named(scope="IF(grouping(user_id) = 1, 'all', string(user_id))")
+    return rows.rollup("user_id").agg(*scope, *columns).where("scope IS NOT NULL").drop("user_id")
 
 
 def _kind(data_type: DataType) -> str:

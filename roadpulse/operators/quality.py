@@ -75,8 +75,8 @@ def grade(score: Column) -> Column:
 def with_advice(scores: DataFrame) -> DataFrame:
     """Add `needs_filling` and `needs_deduplication` to the result of `score_quality`."""
     is_low = f"quality_score < {ADVISE_BELOW}"
-    return scores.selectExpr(
-        "*",
-        f"({is_low} AND missing_ratio > {FILL_ABOVE_RATIO}) IS TRUE AS needs_filling",
-        f"({is_low} AND duplicate_ratio > {DEDUPLICATE_ABOVE_RATIO}) IS TRUE AS needs_deduplication",
+    advice = named(
+        needs_filling=f"({is_low} AND missing_ratio > {FILL_ABOVE_RATIO}) IS TRUE",
+        needs_deduplication=f"({is_low} AND duplicate_ratio > {DEDUPLICATE_ABOVE_RATIO}) IS TRUE",
     )
+    return scores.select("*", *advice)

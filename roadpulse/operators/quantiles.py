@@ -46,21 +46,20 @@ class RankedValues:
     count: int = 0
     at_rank: dict[int, float] = field(default_factory=dict)
 
+    def quantile(self, fraction: float) -> float:
+        """The linearly interpolated quantile, whose two neighbouring ranks must have been found."""
+        spot = (self.count - 1) * float(fraction)
+        below, above = self.at_rank[math.floor(spot)], self.at_rank[math.ceil(spot)]
+        return below if below == above else below + (above - below) * (spot - math.floor(spot))
+
 
 def exact_quantiles(
     rows: DataFrame, names: Sequence[str], fractions: Sequence[float]
 ) -> dict[str, tuple[float, ...]]:
     """Exact, linearly interpolated quantiles of those numeric columns that have a known value."""
-    if not names:
-        return {}
-    values = rows.selectExpr(*[f"double({quoted(name)})" for name in names])
-    spots = [f"(n - 1) * {double_sql(fraction)}" for fraction in fractions]
-    neighbours = ", ".join(f"floor({spot}), ceil({spot})" for spot in spots)
-    ranked = values_at_ranks(values, f"array({neighbours})")
+    ranked = rank_columns(rows, names, fractions)
     return {
-        name: tuple(_interpolate(found, fraction) for fraction in fractions)
-        for name, found in zip(names, ranked, strict=True)
-        if found.count
+        name: tuple(map(each.quantile, fractions)) for name, each in ranked.items() if each.count
     }
 
 
@@ -69,6 +68,18 @@ def exact_medians(rows: DataFrame, names: Sequence[str]) -> dict[str, float]:
     return {name: median for name, (median,) in exact_quantiles(rows, names, [0.5]).items()}
 
 
+def rank_columns(
+    rows: DataFrame, names: Sequence[str], fractions: Sequence[float]
+) -> dict[str, RankedValues]:
+    """For each numeric column, its count and the values on both sides of the given quantiles."""
+    if not names:
+        return {}
+    values = rows.selectExpr(*[f"double({quoted(name)})" for name in names])
+    spots = [f"(n - 1) * {double_sql(fraction)}" for fraction in fractions]
+    neighbours = ", ".join(f"floor({spot}), ceil({spot})" for spot in spots)
+    return dict(zip(names, values_at_ranks(values, f"array({neighbours})"), strict=True))
+
+
 def values_at_ranks(values: DataFrame, ranks: str) -> list[RankedValues]:
     """For each double or bigint column, its values at given ranks, counted upwards from 0.
 
@@ -81,7 +92,9 @@ def values_at_ranks(values: DataFrame, ranks: str) -> list[RankedValues]:
         place: [(0, _LEAST_KEY, _GREATEST_KEY, 64 - FIRST_PASS_BITS[data_type])]
         for place, data_type in enumerate(types)
     }
-    counted = _histogram(values, everything).selectExpr("*", "sum(rows) OVER (PARTITION BY place) n")
+    counted = _histogram(values, everything).selectExpr(
+        "*", "sum(rows) OVER (PARTITION BY place) n"
+    )
     holding = _bins_holding_ranks(counted.selectExpr("*", f"{ranks} AS ranks"))
 
     found = [RankedValues() for _ in types]
@@ -144,7 +157,9 @@ def _count_batches(
                     bins = inside >> ignored_bits
                     last = np.append(np.flatnonzero(bins[1:] != bins[:-1]), inside.size - 1)
                     rows = np.diff(last, prepend=-1)
-                    fields = (place, offset, bins[last], rows, inside[last - rows + 1], inside[last])
+                    fields = (
+                        place, offset, bins[last], rows, inside[last - rows + 1], inside[last]
+                    )
                     parts.append(np.stack(np.broadcast_arrays(*fields)))
         if parts:
             names = ["place", "offset", "bin", "rows", "low", "high"]
@@ -176,9 +191,3 @@ def _flip_negatives(bits: np.ndarray) -> np.ndarray:
 
 def _double_of(key: int) -> float:
     return _flip_negatives(np.array([key], np.int64)).view(np.float64).item()
-
-
-def _interpolate(found: RankedValues, fraction: float) -> float:
-    spot = (found.count - 1) * float(fraction)
-    below, above = found.at_rank[math.floor(spot)], found.at_rank[math.ceil(spot)]
-    return below if below == above else below + (above - below) * (spot - math.floor(spot))

@@ -36,7 +36,9 @@ class Scaler:
         and "min_max" minimum and range. A scale of 0 is replaced by 1.
         """
         if method not in SCALING_METHODS:
-            raise ValueError(f"unknown scaling method {method!r}; expected one of {SCALING_METHODS}")
+            raise ValueError(
+                f"unknown scaling method {method!r}; expected one of {SCALING_METHODS}"
+            )
         names = numeric_columns(rows) if names is None else list(names)
         found = _robust(rows, names) if method == "robust" else _by_moments(rows, names, method)
         parameters = {name: (center, scale or 1.0) for name, (center, scale) in found.items()}

@@ -9,11 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, StructType
 
-from roadpulse.functions.columns import column, quoted
+from roadpulse.functions.columns import quoted
 
 LABEL = "target"
 KEYS_AND_LABEL = ("row_id", "user_id", "id", LABEL)
 
+# From this many columns on, Spark copies every row between two steps instead of fusing them.
+WIDE_TABLE_COLUMNS = 100
+
 # Parts of a name that mark a column as about driving safety, about manoeuvres, or as a score.
 SAFETY_KEYWORDS = ("harsh", "speed", "acceleration", "safety", "risk")
 MANOEUVRE_KEYWORDS = ("harsh", "speed_change", "acceleration", "turn")

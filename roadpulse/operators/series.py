@@ -13,7 +13,6 @@ long series gets a plain window and a single shuffle.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -22,17 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from roadpulse.functions.columns import column, quoted
-from roadpulse.runtime import shuffle_width
+from roadpulse.operators.skew import key_hash_sql, slice_sample
 
 BY_USER = ("user_id",)
 TIME_ORDER = ("timestamp", "row_id")
 
-SLICE_ROWS_SETTING = "spark.roadpulse.minSliceRows"
-MIN_SLICE_ROWS = 25_000
-SLICES_PER_TASK = 4
-MAX_SLICES = 50_000
-SAMPLES_PER_SLICE = 100
-
 # Bounds on the rows per task when each row is widened to hundreds of columns.
 WIDE_TASK_ROWS = (2_000, 500_000)
 
@@ -117,10 +110,8 @@ class Series:
         """
         basis = rows if planned_on is None else planned_on
         series = cls(rows, tuple(by), tuple(order_by), basis.count(), is_cut=False)
-        slicing = series._slicing(basis)
-        if not slicing:
-            return series
-        return replace(series, sliced_rows=rows.withColumns(slicing), is_cut=True)
+        long_series, cuts = series._find_cuts(basis)
+        return series._cut(long_series, cuts) if cuts else series
 
     @property
     def rows(self) -> DataFrame:
@@ -181,7 +172,7 @@ class Series:
         )
         if not self.is_cut:
             return replace(self, sliced_rows=rows)
-        # One row per slice, and there are at most about MAX_SLICES cuts.
+        # One row per slice, and the number of slices is capped.
         past = F.broadcast(self._earlier_slices(list(aggregates.values())))
         combined = rows.join(past, F.struct(*self._partition) == F.col("_of"), "left").withColumns(
             {
@@ -224,40 +215,42 @@ class Series:
         cores = self.sliced_rows.sparkSession.sparkContext.defaultParallelism
         return max(min(cores, self.row_count // fewest_rows), self.row_count // most_rows + 1)
 
-    def _slicing(self, basis: DataFrame) -> dict[str, Column]:
-        """Columns that mark the rows of long series and give their slice; none if none is long."""
-        spark = basis.sparkSession
-        most_slices = min(SLICES_PER_TASK * shuffle_width(spark), MAX_SLICES)
-        fewest_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-        slice_rows = max(fewest_rows, math.ceil(self.row_count / most_slices))
-        if self.row_count <= slice_rows:
-            return {}
-
-        # The sample holds about SAMPLES_PER_SLICE * most_slices rows, whatever the table's size.
-        stride = min(SAMPLES_PER_SLICE, slice_rows)
-        series_hash = F.xxhash64(F.lit(0), *self._keys)
-        position = F.expr(self._position())
-        sample = basis.select(series_hash.alias("series"), position.alias("position"))
-        place = F.row_number().over(Window.partitionBy("series").orderBy("position"))
-        found = (
-            sample.sample(stride / slice_rows, seed=0)
-            .withColumn("place", place)
-            .where(F.col("place") % stride == 0)
-            .agg(
-                F.count("*").alias("cut_count"),
-                F.collect_set("series").alias("long_series"),
-                F.to_json(F.sort_array(F.collect_list("position")), _EXACT_TIMES).alias("cuts"),
+    def _find_cuts(self, basis: DataFrame) -> tuple[list[int], list[str]]:
+        """The hashes of the long series, and the sorted positions to cut them at, as JSON."""
+        sampled = slice_sample(basis, self.row_count)
+        if sampled is None:
+            return [], []
+        sample, per_slice = sampled
+        cuts = (
+            sample.selectExpr(
+                f"{key_hash_sql(self.by)} AS series", f"{self._position()} AS position"
             )
-            .first()
+            .selectExpr("*", "row_number() OVER (PARTITION BY series ORDER BY position) AS place")
+            .where(f"place % {per_slice} = 0")
+            .withColumn("text", F.to_json("position", _EXACT_TIMES))
         )
-        if not found.cut_count:
-            return {}
+        in_order = "sort_array(collect_list(struct(position, text))).text"
+        return tuple(cuts.selectExpr("collect_set(series)", in_order).first())
+
+    def _cut(self, long_series: Sequence[int], cuts: Sequence[str]) -> Series:
+        """Mark the rows of long series, and number their slices by how many cuts lie before them.
 
-        cut_type = ArrayType(sample.schema["position"].dataType)
-        cuts = F.from_json(F.lit(found.cuts), cut_type, _EXACT_TIMES)
-        is_long = series_hash.isin(found.long_series)
-        cuts_passed = _count_up_to(cuts, found.cut_count, position)
-        return {_LONG: is_long, _SLICE: F.when(is_long, cuts_passed)}
+        This is a binary search, unrolled into one projection per level so that Spark compiles it.
+        Each level holds only the cuts that it can compare with.
+        """
+        is_long = f"{key_hash_sql(self.by)} IN ({', '.join(f'{each}L' for each in long_series)})"
+        rows = self.sliced_rows.selectExpr(
+            "*", f"{is_long} AS {_LONG}", f"0 AS {_SLICE}", f"{self._position()} AS _position"
+        )
+        cut_type = ArrayType(rows.schema["_position"].dataType)
+        in_long_series, so_far, position = F.col(_LONG), F.col(_SLICE), F.col("_position")
+        lower_half, upper_half = F.expr(f"2 * {_SLICE}"), F.expr(f"2 * {_SLICE} + 1")
+        for level in reversed(range(len(cuts).bit_length())):
+            middles = ",".join(cuts[2**level - 1 :: 2 ** (level + 1)])
+            middle = F.get(F.from_json(F.lit(f"[{middles}]"), cut_type, _EXACT_TIMES), so_far)
+            is_past = in_long_series & (middle <= position)
+            rows = rows.withColumn(_SLICE, F.when(is_past, upper_half).otherwise(lower_half))
+        return replace(self, sliced_rows=rows.drop("_position"), is_cut=True)
 
     def _lent_rows(self, reach: int, direction: int) -> DataFrame:
         """Copies of the rows at each slice's edge, for the slices after (1) or before (-1) it.
@@ -275,7 +268,7 @@ class Series:
         farthest = F.last(own).over(onwards.rowsBetween(Window.currentRow, reach))
         return (
             edges.withColumn("_farthest", farthest)
-            .where(F.col("_farthest") != own)
+            .where(f"NOT _farthest <=> {_SLICE}")
             .withColumn(_SLICE, F.explode(F.sequence(own + direction, "_farthest")))
             .withColumn(_BORROWED, F.lit(True))
             .drop("_depth", "_farthest")
@@ -295,7 +288,8 @@ class Series:
             .groupBy(*self._partition)
             .agg(*summaries)
             .selectExpr(
-                f"struct({', '.join(self._partition)}) AS _of", f"struct({', '.join(past)}) AS _past"
+                f"struct({', '.join(self._partition)}) AS _of",
+                f"struct({', '.join(past)}) AS _past",
             )
         )
 
@@ -305,13 +299,3 @@ def _over(partition: Sequence[str], order: Sequence[str], through: str) -> str:
     partition_by = f"PARTITION BY {', '.join(partition)} " if partition else ""
     frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {through}"
     return f"OVER ({partition_by}ORDER BY {', '.join(order)} {frame})"
-
-
-def _count_up_to(ascending: Column, length: int, value: Column) -> Column:
-    """How many elements of a sorted array are at most `value`, by binary search."""
-    steps = [1 << power for power in reversed(range(length.bit_length()))]
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, passed + step - 1) <= value, passed + step).otherwise(passed)
-
-    return F.aggregate(F.lit(steps), F.lit(0), advance)

@@ -80,7 +80,9 @@ def validate(
     return _with_verdict(report)
 
 
-def check_trainable(rows: DataFrame, settings: ValidationSettings = DEFAULTS.validation) -> DataFrame:
+def check_trainable(
+    rows: DataFrame, settings: ValidationSettings = DEFAULTS.validation
+) -> DataFrame:
     """Report how many label columns a table has, and how varied each text column is."""
     labels = len(label_columns(rows, settings))
     report = small_table(

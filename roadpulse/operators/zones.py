@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadpulse.operators.joins import lookup
 from roadpulse.runtime import checkpoint
 
 # Tile edges in cells, each a multiple of the one before. The last spans every cell index.
@@ -37,8 +38,9 @@ def connect_cells(cells: DataFrame, tile_cells: Sequence[int] = TILE_CELLS) -> D
         tiles = links.where(F.col("tile_cells") == size).groupBy("tile_lat", "tile_lon")
         merges = checkpoint(tiles.applyInArrow(_merge_zones, "old_id long, new_id long"))
         cells = _renamed(cells, "zone_id", merges)
-        wider = links.where(F.col("tile_cells") > size)
-        links = _renamed(_renamed(wider, "from_id", merges), "to_id", merges)
+        if size != sizes[-1]:
+            wider = links.where(F.col("tile_cells") > size)
+            links = _renamed(_renamed(wider, "from_id", merges), "to_id", merges)
     return cells
 
 
@@ -52,8 +54,8 @@ def _links(cells: DataFrame, tile_cells: Sequence[int]) -> DataFrame:
     )
     incoming = placed.toDF("to_lat", "to_lon", "to_id")
     shared_tile = " ".join(
-        f"WHEN lat DIV {size} = to_lat DIV {size} AND lon DIV {size} = to_lon DIV {size} THEN {size}"
-        for size in tile_cells
+        f"WHEN lat DIV {n} = to_lat DIV {n} AND lon DIV {n} = to_lon DIV {n} THEN {n}"
+        for n in tile_cells
     )
     return outgoing.join(incoming, ["to_lat", "to_lon"]).selectExpr(
         "from_id",
@@ -65,7 +67,7 @@ def _links(cells: DataFrame, tile_cells: Sequence[int]) -> DataFrame:
 
 
 def _renamed(rows: DataFrame, name: str, merges: DataFrame) -> DataFrame:
-    merged = rows.join(merges.withColumnRenamed("old_id", name), name, "left")
+    merged = lookup(rows, merges.withColumnRenamed("old_id", name), [name])
     return merged.withColumn(name, F.coalesce("new_id", name)).select(*rows.columns)
 
 

@@ -1,6 +1,15 @@
 """What the cleaning jobs return, in DuckDB SQL."""
 
-from roadpulse.plans.shared_sql import BY_USER, columns_of, each, measures_of, melted, table, union
+from roadpulse.plans.shared_sql import (
+    BY_USER,
+    CLAMPED,
+    columns_of,
+    each,
+    measures_of,
+    melted,
+    table,
+    union,
+)
 
 _MEASURES = measures_of("telemetry")
 _OTHERS = ("timestamp", "weather", "road_type")
@@ -18,16 +27,15 @@ filled AS (
            {each(f"IF({_IS_SPARSE}, NULL, coalesce(known_#, median(#) OVER ())) AS #", _MEASURES)},
            {each(f"IF({_IS_SPARSE}, NULL, coalesce(#, {_MODE})) AS #", _OTHERS)}
     FROM bridged),
-kept AS (SELECT min(row_id) AS row_id, {each("#", columns_of("telemetry"))} FROM filled GROUP BY ALL),
+kept AS (SELECT min(row_id) AS row_id, {each("#", columns_of("telemetry"))}
+         FROM filled GROUP BY ALL),
 fenced AS (SELECT *, {each("quantile_cont(#, [0.25, 0.75]) OVER () AS q_#", _MEASURES)} FROM kept)
-SELECT * EXCLUDE ({each("q_#", _MEASURES)}) REPLACE ({each(
-    "least(greatest(#, 2.5 * q_#[1] - 1.5 * q_#[2]), 2.5 * q_#[2] - 1.5 * q_#[1]) AS #", _MEASURES
-)}) FROM fenced"""
+SELECT * EXCLUDE ({each("q_#", _MEASURES)}) REPLACE ({each(CLAMPED, _MEASURES)}) FROM fenced"""
 
 DISTINCT_TELEMETRY = f"""
 SELECT min(row_id) AS row_id, * EXCLUDE (row_id) FROM {table("telemetry")} GROUP BY ALL"""
 
-_ORIGIN = "CASE WHEN # IS NOT NULL THEN 'given' WHEN known_# IS NULL THEN 'median' ELSE 'carried' END"
+_ORIGIN = "IF(# IS NOT NULL, 'given', IF(known_# IS NULL, 'median', 'carried'))"
 
 BRIDGED_SPEEDS = f"""
 SELECT row_id, user_id, {each("coalesce(known_#, median(#) OVER ()) AS #", _SPEEDS)},

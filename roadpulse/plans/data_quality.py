@@ -8,12 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions.columns import named
-from roadpulse.operators.profiling import (
-    profile_classes,
-    profile_columns,
-    profile_missing,
-    profile_table,
-)
+from roadpulse.operators.profiling import profile_columns, profile_missing, profile_table
 from roadpulse.operators.quality import grade, score_quality, with_advice
 from roadpulse.operators.repeats import with_first_copy
 from roadpulse.operators.selection import LABEL, other_columns, stack, stack_named
@@ -50,7 +45,9 @@ def load_and_validate_sources(
     tables = {
         "validation_report": stack([stack_named(checked), unreadable]),
         "source_shapes": _shapes(catalog),
-        "column_types": small_table(spark, types, "dataset string, column_name string, type string"),
+        "column_types": small_table(
+            spark, types, "dataset string, column_name string, type string"
+        ),
     }
     labelled = {name: rows for name, rows in catalog.tables.items() if LABEL in rows.columns}
     if labelled:
@@ -76,7 +73,9 @@ def quarantine_invalid_readings(
     Returns the keys and reasons of the quarantined readings.
     """
     readings = read_table(spark, data_dir, "telemetry")
-    traced = with_first_copy(readings, other_columns(readings, ["row_id"]), "row_id", "first_row_id")
+    traced = with_first_copy(
+        readings, other_columns(readings, ["row_id"]), "row_id", "first_row_id"
+    )
     faults = reading_faults(settings.validation) | {"is_repeat": F.expr("first_row_id < row_id")}
     judged = traced.withColumns(faults).withColumns(
         {
@@ -138,9 +137,12 @@ def export_analysis_summary(
     by_rank = "array_sort(collect_list(entry), (a, b) -> a.quality_rank - b.quality_rank)"
     document = ranked.withColumn("entry", F.struct(*ranked.columns)).agg(
         F.lit(str(analysis_date or date.today())).alias("analysis_date"),
-        *named(total_datasets="count(*)", total_samples="sum(samples)"),
-        *named(total_features="sum(features)"),
-        F.struct(*named(overall_score="avg(quality_score)", datasets=by_rank)).alias("data_quality"),
+        *named(
+            total_datasets="count(*)",
+            total_samples="sum(samples)",
+            total_features="sum(features)",
+            data_quality=f"struct(avg(quality_score) AS overall_score, {by_rank} AS datasets)",
+        ),
     )
 
     path = Output(spark, output_dir).path("analysis_summary.json")
@@ -156,7 +158,9 @@ def export_analysis_summary(
 
 
 def _shapes(catalog: Catalog) -> DataFrame:
-    return stack_named({n: profile_table(rows.drop("row_id")) for n, rows in catalog.tables.items()})
+    return stack_named(
+        {n: profile_table(rows.drop("row_id")) for n, rows in catalog.tables.items()}
+    )
 
 
 def _source_scores(catalog: Catalog) -> DataFrame:

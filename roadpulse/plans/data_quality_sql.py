@@ -112,7 +112,8 @@ SELECT * EXCLUDE (features) FROM (
     FROM {table("accelerometer_data", "user_id IS NOT NULL")} GROUP BY user_id)"""
 
 SOURCE_QUALITY = union(
-    lambda name: f"SELECT '{name}' AS dataset, {_quality(name, columns_of(name))} FROM {table(name)}",
+    lambda name: f"""
+    SELECT '{name}' AS dataset, {_quality(name, columns_of(name))} FROM {table(name)}""",
     _SOURCES,
 )
 

@@ -19,6 +19,7 @@ from roadpulse.operators.features import (
     harsh_event,
     reading_series,
 )
+from roadpulse.operators.joins import lookup
 from roadpulse.operators.profiling import overall_and_per_user
 from roadpulse.operators.quantiles import exact_quantiles
 from roadpulse.operators.repeats import one_per_instant
@@ -37,7 +38,9 @@ ROAD_TYPES = ("city", "suburban", "highway")
 WEATHER_KINDS = ("clear", "rain", "fog", "snow")
 
 
-def timed_harsh_events(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def timed_harsh_events(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Detect harsh braking and acceleration in m/s², from the time between plausible speeds."""
     readings = read_table(spark, data_dir, "telemetry")
     speeds = readings.select("row_id", "user_id", "timestamp", "speed_kmh")
@@ -49,7 +52,8 @@ def timed_harsh_events(spark: SparkSession, data_dir: str, settings: Settings =
         seconds_between(F.col("previous_timestamp"), F.col("timestamp")).alias("seconds"),
         *named(speed_before="previous_speed_kmh", speed_after="speed_kmh"),
     )
-    acceleration = F.expr("speed_after - speed_before") / KMH_PER_METRE_PER_SECOND / F.col("seconds")
+    gained = F.expr("speed_after - speed_before") / KMH_PER_METRE_PER_SECOND
+    acceleration = gained / F.col("seconds")
     event = harsh_event(F.round(acceleration, 6), settings.features)
     return steps.select(
         "row_id",
@@ -93,10 +97,13 @@ def harsh_braking_zones(
         .groupBy(*cell, "user_id")
         .agg(*named(events="count(*)", first_row_id="min(row_id)"))
     )
-    cells = by_user.groupBy(*cell).agg(*named(cell_events="sum(events)", zone_id="min(first_row_id)"))
+    cells = by_user.groupBy(*cell).agg(
+        *named(cell_events="sum(events)", zone_id="min(first_row_id)")
+    )
     zoned = connect_cells(checkpoint(cells.where(F.col("cell_events") >= min_events)))
-    zones = (
-        by_user.join(zoned, cell)
+    zones = checkpoint(
+        lookup(by_user, zoned, cell)
+        .where("zone_id IS NOT NULL")
         .groupBy("zone_id")
         .agg(
             *named(
@@ -106,7 +113,7 @@ def harsh_braking_zones(
             )
         )
     )
-    return zoned.join(zones, "zone_id").select(*cell, "cell_events", *zones.columns)
+    return lookup(zoned, zones, ["zone_id"]).select(*cell, "cell_events", *zones.columns)
 
 
 def acceleration_report(spark: SparkSession, data_dir: str) -> DataFrame:

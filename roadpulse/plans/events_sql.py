@@ -85,5 +85,6 @@ SELECT coalesce(road, 'all') AS road_type, coalesce(sky, 'all') AS weather, coun
        count(*) FILTER (by_default) AS default_limit_readings,
        count(*) FILTER (excess > 0) AS speeding_readings,
        count(DISTINCT user_id) FILTER (excess > 0) AS speeding_drivers,
-       speeding_readings / readings AS speeding_share, avg(excess) FILTER (excess > 0) AS mean_excess
+       speeding_readings / readings AS speeding_share,
+       avg(excess) FILTER (excess > 0) AS mean_excess
 FROM records GROUP BY CUBE (road, sky) HAVING readings > 0"""

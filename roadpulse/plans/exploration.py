@@ -17,11 +17,11 @@ from roadpulse.operators.distributions import (
 )
 from roadpulse.operators.profiling import profile_classes
 from roadpulse.operators.sampling import sample_exactly
-from roadpulse.operators.selection import LABEL, having, numeric_columns, stack
+from roadpulse.operators.selection import LABEL, numeric_columns
 from roadpulse.runtime import small_table, spread
 from roadpulse.settings import DEFAULTS, Settings
 from roadpulse.sources.catalog import report_on
-from roadpulse.sources.tables import read_table
+from roadpulse.sources.tables import read_as_stored, read_table
 
 SAMPLE_ROWS = 5000
 
@@ -91,8 +91,8 @@ def top_feature_distributions(
 def sample_drivers(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, size: int = SAMPLE_ROWS
 ) -> DataFrame:
-    """Draw a repeatable random sample of exactly `size` labelled driver records."""
-    drivers = read_table(spark, data_dir, "driver_train")
+    """Draw a repeatable random sample of exactly `size` labelled driver records, unchanged."""
+    drivers = read_as_stored(spark, data_dir, "driver_train")
     return sample_exactly(drivers, size, "id", settings.split.seed)
 
 
@@ -111,10 +111,7 @@ def approx_sensor_quantiles(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Estimate quartiles, 95th percentile and fences of each measure, per month and under 'all'."""
-    readings = spread(read_table(spark, data_dir, "telemetry"))
-    names, multiplier = numeric_columns(readings), settings.cleaning.iqr_multiplier
-    periods = (
-        having(readings, "timestamp").withColumn("period", month_label(F.col("timestamp"))),
-        readings.withColumn("period", F.lit("all")),
-    )
-    return stack(estimate_quantiles(rows, names, ["period"], multiplier) for rows in periods)
+    readings = read_table(spark, data_dir, "telemetry")
+    monthly = readings.withColumn("period", month_label(F.col("timestamp")))
+    multiplier = settings.cleaning.iqr_multiplier
+    return estimate_quantiles(monthly, numeric_columns(readings), "period", multiplier)

@@ -54,7 +54,8 @@ HISTOGRAMS = union(
 _SHAPES = f"""(
     SELECT column_name AS feature, count(value) AS n,
            IF(min(value) < max(value), avg(pow(gap, 2)), NULL) AS m2,
-           avg(pow(gap, 3)) / pow(m2, 1.5) AS skewness, avg(pow(gap, 4)) / pow(m2, 2) - 3 AS kurtosis
+           avg(pow(gap, 3)) / pow(m2, 1.5) AS skewness,
+           avg(pow(gap, 4)) / pow(m2, 2) - 3 AS kurtosis
     FROM (SELECT column_name, value, value - avg(value) OVER (PARTITION BY column_name) AS gap
           FROM {_FEATURES})
     GROUP BY column_name)"""
@@ -91,7 +92,7 @@ WITH places AS (
     SELECT feature AS column_name, feature_rank AS place FROM ({LABEL_CORRELATIONS})
     WHERE feature_rank <= 15 UNION ALL SELECT 'target', 16),
 cells AS MATERIALIZED (
-    SELECT line, column_name, place, value
+    SELECT coalesce(line, 0) AS line, column_name, place, value
     FROM {melted(_NUMBERED, [*measures_of("driver_train"), "target"])}
     JOIN places USING (column_name))
 SELECT a.column_name AS column_a, b.column_name AS column_b, a.place AS place_a, b.place AS place_b,

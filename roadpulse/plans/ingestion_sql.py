@@ -72,7 +72,8 @@ FROM statuses LEFT JOIN widths USING (file_id) LEFT JOIN good USING (file_id)"""
 INFERRED_TYPES = f"""{_FILES_AND_LINES},
 names AS (SELECT file_id, generate_subscripts(header, 1) AS ordinal, unnest(header) AS column_name
           FROM files WHERE content != ''),
-cells AS (SELECT file_id, generate_subscripts(fields, 1) AS ordinal, unnest(fields) AS cell, 1 AS one
+cells AS (SELECT file_id, generate_subscripts(fields, 1) AS ordinal, unnest(fields) AS cell,
+                 1 AS one
           FROM lines WHERE len(fields) = len(header))
 SELECT file_id, ordinal::INT AS ordinal, column_name,
        CASE WHEN count(one) = 0 THEN 'string'

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -26,6 +26,7 @@ from roadpulse.sources.tables import Output, read_table
 # K-means stops once no centre moves by more than this many deviations.
 CENTRE_TOLERANCE = 1e-3
 MAX_CLUSTERING_STEPS = 300
+CLUSTERING_ATTEMPTS = 4
 
 
 def principal_components(
@@ -48,13 +49,17 @@ def principal_components(
     signs = np.sign(loadings[np.abs(loadings).argmax(axis=0), range(count)]).tolist()
 
     projected = model.transform(vectors).withColumn("scores", vector_to_array(F.col("scores")))
-    scores = [f"scores[{index}] * {sign} AS component_{index + 1}" for index, sign in enumerate(signs)]
+    scores = [
+        f"scores[{index}] * {sign} AS component_{index + 1}" for index, sign in enumerate(signs)
+    ]
     records = [
         (index + 1, name, signs[index] * loadings[place, index], share * total_variance, share)
         for index, share in enumerate(model.explainedVariance.toArray())
         for place, name in enumerate(preparation.names)
     ]
-    schema = "component int, feature string, loading double, eigenvalue double, explained_share double"
+    schema = (
+        "component int, feature string, loading double, eigenvalue double, explained_share double"
+    )
     tables = {
         "loadings": small_table(spark, records, schema).coalesce(1),
         "component_scores": projected.selectExpr("id", *scores),
@@ -81,14 +86,7 @@ def driving_style_clusters(
     scaler = Scaler.fit(users, names)
     points = users.withColumn("point", F.expr(f"array({', '.join(scaler.expressions().values())})"))
     points = points.withColumn("features", array_to_vector(F.col("point")))
-    learner = KMeans(
-        k=styles,
-        seed=settings.split.seed,
-        tol=CENTRE_TOLERANCE,
-        maxIter=MAX_CLUSTERING_STEPS,
-        predictionCol="cluster",
-    )
-    assigned = learner.fit(points).transform(points)
+    assigned = _fit_k_means(points, styles, settings.split.seed).transform(points)
 
     means = ", ".join(f"avg(point[{place}])" for place in range(len(names)))
     tables = {
@@ -120,6 +118,18 @@ def route_anomaly_model(
     return scored
 
 
+def _fit_k_means(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
+    """K-means, started afresh from more candidate centres if a cluster ends up empty."""
+    learner = KMeans(
+        k=clusters, tol=CENTRE_TOLERANCE, maxIter=MAX_CLUSTERING_STEPS, predictionCol="cluster"
+    )
+    for attempt in range(CLUSTERING_ATTEMPTS):
+        model = learner.setSeed(seed + attempt).setInitSteps(2 + clusters * attempt).fit(points)
+        if np.count_nonzero(model.summary.clusterSizes) == clusters:
+            break
+    return model
+
+
 def _driving_habits(readings: DataFrame, settings: FeatureSettings) -> DataFrame:
     harsh = harsh_event(F.col("speed_change"), settings)
     per_user = add_speed_change(reading_series(readings)).rows.groupBy("user_id")

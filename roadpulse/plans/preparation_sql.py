@@ -3,6 +3,7 @@
 from roadpulse.plans.features_sql import SPEED_CATEGORY
 from roadpulse.plans.shared_sql import (
     BY_USER,
+    CLAMPED,
     SPEEDING_PART,
     TIME_PERIOD,
     TURN_RATE,
@@ -20,11 +21,11 @@ _CONDITIONS = ("weather", "road_type")
 _CODE = "(dense_rank() OVER (ORDER BY coalesce(#, 'nan')) - 1)::INT"
 _STANDARDISED = """IF(min(#) OVER () = max(#) OVER (), # - #,
     (# - avg(#) OVER ()) / stddev_pop(#) OVER ())"""
-_CLAMPED = "least(greatest(#, 2.5 * q_#[1] - 1.5 * q_#[2]), 2.5 * q_#[2] - 1.5 * q_#[1]) AS #"
 
 ENCODED_READINGS = f"""
 SELECT row_id, {each(f"{_CODE} AS #_code", [*_CONDITIONS, "speed_category", "time_period"])}
-FROM (SELECT *, {SPEED_CATEGORY} AS speed_category, {TIME_PERIOD} AS time_period FROM {_READINGS})"""
+FROM (SELECT *, {SPEED_CATEGORY} AS speed_category, {TIME_PERIOD} AS time_period
+      FROM {_READINGS})"""
 
 _DICTIONARY = """(
     SELECT coalesce(#, 'nan') AS category, count(*) AS n,
@@ -47,7 +48,8 @@ FROM speed_records
 UNSEEN_CATEGORIES = union(
     lambda name: f"""
     SELECT '{name}' AS column_name, coalesce({name}, 'nan') AS category, count(*) AS n_rows,
-           count(DISTINCT user_id) AS n_users, n_rows / (SELECT count(*) FROM speed_records) AS share
+           count(DISTINCT user_id) AS n_users,
+           n_rows / (SELECT count(*) FROM speed_records) AS share
     FROM speed_records WHERE category NOT IN (SELECT coalesce({name}, 'nan') FROM telemetry)
     GROUP BY category""",
     _CONDITIONS,
@@ -64,7 +66,7 @@ SELECT row_id, user_id, {each(f"{_IN_UNIT_RANGE} AS #", measures_of("telemetry")
 FROM {_READINGS}"""
 
 _AXES = measures_of("accelerometer_data")
-_FITTED_QUARTILES = "quantile_cont(#, [0.25, 0.5, 0.75]) FILTER (dataset = 'telemetry') OVER () AS q_#"
+_QUARTILES = "quantile_cont(#, [0.25, 0.5, 0.75]) FILTER (dataset = 'telemetry') OVER () AS q_#"
 _BOTH_MOTION_FEEDS = union(
     lambda name: f"SELECT '{name}' AS dataset, * FROM {table(name)}",
     ("telemetry", "accelerometer_data"),
@@ -72,7 +74,7 @@ _BOTH_MOTION_FEEDS = union(
 
 ROBUSTLY_SCALED_MOTION = f"""
 SELECT dataset, row_id, {each("(# - q_#[2]) / coalesce(nullif(q_#[3] - q_#[1], 0), 1) AS #", _AXES)}
-FROM (SELECT *, {each(_FITTED_QUARTILES, _AXES)} FROM ({_BOTH_MOTION_FEEDS}))"""
+FROM (SELECT *, {each(_QUARTILES, _AXES)} FROM ({_BOTH_MOTION_FEEDS}))"""
 
 FITTED_STATE = f"""
 WITH fits AS (
@@ -95,15 +97,18 @@ _FILLED = f"""IF(avg((# IS NULL)::INT) {_IN_TRAINING} > 0.7, NULL,
 _SCALED = f"""IF(min(#) {_IN_TRAINING} = max(#) {_IN_TRAINING}, 0,
     (# - avg(#) {_IN_TRAINING}) / stddev_pop(#) {_IN_TRAINING}) AS #"""
 _BOTH_DRIVER_TABLES = union(
-    lambda name: f"SELECT '{name}' AS dataset, * FROM {table(name)}", ("driver_train", "driver_test")
+    lambda name: f"SELECT '{name}' AS dataset, * FROM {table(name)}", (
+        "driver_train", "driver_test"
+    )
 )
 
 PREPARED_DRIVERS = f"""
 WITH filled AS (
     SELECT DISTINCT dataset, id, target, {each(_FILLED, _FEATURES)} FROM ({_BOTH_DRIVER_TABLES})),
 fenced AS (
-    SELECT *, {each(f"quantile_cont(#, [0.25, 0.75]) {_IN_TRAINING} AS q_#", _FEATURES)} FROM filled),
-clamped AS (SELECT dataset, id, target, {each(_CLAMPED, _FEATURES)} FROM fenced)
+    SELECT *, {each(f"quantile_cont(#, [0.25, 0.75]) {_IN_TRAINING} AS q_#", _FEATURES)}
+    FROM filled),
+clamped AS (SELECT dataset, id, target, {each(CLAMPED, _FEATURES)} FROM fenced)
 SELECT dataset, id, target, {each(_SCALED, _FEATURES)} FROM clamped"""
 
 _SPEEDS = ("speed_kmh", "speed_limit")
@@ -121,7 +126,7 @@ filled AS (
                               GROUP BY weather ORDER BY count(*) DESC, weather LIMIT 1)) AS weather
     FROM {with_change("readings")}),
 clamped AS (
-    SELECT * REPLACE ({each(_CLAMPED, _SPEEDS)})
+    SELECT * REPLACE ({each(CLAMPED, _SPEEDS)})
     FROM (SELECT *, {each("quantile_cont(#, [0.25, 0.75]) OVER () AS q_#", _SPEEDS)} FROM filled))
 SELECT row_id, user_id, target, risk, {each(_STANDARDISED, ["risk"])} AS risk_scaled,
        {each(_STANDARDISED, ["speed_kmh"])} AS speed_scaled,

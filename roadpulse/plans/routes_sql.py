@@ -26,7 +26,8 @@ WITH steps AS (
     SELECT *, coalesce({_SECONDS} > 300, true) AS starts, IF(starts, 0, {_STEP}) AS step,
            row_number() OVER w AS place
     FROM {USABLE_FIXES} WINDOW w AS ({BY_USER}))
-SELECT user_id, trip_no, min(timestamp) AS start_time, max(timestamp) AS end_time, count(*) AS fixes,
+SELECT user_id, trip_no, min(timestamp) AS start_time, max(timestamp) AS end_time,
+       count(*) AS fixes,
        arg_min(latitude, place) AS start_latitude, arg_min(longitude, place) AS start_longitude,
        arg_max(latitude, place) AS end_latitude, arg_max(longitude, place) AS end_longitude,
        sum(step) AS distance_m, avg(speed_kmh) FILTER (speed_kmh BETWEEN 0 AND 300) AS mean_speed,

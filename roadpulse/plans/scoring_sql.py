@@ -67,14 +67,17 @@ ranked AS (
     SELECT target, rank() OVER (ORDER BY score) + (count(*) OVER (PARTITION BY score) - 1) / 2 AS r
     FROM judged),
 auc AS (
-    SELECT sum(target) AS p, (sum(r * target) - p * (p + 1) / 2) / nullif(p * (count(*) - p), 0) AS a
+    SELECT sum(target) AS p,
+           (sum(r * target) - p * (p + 1) / 2) / nullif(p * (count(*) - p), 0) AS a
     FROM ranked)
 SELECT threshold_pct, count(*) FILTER (flagged AND target = 1) AS tp,
        count(*) FILTER (flagged AND target = 0) AS fp,
        count(*) FILTER (NOT flagged AND target = 1) AS fn,
-       count(*) FILTER (NOT flagged AND target = 0) AS tn, (tp + tn) / count(*) AS accuracy,
+       count(*) FILTER (NOT flagged AND target = 0) AS tn,
+       (tp + tn) / greatest(count(target), 1) AS accuracy,
        tp / greatest(tp + fp, 1) AS precision, tp / greatest(tp + fn, 1) AS recall,
        2 * tp / greatest(2 * tp + fp + fn, 1) AS f1, (SELECT a FROM auc) AS roc_auc
 FROM (SELECT *, score >= threshold_pct / 100 AS flagged
-      FROM (SELECT *, unnest([5, 10, 15, 20, 25]) AS threshold_pct FROM judged))
+      FROM (SELECT *, unnest([5, 10, 15, 20, 25]) AS threshold_pct
+            FROM (SELECT * FROM judged UNION ALL SELECT NULL, NULL)))
 GROUP BY threshold_pct"""

@@ -12,8 +12,11 @@ LINEAR_ACCELERATION = "sqrt(acc_x * acc_x + acc_y * acc_y + (acc_z - 9.8) * (acc
 TURN_RATE = "sqrt(gyro_x * gyro_x + gyro_y * gyro_y + gyro_z * gyro_z)"
 HAS_USER_AND_TIME = "user_id IS NOT NULL AND timestamp IS NOT NULL"
 ON_GLOBE = "abs(latitude) <= 90 AND abs(longitude) <= 180"
-TIME_PERIOD = """CASE WHEN hour(timestamp) <= 6 THEN 'night' WHEN hour(timestamp) <= 12 THEN 'morning'
+TIME_PERIOD = """CASE WHEN hour(timestamp) <= 6 THEN 'night'
+    WHEN hour(timestamp) <= 12 THEN 'morning'
     WHEN hour(timestamp) <= 18 THEN 'afternoon' WHEN timestamp IS NOT NULL THEN 'evening' END"""
+# A template for `each`: the column clamped to the fences of its quartiles, held in `q_<column>`.
+CLAMPED = "least(greatest(#, 2.5 * q_#[1] - 1.5 * q_#[2]), 2.5 * q_#[2] - 1.5 * q_#[1]) AS #"
 VIOLATION = "CASE WHEN speed_kmh < speed_limit THEN 0 ELSE speed_kmh - speed_limit END"
 SPEEDING_PART = """CASE WHEN speed_limit = 0 THEN IF(speed_kmh > 0, 1, NULL)
     WHEN speed_kmh - speed_limit IS NOT NULL
@@ -54,10 +57,14 @@ def table(name: str, where: str = "true") -> str:
 
 
 def melted(source: str, names: Iterable[str]) -> str:
-    """Each row of a relation once per named column, with `column_name` and its `value`."""
+    """Each row of a relation once per named column, with `column_name` and its `value`.
+
+    A row of nulls is added, so that every column appears even if the relation is empty.
+    """
     names = list(names)
-    values = each("#::DOUBLE", names)
-    return f"(SELECT *, unnest({names}) AS column_name, unnest([{values}]) AS value FROM {source})"
+    return f"""(
+    SELECT *, unnest({names}) AS column_name, unnest([{each("#::DOUBLE", names)}]) AS value
+    FROM (SELECT * FROM {source} UNION ALL BY NAME SELECT NULL AS padding))"""
 
 
 def last(count: int, window: str = BY_USER) -> str:
@@ -105,7 +112,8 @@ def histogram(values: str, bins: int) -> str:
                FROM known JOIN spans USING (feature) GROUP BY ALL)
     SELECT feature, bin::INT AS bin, low + bin * (high - low) / {bins} AS bin_low,
            low + (bin + 1) * (high - low) / {bins} AS bin_high, coalesce(n, 0) AS n_values
-    FROM (SELECT *, unnest(range({bins})) AS bin FROM spans) LEFT JOIN counts USING (feature, bin)"""
+    FROM (SELECT *, unnest(range({bins})) AS bin FROM spans)
+    LEFT JOIN counts USING (feature, bin)"""
 
 
 USABLE_FIXES = table("gps_tracks", f"{HAS_USER_AND_TIME} AND {ON_GLOBE}")

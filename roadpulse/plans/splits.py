@@ -21,7 +21,9 @@ def split_train_val_test(
     Copies of a record are merged first, so that none can end up on both sides of a split.
     """
     drivers = checkpoint(having(read_table(spark, data_dir, "driver_train"), LABEL).distinct())
-    return _save_splits(assign_splits(drivers, "id", settings.split), "id", Output(spark, output_dir))
+    return _save_splits(
+        assign_splits(drivers, "id", settings.split), "id", Output(spark, output_dir)
+    )
 
 
 def split_train_test(
@@ -42,7 +44,9 @@ def split_balance(
     return count_splits(Output(spark, output_dir).save("readings", split, partition_by=["split"]))
 
 
-def stratified_folds(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def stratified_folds(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Assign the labelled drivers to folds of equal size and class balance."""
     labels = having(read_table(spark, data_dir, "driver_train"), LABEL).select("id", LABEL)
     return assign_folds(checkpoint(labels.distinct()), "id", settings.split)

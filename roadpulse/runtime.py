@@ -110,23 +110,13 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         file_system.delete(location, True)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache `rows` for the length of a `with` block. Lost blocks are recomputed from lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of rows that come from fewer files than there are cores.
+    """Give every core a share of a scan that is too small to be split among them.
 
-    Meant for work that is heavy per row. Tables of many files are returned without a shuffle.
+    Meant for work that is heavy per row. Larger scans are returned without a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
 def shuffle_width(spark: SparkSession) -> int:

@@ -108,7 +108,9 @@ def infer_column_types(uploads: DataFrame) -> DataFrame:
     fields are numbers, else 'string'. Lines of the wrong width are ignored.
     """
     files = _with_lines_and_header(uploads).where("content != ''")
-    lines = spread(files.selectExpr("file_id", "size(header) width", f"explode({_DATA_LINES}) line"))
+    lines = spread(
+        files.selectExpr("file_id", "size(header) width", f"explode({_DATA_LINES}) line")
+    )
     counts = (
         lines.withColumn("fields", split_fields(F.col("line")))
         .selectExpr("file_id", "posexplode(IF(size(fields) = width, fields, NULL)) (place, field)")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roadpulse.operators.selection import nan_to_null
+from roadpulse.operators.selection import WIDE_TABLE_COLUMNS, nan_to_null
 from roadpulse.runtime import fresh_folder, map_concurrently, path_exists
 from roadpulse.sources.schemas import SCHEMAS
 
@@ -27,10 +27,6 @@ _CSV_TIMESTAMP = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # Output suffixes that ask for a table with its types intact, which is written as Parquet.
 _TYPED_SUFFIXES = (".parquet", ".pkl", ".pickle")
 
-# Feature tables of this many columns are mostly unique doubles. Parquet's dictionaries double the
-# time to write them and save almost no space.
-_WIDE_TABLE_COLUMNS = 100
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw table with NaN turned into null, so that there is one way to be missing."""
@@ -84,7 +80,8 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace `path` by a Parquet table, and return its content as read back."""
-    writer = rows.write.option("parquet.enable.dictionary", len(rows.columns) < _WIDE_TABLE_COLUMNS)
+    # Wide tables are mostly unique doubles, for which dictionaries cost time and save no space.
+    writer = rows.write.option("parquet.enable.dictionary", len(rows.columns) < WIDE_TABLE_COLUMNS)
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.functions.clock import seconds, window_start
+from roadpulse.functions.clock import window_start
 from roadpulse.functions.columns import named
 from roadpulse.functions.motion import angular_velocity
 from roadpulse.functions.speed import SPEED_RANGE, plausible_speed
@@ -55,8 +55,9 @@ def stream_window_stats(
         )
         stored = table.read_near(batch, "window_start", before=batch_id)
         both = new.alias("new").join(stored.alias("old"), list(table.key), "left")
+        moments = ("speeds", "mean_speed", "std_speed")
         mean, deviation = merged_mean_and_deviation(
-            *[[f"{side}.{n}" for n in ("speeds", "mean_speed", "std_speed")] for side in ("new", "old")]
+            [f"new.{name}" for name in moments], [f"old.{name}" for name in moments]
         )
         counts = ("readings", "speeds", "speeding_readings", "sharp_turns")
         merged = named(
@@ -67,7 +68,9 @@ def stream_window_stats(
         )
         table.write(both.select(*table.key, *merged), batch_id)
 
-    readings = having(read_feed(spark, data_dir, "telemetry", settings.stream), "user_id", "timestamp")
+    readings = having(
+        read_feed(spark, data_dir, "telemetry", settings.stream), "user_id", "timestamp"
+    )
     windowed = (
         readings.withColumn("is_sharp_turn", angular_velocity() > settings.features.sharp_turn)
         .withColumn("window_seconds", F.explode(F.lit(list(settings.features.window_seconds))))
@@ -81,7 +84,7 @@ def stream_window_stats(
 def stream_trip_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Group live speed records into trips, merging two trips when a late record closes their gap."""
+    """Group live speed records into trips, merging two when a late record closes their gap."""
     output = Output(spark, output_dir)
     gap = settings.features.trip_gap_seconds
     table = BatchTable(
@@ -102,18 +105,14 @@ def stream_trip_sessions(
     )
 
     def apply_batch(records: DataFrame, batch_id: int) -> None:
-        recent = table.read_near(records, "start_time", before=batch_id, earlier=gap, later=None)
-        reach = records.groupBy("user_id").agg(
-            (F.min("start_time") - seconds(gap)).alias("since"),
-            (F.max("end_time") + seconds(gap)).alias("until"),
-        )
-        pieces = recent.join(reach, "user_id").where("end_time >= since AND start_time <= until")
-        pieces = pieces.select(*table.columns)
+        pieces = table.read_near(records, "start_time", before=batch_id, earlier=gap, later=None)
         trips = checkpoint(merge_spans(stack([records, pieces]), gap, totals))
         absorbed = pieces.join(trips, list(table.key), "left_anti")
         table.write(trips.where("is_changed"), batch_id, removed=absorbed)
 
-    feed = having(read_feed(spark, data_dir, "speed_records", settings.stream), "user_id", "timestamp")
+    feed = having(
+        read_feed(spark, data_dir, "speed_records", settings.stream), "user_id", "timestamp"
+    )
     # Every record starts out as a trip of its own.
     single_trips = feed.withColumn("speed", plausible_speed(F.col("speed_kmh"))).select(
         "user_id",
@@ -187,7 +186,9 @@ def stream_locate_speeding(
     located = usable_fixes(read_feed(spark, data_dir, "gps_tracks", settings.stream))
 
     def write_alerts(batch: DataFrame, new_fixes: DataFrame, batch_id: int) -> None:
-        new = batch.where("speed_violation IS NOT NULL").selectExpr(*speeding.columns, "true is_new")
+        new = batch.where("speed_violation IS NOT NULL").selectExpr(
+            *speeding.columns, "true is_new"
+        )
         earlier = alerts.read_near(new_fixes, "timestamp", before=batch_id, later=max_age)
         to_locate = stack([new, earlier.selectExpr(*speeding.columns, "gps_row_id AS former_fix")])
         stored_fixes = fixes.read_near(batch, "timestamp", batch_id, earlier=max_age, later=max_age)
@@ -197,8 +198,11 @@ def stream_locate_speeding(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         new_fixes = batch.where("speed_violation IS NULL").select(*fixes.columns)
         concurrently(
-            lambda: write_alerts(batch, new_fixes, batch_id), lambda: fixes.write(new_fixes, batch_id)
+            lambda: write_alerts(batch, new_fixes, batch_id),
+            lambda: fixes.write(new_fixes, batch_id),
         )
 
-    run_stream(stack([speeding, located.select(*fixes.columns)]), apply_batch, output, settings.stream)
+    run_stream(
+        stack([speeding, located.select(*fixes.columns)]), apply_batch, output, settings.stream
+    )
     return alerts.read()

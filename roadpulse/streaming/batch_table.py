@@ -3,19 +3,29 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roadpulse.functions.clock import month_label, seconds
+from roadpulse.functions.clock import month_label
+from roadpulse.functions.columns import named
+from roadpulse.operators.joins import fits_broadcast
 from roadpulse.operators.selection import conform, stack
-from roadpulse.runtime import matching_paths, small_table
+from roadpulse.runtime import checkpoint, matching_paths, small_table
 
 # Tables without a time column are small, and are compacted after this many batches.
 COMPACT_EVERY = 50
 
+_END_OF_TIME = "TIMESTAMP_NTZ '9999-12-31 23:59:59.999999'"
+# Whatever the cluster's defaults, a batch replaces its whole folder and marks it as complete.
+_WRITE_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
 
 @dataclass(frozen=True)
 class BatchTable:
@@ -50,20 +60,23 @@ class BatchTable:
         if not self.time_column and batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
             self.compact()
 
-    def read(self, before: int | None = None, where: Column | None = None) -> DataFrame:
+    def read(
+        self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
         """The table's content, or its content before a batch.
 
-        `where` is applied to the stored rows, so it must hold for a key's latest version whenever
-        it holds for an earlier one.
+        `narrow` filters the stored rows before their versions are resolved. It must therefore keep
+        a key's latest version whenever it keeps an earlier one.
         """
         snapshot = self._batches("snapshots", before)[-1:]
-        changes = [batch for batch in self._batches("changes", before) if [batch] > snapshot]
+        folded = snapshot[0] if snapshot else -1
+        changes = [batch for batch in self._batches("changes", before) if batch > folded]
         parts = {"snapshots": snapshot, "changes": changes}
         if not snapshot and not changes:
             return small_table(self.spark, [], self.schema)
         rows = stack(self._load(kind, batches) for kind, batches in parts.items() if batches)
-        if where is not None:
-            rows = rows.where(where)
+        if narrow:
+            rows = narrow(rows)
         if self.key and len(snapshot + changes) > 1:
             age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("batch")))
             rows = rows.withColumn("age", age).where("age = 1")
@@ -72,21 +85,29 @@ class BatchTable:
     def read_near(
         self, rows: DataFrame, time: str, before: int, earlier: int = 0, later: int | None = 0
     ) -> DataFrame:
-        """The content before a batch, within the span of the `time` column of other rows.
+        """The content before a batch, cut down to what lies near the `time` of other rows.
 
-        The span is widened by `earlier` and `later` seconds; None leaves it open-ended.
+        It includes at least each user's rows from `earlier` seconds before that user's first time
+        to `later` seconds after the last; None leaves the span open-ended.
         """
         if self.is_empty(before):
             return self.read(before)
-        ends = rows.selectExpr(f"string(min({time}))", f"string(max({time}))").first()
+        until = _END_OF_TIME if later is None else f"max({time}) + INTERVAL {later} SECONDS"
+        bounds = named(since=f"min({time}) - INTERVAL {earlier} SECONDS", until=until)
+        spans = checkpoint(rows.groupBy("user_id").agg(*bounds))
+        ends = spans.selectExpr("string(min(since))", "string(max(until))").first()
         first, last = (F.lit(end).cast("timestamp_ntz") for end in ends)
-        stored, month = F.col(self.time_column), F.col("month")
-        since = first - seconds(earlier)
-        within = (stored >= since) & (month >= month_label(since))
-        if later is not None:
-            until = last + seconds(later)
-            within &= (stored <= until) & (month <= month_label(until))
-        return self.read(before, within)
+        stored_time = F.col(self.time_column)
+
+        def narrow(stored: DataFrame) -> DataFrame:
+            in_months = F.col("month").between(month_label(first), month_label(last))
+            near = stored.where(in_months & stored_time.between(first, last))
+            if not fits_broadcast(spans):
+                return near
+            in_own_span = stored_time.between(F.col("since"), F.col("until"))
+            return near.join(F.broadcast(spans), "user_id").where(in_own_span)
+
+        return self.read(before, narrow)
 
     def is_empty(self, before: int | None = None) -> bool:
         """Whether no batch has been written, or none before the given one."""
@@ -116,11 +137,8 @@ class BatchTable:
         writer = rows.write
         if self.time_column:
             dated = rows.withColumn("month", month_label(F.col(self.time_column)))
-            writer = dated.sortWithinPartitions("month", self.time_column).write.partitionBy("month")
-        writer = writer.mode("overwrite").options(
-            **{
-                "partitionOverwriteMode": "static",
-                "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-            }
+            in_order = dated.sortWithinPartitions("month", self.time_column)
+            writer = in_order.write.partitionBy("month")
+        writer.options(**_WRITE_OPTIONS).parquet(
+            f"{self.path}/{kind}/batch={batch_id}", "overwrite"
         )
-        writer.parquet(f"{self.path}/{kind}/batch={batch_id}")

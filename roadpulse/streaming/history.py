@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.clock import month_label
 from roadpulse.functions.columns import named
+from roadpulse.operators.joins import lookup
 from roadpulse.operators.scoring import score_feed
 from roadpulse.operators.selection import having, stack
 from roadpulse.runtime import checkpoint, concurrently
@@ -50,12 +51,15 @@ class ScoreHistory:
             return score_feed(new, self.settings)
         days = checkpoint(self._days_to_read(new, batch_id))
         months = days.select(month_label(F.col("drive_date"))).distinct().collect()
-        stored = self.readings.read(batch_id, F.col("month").isin([month for (month,) in months]))
-        needed = checkpoint(stack([stored, new]).join(days, _DAY))
+        in_months = F.col("month").isin([month for (month,) in months])
+        stored = self.readings.read(batch_id, lambda rows: rows.where(in_months))
+        needed = checkpoint(having(lookup(stack([stored, new]), days, _DAY), "is_stale"))
         return score_feed(needed, self.settings).where("is_stale")
 
     def _inputs(self, batch: DataFrame) -> DataFrame:
-        dated = having(batch, "user_id", "timestamp").withColumn("drive_date", F.to_date("timestamp"))
+        dated = having(batch, "user_id", "timestamp").withColumn(
+            "drive_date", F.to_date("timestamp")
+        )
         return dated.select(*self.readings.columns)
 
     def _days_to_read(self, new: DataFrame, batch_id: int) -> DataFrame:
@@ -66,11 +70,11 @@ class ScoreHistory:
         days = days.agg(*named(rows="sum(rows)", is_touched="bool_or(is_touched)"))
 
         by_date, reach = "PARTITION BY user_id ORDER BY drive_date", self.settings.event_rows
-        spans = days.selectExpr("*", f"sum(rows) OVER ({by_date}) AS through")
+        spans = days.selectExpr("*", f"sum(rows) OVER ({by_date}) AS stop", "stop - rows AS start")
         gaps = spans.selectExpr(
             *_DAY,
-            f"through - rows - max(IF(is_touched, through, NULL)) OVER ({by_date}) AS since_new",
-            f"min(IF(is_touched, through - rows, NULL)) OVER ({by_date} DESC) - through AS until_new",
+            f"start - max(IF(is_touched, stop, NULL)) OVER ({by_date}) AS since_new",
+            f"min(IF(is_touched, start, NULL)) OVER ({by_date} DESC) - stop AS until_new",
         )
         marked = gaps.withColumn("is_stale", F.expr(f"(since_new < {reach}) IS TRUE"))
         return marked.where(f"is_stale OR until_new < {reach}").select(*_DAY, "is_stale")

@@ -104,7 +104,9 @@ def stream_late_readings(
         series = Series.of(arrivals, order_by=["is_new", "row_id"])
         seen = series.running({"newest_seen": running_max("timestamp")}).rows
         delay = seconds_between(F.col("timestamp"), F.col("newest_seen"))
-        measures = {"seconds_late": delay, "too_late": delay > max(settings.features.window_seconds)}
+        measures = {
+            "seconds_late": delay, "too_late": delay > max(settings.features.window_seconds)
+        }
         late.write(seen.where("timestamp < newest_seen").withColumns(measures), batch_id)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:

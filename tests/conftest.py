@@ -5,6 +5,8 @@ import os
 import pytest
 
 from roadpulse.runtime import build_session
+from roadpulse.sources.schemas import SCHEMAS
+from tests.helpers import write_table
 from tests.odd_tables import write_odd_tables
 
 
@@ -32,6 +34,14 @@ def odd_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for name in SCHEMAS:
+        write_table(folder, name, [])
+    return str(folder)
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Make small tables take the paths of large ones: series are cut and lookups are salted."""

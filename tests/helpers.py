@@ -42,7 +42,9 @@ def assert_same_table(actual, expected):
     exact_first = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
     order = [(field.name, "ascending") for field in exact_first]
     for got, wanted in zip(actual.sort_by(order).to_pylist(), expected.sort_by(order).to_pylist()):
-        wrong = {name: (got[name], wanted[name]) for name in got if not _same(got[name], wanted[name])}
+        wrong = {
+            name: (got[name], wanted[name]) for name in got if not _same(got[name], wanted[name])
+        }
         assert not wrong, f"{wrong} in {wanted}"
 
 

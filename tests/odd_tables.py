@@ -6,6 +6,7 @@ All values, including the garbled texts and broken CSV files, are made up for th
 import random
 from datetime import datetime, timedelta
 
+from roadpulse.functions.motion import ACC_AXES, GYRO_AXES
 from roadpulse.sources.schemas import SCHEMAS, SENSOR_TABLES, file_schema
 from tests.helpers import write_table
 
@@ -13,10 +14,13 @@ NAN = float("nan")
 FLEET_USER = 4_100_000_007
 USERS = [FLEET_USER] * 5 + [5_000_000_001, 5_000_000_002, 5_000_000_003, -4, None]
 # The first start lies just before clocks in New York skip an hour, the second at a month's end.
-STARTS = [datetime(2024, 3, 10, 1, 58), datetime(2024, 3, 31, 23, 55), datetime(1969, 12, 31, 23, 58)]
+STARTS = [
+    datetime(2024, 3, 10, 1, 58), datetime(2024, 3, 31, 23, 55), datetime(1969, 12, 31, 23, 58)
+]
 GAPS = [0, 0, 0.1, 1, 1, 1, 1, 1, 1, 2, 4.999999, 5, 30, 60, 60.000001, 300, 300.000001, 21_600]
 TEXTS = ["", "nan", " rain", "RAIN", 'fog "patchy"', "rain, heavy", "a\\", "hail\nwind", "x\r\ny"]
-TEXTS += ["gr\u00eale", "gre\u0302le", "\uff46og", "\U0001f327", "#note", '"', " ", None]
+TEXTS += ["gr\u00eale", "gre\u0302le", "\uff46og", "\U0001f327"]
+TEXTS += ["#note", "cr\r", "NaN", '""', '"', " ", None]
 
 
 def write_odd_tables(folder):
@@ -89,8 +93,8 @@ def _readings(chance, name):
             "weather": chance.choice(["clear", "snow" if name == "speed_records" else "rain"]),
             "road_type": chance.choice(["city", "city", "highway"]),
             "target": int(chance.random() < 0.2),
-            **{axis: round(chance.gauss(3, 3), 1) for axis in ("acc_x", "acc_y", "acc_z")},
-            **{axis: chance.choice([0.0, -0.0, 0.5, 2.0]) for axis in ("gyro_x", "gyro_y", "gyro_z")},
+            **{axis: round(chance.gauss(3, 3), 1) for axis in ACC_AXES},
+            **{axis: chance.choice([0.0, -0.0, 0.5, 2.0]) for axis in GYRO_AXES},
         }
         records.append(_spoiled(chance, name, record))
     records += [{"user_id": 11, "timestamp": STARTS[0]}, {"user_id": 12}, {}]
@@ -103,7 +107,9 @@ def _spoiled(chance, name, record):
     spoilers = {"double": [None, NAN], "string": TEXTS}
     for field in SCHEMAS[name]:
         kind = field.dataType.simpleString()
-        if field.name not in ("id", "user_id") and chance.random() < (0.2 if kind == "string" else 0.06):
+        if field.name not in ("id", "user_id") and chance.random() < (
+            0.2 if kind == "string" else 0.06
+        ):
             record[field.name] = chance.choice(spoilers.get(kind, [None]))
     return record
 

@@ -4,7 +4,6 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
-import pytest
 
 from roadpulse.operators.cleaning import CleaningRules, clean
 from roadpulse.operators.features import FLAG_FEATURES, ROLLED_FLAGS
@@ -62,7 +61,9 @@ def test_saved_rules_reproduce_the_cleaned_table(spark, odd_dir, tmp_path):
 
 
 def test_integers_are_narrowed_without_loss(spark):
-    rows = small_table(spark, [(-128, 0, -1, None), (127, 128, 2**31, None)], "a long, b long, c long, d long")
+    rows = small_table(
+        spark, [(-128, 0, -1, None), (127, 128, 2**31, None)], "a long, b long, c long, d long"
+    )
     narrowed = narrow_integers(rows)
     assert [kind for _, kind in narrowed.dtypes] == ["tinyint", "smallint", "bigint", "bigint"]
     assert narrowed.collect() == rows.collect()
@@ -76,9 +77,12 @@ def clean_in_pandas(derived):
             frame[name] = column.fillna(column.mode().min())
             continue
         carries = "speed" in name or "acceleration" in name
-        filled = (column.groupby(frame.user_id).ffill() if carries else column).fillna(column.median())
+        bridged = column.groupby(frame.user_id).ffill() if carries else column
+        filled = bridged.fillna(column.median())
         q1, q3 = filled.quantile([0.25, 0.75])
-        fences = (None, None) if name in ROLLED_FLAGS else (2.5 * q1 - 1.5 * q3, 2.5 * q3 - 1.5 * q1)
+        fences = (None, None) if name in ROLLED_FLAGS else (
+            2.5 * q1 - 1.5 * q3, 2.5 * q3 - 1.5 * q1
+        )
         frame[name] = filled.astype(float).clip(*fences)
     return frame.sort_values("row_id", ignore_index=True)
 

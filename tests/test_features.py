@@ -9,7 +9,7 @@ from roadpulse.functions.clock import calendar_features
 from roadpulse.functions.speed import speed_category
 from roadpulse.operators.features import derive_features
 from roadpulse.operators.rolling import rolling_names
-from roadpulse.operators.scoring import SCORE_COLUMNS, score_feed
+from roadpulse.operators.scoring import SCORE_COLUMNS, score_features, score_feed
 from roadpulse.operators.selection import added_columns
 from roadpulse.operators.time_windows import add_time_windows
 from roadpulse.plans import features_sql, scoring
@@ -27,7 +27,9 @@ def test_one_user_without_a_gyroscope_is_scored_on_three_parts(spark):
     speeds = [(speed, 50) for speed in (50.0, 53.0, 49.0, 49.0, 60.0, 30.0)]
     scored = score_feed(numbered(spark, speeds, "speed_kmh double, speed_limit long")).cache()
     assert values(scored, "speed_change") == [None, 3, -4, 0, 11, -30]
-    assert values(scored, "speed_variance") == pytest.approx([None, 4.5, 13 / 3, 43 / 12, 21.7, 123.7])
+    assert values(scored, "speed_variance") == pytest.approx(
+        [None, 4.5, 13 / 3, 43 / 12, 21.7, 123.7]
+    )
     assert values(scored, "harsh_braking") == [0, 0, 1, 0, 0, 1]
     assert values(scored, "harsh_acceleration") == [0, 0, 0, 0, 1, 0]
     risks = [0, 0.02, 0.02 / 3, 0.02 / 3, 0.08, 0.02]
@@ -103,6 +105,12 @@ def test_vectorised_rolling_agrees_with_window_frames_across_batches(spark, odd_
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
+def test_a_derived_table_is_scored_like_the_raw_feed(spark, odd_dir, as_if_large):
+    rows, compared = read_table(spark, odd_dir, "telemetry"), ["row_id", *SCORE_COLUMNS]
+    in_two_steps = score_features(derive_features(rows, rolling=())).select(compared)
+    assert_same_table(in_two_steps.toArrow(), score_feed(rows).select(compared).toArrow())
+
+
 def test_time_windows_of_a_dense_feed(spark, odd_dir):
     windows = add_time_windows(read_table(spark, odd_dir, "telemetry"), max_frame_rows=0)
     assert_matches_sql(windows, odd_dir, features_sql.TIME_WINDOWS)

@@ -87,7 +87,9 @@ def test_models_are_repeatable_and_survive_saving(spark, odd_dir, tmp_path, kind
     train(drivers).save(spark, str(tmp_path))
     reloaded = RiskModel.load(spark, str(tmp_path))
     scored = reloaded.predict(drivers, ["id", "target"]).toArrow()
-    assert_same_table(scored, train(drivers.repartition(5)).predict(drivers, ["id", "target"]).toArrow())
+    assert_same_table(
+        scored, train(drivers.repartition(5)).predict(drivers, ["id", "target"]).toArrow()
+    )
     assert scored.num_rows == drivers.count() and roc_auc(scored.to_pandas()) > 0.85
     with pytest.raises(ValueError, match="ps_reg_01"):
         reloaded.predict(drivers.drop("ps_reg_01"), ["id"])

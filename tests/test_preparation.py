@@ -21,7 +21,7 @@ from roadpulse.operators.splitting import assign_splits, fold_quotas, split_quot
 from roadpulse.plans import exploration, exploration_sql, preparation, preparation_sql, splits
 from roadpulse.runtime import small_table
 from roadpulse.settings import SplitSettings
-from roadpulse.sources.tables import read_table
+from roadpulse.sources.tables import read_as_stored, read_table
 from tests.helpers import assert_matches_sql, run_sql, values
 
 CLASS_SIZES = st.lists(st.integers(1, 10**12), min_size=1, max_size=6)
@@ -41,7 +41,9 @@ def test_codes_follow_the_alphabet_with_null_as_nan(spark):
 
 
 @pytest.mark.parametrize(
-    ("feed", "codes"), [(["rain", "rain", "snow"], [2, 2, 2]), (["snow", "snow", "rain"], [1, 1, 2])]
+    ("feed", "codes"), [
+        (["rain", "rain", "snow"], [2, 2, 2]), (["snow", "snow", "rain"], [1, 1, 2])
+    ]
 )
 def test_unseen_values_take_a_frequent_code(spark, feed, codes):
     dictionaries = fit_dictionaries(weather(spark, "clear", "fog", "fog", "rain"))
@@ -57,8 +59,12 @@ def test_unseen_values_take_a_frequent_code(spark, feed, codes):
 )
 def test_scalers(spark, method, expected):
     records = [(x, 0.1, None) for x in (1, 2, 4, 8, 30, 31)]
-    scaler = Scaler.fit(small_table(spark, records, "x long, same double, none double"), method=method)
-    assert scaler.parameters == {"x": pytest.approx(expected), "same": (0.1, 1), "none": (None, None)}
+    scaler = Scaler.fit(
+        small_table(spark, records, "x long, same double, none double"), method=method
+    )
+    assert scaler.parameters == {
+        "x": pytest.approx(expected), "same": (0.1, 1), "none": (None, None)
+    }
 
 
 def test_an_unfitted_or_unknown_scaler_is_an_error(spark):
@@ -70,12 +76,14 @@ def test_an_unfitted_or_unknown_scaler_is_an_error(spark):
 
 def test_fitted_state_is_used_again_without_a_fit(spark, odd_dir, tmp_path):
     preparation.fitted_state(spark, odd_dir, tmp_path)
-    state, readings = load_state(spark, f"{tmp_path}/fitted_state"), read_table(spark, odd_dir, "telemetry")
+    state, readings = load_state(spark, f"{tmp_path}/fitted_state"), read_table(
+        spark, odd_dir, "telemetry"
+    )
     scaled = Scaler.from_state(state).apply(readings).drop("timestamp", "weather", "road_type")
     assert_matches_sql(scaled, odd_dir, preparation_sql.STANDARDISED_READINGS)
-    codes = encode(readings, dictionaries_from_state(state), ["weather"]).select("row_id", "weather")
+    codes = encode(readings, dictionaries_from_state(state), ["weather"])
     expected = f"SELECT row_id, weather_code AS weather FROM ({preparation_sql.ENCODED_READINGS})"
-    assert_matches_sql(codes, odd_dir, expected)
+    assert_matches_sql(codes.select("row_id", "weather"), odd_dir, expected)
 
 
 @settings(database=None)
@@ -145,7 +153,8 @@ def test_folds_are_balanced(spark, odd_dir):
 
 
 def test_a_sample_draws_each_copy_on_its_own(spark):
-    rows = spark.range(450_000).selectExpr("IF(id % 3 = 0, -1, id) AS id").selectExpr("id", "-id AS x")
+    ids = spark.range(450_000).selectExpr("IF(id % 3 = 0, -1, id) AS id")
+    rows = ids.selectExpr("id", "-id AS x")
     sample = sorted(sample_exactly(rows, 5000, "id", seed=42).collect())
     others = [row.id for row in sample if row.id >= 0]
     assert len(sample) == 5000 and len(set(others)) == len(others)
@@ -158,7 +167,7 @@ def test_a_sample_draws_each_copy_on_its_own(spark):
 def test_sampled_drivers_are_rows_of_the_table(spark, odd_dir):
     sample = exploration.sample_drivers(spark, odd_dir, size=100)
     assert sample.count() == 100
-    assert sample.exceptAll(read_table(spark, odd_dir, "driver_train")).isEmpty()
+    assert sample.exceptAll(read_as_stored(spark, odd_dir, "driver_train")).isEmpty()
 
 
 @pytest.mark.parametrize("size", [800, 5000])
@@ -172,7 +181,9 @@ def test_sampled_correlations_are_close_to_the_exact_ones(spark, sample_dir, siz
             assert row.r == pytest.approx(exact.r[row.feature], abs=error)
 
 
-@pytest.mark.parametrize(("rows", "count", "kept"), [(10, 4, [0, 3, 6, 9]), (1, 5, [0]), (0, 5, [])])
+@pytest.mark.parametrize(
+    ("rows", "count", "kept"), [(10, 4, [0, 3, 6, 9]), (1, 5, [0]), (0, 5, [])]
+)
 def test_even_spacing(spark, rows, count, kept):
     timeline = Series.of(spark.range(rows), by=(), order_by=["id"])
     assert values(evenly_spaced(timeline, count), "id", order_by="id") == kept

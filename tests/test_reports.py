@@ -1,6 +1,7 @@
 """Reports on hand-made cases, and the error bounds of the approximate ones."""
 
 import random
+import re
 
 import numpy as np
 import pandas as pd
@@ -55,11 +56,13 @@ def test_without_a_label_the_first_features_stand_in(spark):
 
 
 def test_only_a_measured_small_table_is_broadcast(spark, request):
-    rows, table = spark.range(100).selectExpr("id % 3 AS k", "id"), spark.range(2).selectExpr("id k", "1 v")
+    rows = spark.range(100).selectExpr("id % 3 AS k", "id")
+    table = spark.range(2).selectExpr("id AS k", "1 AS v")
     small = lookup(rows, table, ["k"])
     request.getfixturevalue("as_if_large")
     salted = lookup(rows, table, ["k"])
-    assert "Broadcast" in physical_plan(small) and "Broadcast" not in physical_plan(salted)
+    assert "SortMergeJoin" not in physical_plan(small)
+    assert re.search(r"SortMergeJoin \[k#\w+, _salt#", physical_plan(salted))
     assert set(salted.collect()) == set(small.collect())
 
 
@@ -80,7 +83,9 @@ def test_zones_match_a_flood_fill(spark, tile_cells):
                 expected[cell] = ids[start]
                 frontier += [(lat + a, lon + b) for a in (-1, 0, 1) for b in (-1, 0, 1)]
 
-    table = small_table(spark, [(*c, i) for c, i in ids.items()], "cell_lat int, cell_lon int, zone_id long")
+    table = small_table(
+        spark, [(*c, i) for c, i in ids.items()], "cell_lat int, cell_lon int, zone_id long"
+    )
     zones = connect_cells(table, tile_cells).collect()
     assert {(row.cell_lat, row.cell_lon): row.zone_id for row in zones} == expected
 
@@ -89,7 +94,8 @@ def test_zones_match_a_flood_fill(spark, tile_cells):
 def test_estimated_quantiles_are_within_a_thousandth_of_the_ranks(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     readings = pd.read_parquet(f"{data_dir}/telemetry.parquet")
-    periods = dict(list(readings.groupby(readings.timestamp.dt.strftime("%Y-%m")))) | {"all": readings}
+    months = readings.groupby(readings.timestamp.dt.strftime("%Y-%m"))
+    periods = dict(list(months)) | {"all": readings}
     estimates = exploration.approx_sensor_quantiles(spark, data_dir).collect()
     assert {row.period for row in estimates} == set(periods)
     for row in estimates:
@@ -106,5 +112,7 @@ def test_estimated_users_are_close_to_the_exact_count(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     exact = run_sql(data_dir, routes_sql.EXACT_ACTIVE_USERS).to_pandas()
     expected = exact.set_index(["period", "cell_lat", "cell_lon", "fixes"]).drivers.to_dict()
-    estimates = {row[:4]: row.drivers for row in routes.approx_active_drivers(spark, data_dir).collect()}
+    estimates = {
+        row[:4]: row.drivers for row in routes.approx_active_drivers(spark, data_dir).collect()
+    }
     assert estimates == pytest.approx(expected, rel=0.05, abs=2)

@@ -19,7 +19,9 @@ from tests.helpers import assert_matches_sql, run_sql
 from tests.odd_tables import odd_files
 
 
-def test_a_folder_of_files_gives_what_the_uploads_table_gives(spark, odd_dir, as_if_large, tmp_path):
+def test_a_folder_of_files_gives_what_the_uploads_table_gives(
+    spark, odd_dir, as_if_large, tmp_path
+):
     for number, (kind, content) in enumerate(odd_files()):
         (tmp_path / kind).mkdir(exist_ok=True)
         (tmp_path / kind / f"day {number}.csv").write_bytes((content or "").encode())
@@ -33,14 +35,18 @@ def test_a_folder_of_files_gives_what_the_uploads_table_gives(spark, odd_dir, as
     assert reasons == {"bad_value": 7, "bad_width": 3, "empty": 3, "bad_header": 1}
 
 
-def test_ingested_tables_are_in_time_order_and_replaced_by_a_rerun(spark, sample_dir, odd_dir, tmp_path):
+def test_ingested_tables_are_in_time_order_and_replaced_by_a_rerun(
+    spark, sample_dir, odd_dir, tmp_path
+):
     ingestion.ingest_sensor_csv(spark, sample_dir, tmp_path, kinds=["speed"])
     times = pd.read_parquet(tmp_path / "speed_records").timestamp
     assert times.equals(times.sort_values(na_position="last", ignore_index=True))
     ingestion.ingest_sensor_csv(spark, odd_dir, tmp_path, kinds=["speed"])
     records = pd.read_parquet(tmp_path / "speed_records")
     assert len(records) == 5
-    assert list(records.loc[2, ["speed_kmh", "road_type", "weather"]]) == [100, " city ", 'rain, "heavy"']
+    assert list(records.loc[2, ["speed_kmh", "road_type", "weather"]]) == [
+        100, " city ", 'rain, "heavy"'
+    ]
 
 
 def test_unknown_kinds_and_missing_sources_fail(spark, odd_dir, tmp_path):
@@ -84,7 +90,7 @@ def test_unreadable_sources_are_reported_and_skipped(spark, odd_dir, tmp_path):
     # A corrupted file, made up for the test.
     (tmp_path / "speed_records.parquet").write_text("not a table")
     settings = Settings(validation=ValidationSettings(required_sensor_columns=("latitude",)))
-    report = data_quality.load_and_validate_sources(spark, str(tmp_path), settings=settings).collect()
+    report = data_quality.load_and_validate_sources(spark, str(tmp_path), None, settings).collect()
     assert sum(line.rule == "readable" and not line.passed for line in report) == 4
     assert [line.passed for line in report if line.rule == "required"] == [True]
 
@@ -97,7 +103,9 @@ def test_unreadable_sources_are_reported_and_skipped(spark, odd_dir, tmp_path):
 
 def test_every_reading_is_either_sound_or_quarantined(spark, odd_dir, tmp_path):
     data_quality.quarantine_invalid_readings(spark, odd_dir, tmp_path)
-    written, given = pd.read_parquet(tmp_path / "readings"), pd.read_parquet(f"{odd_dir}/telemetry.parquet")
+    written, given = pd.read_parquet(tmp_path / "readings"), pd.read_parquet(
+        f"{odd_dir}/telemetry.parquet"
+    )
     assert sorted(written.row_id) == sorted(given.row_id)
     assert set(written.verdict) == {"sound", "quarantine"} and set(given) <= set(written)
 
@@ -107,7 +115,8 @@ def test_the_summary_is_one_json_document(spark, odd_dir, tmp_path):
     (part,) = (tmp_path / "analysis_summary.json").glob("*.json")
     document = json.loads(part.read_text())
     assert (document["analysis_date"], document["total_datasets"]) == ("2024-07-01", 5)
-    assert [each["quality_rank"] for each in document["data_quality"]["datasets"]] == [1, 2, 3, 4, 5]
+    datasets = document["data_quality"]["datasets"]
+    assert [each["quality_rank"] for each in datasets] == [1, 2, 3, 4, 5]
 
 
 def test_a_staged_table_is_removed_after_use(spark):

@@ -52,7 +52,9 @@ def test_late_rows_and_a_stop_change_nothing(spark, odd_dir, tmp_path, monkeypat
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="on purpose"):
         stop_after_writing(patch, batch=1)
         job(spark, feed, output, ONE_FILE_PER_BATCH)
-    assert_matches_sql(job(spark, feed, output, ONE_FILE_PER_BATCH), odd_dir, STREAM_STATEMENTS[job])
+    assert_matches_sql(
+        job(spark, feed, output, ONE_FILE_PER_BATCH), odd_dir, STREAM_STATEMENTS[job]
+    )
 
 
 @pytest.mark.parametrize(
@@ -94,7 +96,9 @@ def test_a_delivery_touches_only_its_users_and_counts_once(spark, odd_dir, tmp_p
 
 @pytest.mark.parametrize("time_column", [None, "at"])
 def test_batch_table_upserts_removes_and_compacts(spark, tmp_path, time_column):
-    table = BatchTable(spark, str(tmp_path), "k long, v string, at timestamp_ntz", ("k",), time_column)
+    table = BatchTable(
+        spark, str(tmp_path), "k long, v string, at timestamp_ntz", ("k",), time_column
+    )
 
     def rows(*records):
         keyed = small_table(spark, records, "k long, v string")
