@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from roadpulse.functions.columns import double_sql, quoted
+from roadpulse.functions.columns import double_sql, named, quoted
 from roadpulse.runtime import small_table
 
 # Values are binned by the leading bits of a 64-bit key that sorts as they do. The first pass keeps
@@ -29,11 +29,13 @@ FIRST_PASS_BITS = {"double": 17, "bigint": 10}
 BITS_PER_PASS = 12
 # A bin of at most this many rows is resolved value by value.
 RESOLVE_ROWS = 65_536
-# How many values a task sorts at a time.
+# How many values a task sorts at a time, and how many columns' merged histograms one searches.
 CHUNK_VALUES = 4_000_000
+COLUMNS_PER_TASK = 24
 
 _LEAST_KEY, _GREATEST_KEY = -(2**63), 2**63 - 1
 _HISTOGRAM = "place long, offset long, bin long, rows long, low long, high long"
+_HOLDS_RANK = "rank >= starts AND rank < starts + rows"
 
 # A key range to look into: the rank of its first value, its ends, and the bits that bins ignore.
 Span = tuple[int, int, int, int]
@@ -74,7 +76,9 @@ def rank_columns(
     """For each numeric column, its count and the values on both sides of the given quantiles."""
     if not names:
         return {}
-    values = rows.selectExpr(*[f"double({quoted(name)})" for name in names])
+    values = rows.selectExpr(
+        *[f"double({quoted(name)}) AS value{n}" for n, name in enumerate(names)]
+    )
     spots = [f"(n - 1) * {double_sql(fraction)}" for fraction in fractions]
     neighbours = ", ".join(f"floor({spot}), ceil({spot})" for spot in spots)
     return dict(zip(names, values_at_ranks(values, f"array({neighbours})"), strict=True))
@@ -87,65 +91,65 @@ def values_at_ranks(values: DataFrame, ranks: str) -> list[RankedValues]:
     known values `n`. Only the bins that hold these ranks are collected.
     """
     types = [data_type for _, data_type in values.dtypes]
-    values = values.toDF(*[f"value{place}" for place in range(len(types))])
     everything = {
         place: [(0, _LEAST_KEY, _GREATEST_KEY, 64 - FIRST_PASS_BITS[data_type])]
         for place, data_type in enumerate(types)
     }
-    counted = _histogram(values, everything).selectExpr(
-        "*", "sum(rows) OVER (PARTITION BY place) n"
-    )
-    holding = _bins_holding_ranks(counted.selectExpr("*", f"{ranks} AS ranks"))
+    bins = _histogram(values, everything).selectExpr("*", f"explode({ranks}) AS rank")
+    hits = bins.where(_HOLDS_RANK).collect()
 
     found = [RankedValues() for _ in types]
-    for each in holding:
-        found[each.place].count = each.n
-    while holding:
-        for each in holding:
-            if each.low == each.high:
-                value = _double_of(each.low) if types[each.place] == "double" else each.low
-                found[each.place].at_rank.update(dict.fromkeys(each.ranks, value))
-        unresolved = [each for each in holding if each.low < each.high]
-        holding = _bins_holding_ranks(_subdivide(values, unresolved)) if unresolved else []
-    return found
-
-
-def _histogram(values: DataFrame, spans: Mapping[int, Sequence[Span]]) -> DataFrame:
-    """Count, least key and greatest key of each bin inside the spans of each column."""
-    needed = values.selectExpr(*[f"value{place}" for place in spans])
+    for hit in hits:
+        found[hit.place].count = hit.n
+    while True:
+        for hit in hits:
+            if hit.low == hit.high:
+                value = _double_of(hit.low) if types[hit.place] == "double" else hit.low
+                found[hit.place].at_rank[hit.rank] = value
+        unresolved = {hit for hit in hits if hit.low < hit.high}
+        if not unresolved:
+            return found
+        hits = _subdivide(values, unresolved).where(_HOLDS_RANK).collect()
+
+
+def _histogram(values: DataFrame, spans: Mapping[int, Collection[Span]]) -> DataFrame:
+    """The bins inside the spans of each column.
+
+    A bin has its number of `rows`, its least and greatest key, the rank at which it `starts`, and
+    `n`, the number of rows of its whole span.
+    """
+    names = values.columns
+    needed = values.drop(*[name for place, name in enumerate(names) if place not in spans])
+    in_span = "PARTITION BY place, offset"
     return (
-        needed.mapInArrow(partial(_count_batches, spans=spans), _HISTOGRAM)
+        needed.mapInArrow(partial(_count_batches, spans=dict(sorted(spans.items()))), _HISTOGRAM)
         .groupBy("place", "offset", "bin")
-        .agg(*map(F.expr, ("sum(rows) AS rows", "min(low) AS low", "max(high) AS high")))
+        .agg(*named(rows="sum(rows)", low="min(low)", high="max(high)"))
+        .repartition(math.ceil(len(spans) / COLUMNS_PER_TASK), "place", "offset")
+        .selectExpr(
+            "*",
+            f"offset + sum(rows) OVER ({in_span} ORDER BY bin) - rows AS starts",
+            f"sum(rows) OVER ({in_span}) AS n",
+        )
     )
 
 
-def _bins_holding_ranks(bins: DataFrame) -> list[Row]:
-    """The bins that hold a wanted rank; `offset` becomes the rank of the bin's least value."""
-    start = F.expr("offset + sum(rows) OVER (PARTITION BY place, offset ORDER BY bin) - rows")
-    inside = F.expr("filter(ranks, rank -> rank >= offset AND rank < offset + rows)")
-    located = bins.withColumn("offset", start).withColumn("ranks", inside)
-    return located.where("size(ranks) > 0").collect()
-
-
-def _subdivide(values: DataFrame, bins: Sequence[Row]) -> DataFrame:
-    """A finer histogram of the values inside the given bins, with the ranks wanted from each."""
-    spans = defaultdict(list)
-    for each in bins:
-        shift = max((each.high - each.low).bit_length() - BITS_PER_PASS, 0)
-        ignored_bits = shift if each.rows > RESOLVE_ROWS else 0
-        spans[each.place].append((each.offset, each.low, each.high, ignored_bits))
-    # At most one row per wanted rank.
+def _subdivide(values: DataFrame, hits: Collection[Row]) -> DataFrame:
+    """A finer histogram of the bins that were hit, once for each `rank` wanted from them."""
+    spans = defaultdict(set)
+    for hit in hits:
+        shift = max((hit.high - hit.low).bit_length() - BITS_PER_PASS, 0)
+        spans[hit.place].add((hit.starts, hit.low, hit.high, shift * (hit.rows > RESOLVE_ROWS)))
     wanted = small_table(
         values.sparkSession,
-        [(each.place, each.offset, each.ranks) for each in bins],
-        "place long, offset long, ranks array<long>",
+        [(hit.place, hit.starts, hit.rank) for hit in hits],
+        "place long, offset long, rank long",
     )
-    return _histogram(values, spans).join(F.broadcast(wanted), ["place", "offset"])
+    return _histogram(values, spans).drop("n").join(F.broadcast(wanted), ["place", "offset"])
 
 
 def _count_batches(
-    batches: Iterable[pa.RecordBatch], spans: Mapping[int, Sequence[Span]]
+    batches: Iterable[pa.RecordBatch], spans: Mapping[int, Collection[Span]]
 ) -> Iterator[pa.RecordBatch]:
     for chunk in _chunks(batches):
         parts = []

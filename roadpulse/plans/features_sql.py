@@ -110,7 +110,7 @@ WITH scored AS (
     FROM {with_change(_FIXES)})
 SELECT column_name AS feature, count(value) AS n_values, avg(value) AS mean_value,
        min(value) AS min_value, max(value) AS max_value
-FROM {melted("scored", _GPS_SCORES)} GROUP BY column_name"""
+FROM {melted("scored", _GPS_SCORES)} GROUP BY column_name HAVING n_values > 0"""
 
 _MANOEUVRES = ("speed_change", "harsh_braking", "harsh_acceleration", "speed_change_rolling_mean")
 _GPS_MANOEUVRES = f"""(

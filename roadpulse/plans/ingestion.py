@@ -78,7 +78,7 @@ def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ingest(lines: DataFrame, kinds: Sequence[str], output: Output) -> DataFrame:
-    judged = parse_lines(lines, kinds).where("line IS NOT NULL OR fault IS NOT NULL")
+    judged = parse_lines(lines.where("line IS NOT NULL OR status != 'loaded'"), kinds)
     slim = judged.selectExpr("* EXCEPT (status, line)", "IF(fault IS NULL, NULL, line) AS line")
     with staged(slim) as parsed:
         rejected = parsed.where("fault IS NOT NULL")

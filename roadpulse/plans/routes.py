@@ -19,8 +19,8 @@ from roadpulse.sources.catalog import load_catalog
 from roadpulse.sources.schemas import SENSOR_TABLES
 from roadpulse.sources.tables import read_table
 
-# 2^14 buckets give distinct-count sketches a standard error of about 0.8%.
-SKETCH_BITS = 14
+# 2^16 buckets give distinct-count sketches a standard error of about 0.4%.
+SKETCH_BITS = 16
 
 _CELL = ["cell_lat", "cell_lon"]
 

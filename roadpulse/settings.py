@@ -102,8 +102,8 @@ class BoostingSettings:
 class ForestSettings:
     """The random forest."""
 
-    trees: int = 48
-    max_depth: int = 7
+    trees: int = 30
+    max_depth: int = 6
     min_leaf_share: float = 0.002
 
 

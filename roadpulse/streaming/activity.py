@@ -145,6 +145,7 @@ def stream_driver_status(
         "user_id long, last_row_id long, first_seen timestamp_ntz, last_seen timestamp_ntz, "
         "latitude double, longitude double, speed_kmh double, fixes long",
         key=("user_id",),
+        compacts=True,
     )
     fix = "struct(timestamp AS last_seen, row_id AS last_row_id, latitude, longitude, speed_kmh)"
     status = (

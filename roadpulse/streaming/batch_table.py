@@ -16,8 +16,7 @@ from roadpulse.operators.joins import fits_broadcast
 from roadpulse.operators.selection import conform, stack
 from roadpulse.runtime import checkpoint, matching_paths, small_table
 
-# Tables without a time column are small, and are compacted after this many batches.
-COMPACT_EVERY = 50
+COMPACT_EVERY_BATCHES = 50
 
 _END_OF_TIME = "TIMESTAMP_NTZ '9999-12-31 23:59:59.999999'"
 # Whatever the cluster's defaults, a batch replaces its whole folder and marks it as complete.
@@ -36,7 +35,8 @@ class BatchTable:
     once it is complete.
 
     With a `key`, a row replaces earlier rows of the same key. With a `time_column`, folders are
-    divided by month, so that a batch reads only the stretch of time that it touches.
+    divided by month, so that a batch reads only the stretch of time that it touches. A table that
+    is small enough to be read whole sets `compacts`, so that its folders do not pile up.
     """
 
     spark: SparkSession
@@ -44,6 +44,7 @@ class BatchTable:
     schema: str
     key: tuple[str, ...] = ()
     time_column: str | None = None
+    compacts: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -57,7 +58,7 @@ class BatchTable:
         if removed is not None:
             changes.append(conform(removed, schema).withColumn("removed", F.lit(True)))
         self._save(stack(changes), "changes", batch_id)
-        if not self.time_column and batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+        if self.compacts and (batch_id + 1) % COMPACT_EVERY_BATCHES == 0:
             self.compact()
 
     def read(

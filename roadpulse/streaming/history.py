@@ -34,7 +34,9 @@ class ScoreHistory:
         self.settings = settings
         spark, folder = output.spark, output.path("history")
         self.readings = BatchTable(spark, f"{folder}/readings", _READINGS, time_column="timestamp")
-        self.days = BatchTable(spark, f"{folder}/days", "user_id long, drive_date date, rows long")
+        self.days = BatchTable(
+            spark, f"{folder}/days", "user_id long, drive_date date, rows long", compacts=True
+        )
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
         """Store a batch of combined readings."""

@@ -63,6 +63,7 @@ def stream_quality_monitor(
         "reading_day string, column_name string, n_rows long, null_count long, out_of_range long, "
         "passed boolean",
         key=("reading_day", "column_name"),
+        compacts=True,
     )
     readings = read_feed(spark, data_dir, "telemetry", settings.stream)
     outside = out_of_range_sql(settings.validation)
@@ -91,7 +92,11 @@ def stream_late_readings(
     """
     output = Output(spark, output_dir)
     newest = BatchTable(
-        spark, output.path("newest_seen"), "user_id long, timestamp timestamp_ntz", key=("user_id",)
+        spark,
+        output.path("newest_seen"),
+        "user_id long, timestamp timestamp_ntz",
+        key=("user_id",),
+        compacts=True,
     )
     late = BatchTable(
         spark,

@@ -83,9 +83,13 @@ class DailyScores:
             "user_id long, drive_date date, readings long, scored_readings long, "
             "mean_safety double, min_safety double",
             key=("user_id", "drive_date"),
+            compacts=True,
         )
         self.ledger = BatchTable(
-            output.spark, output.path("deliveries"), "delivery long, last_row_id long, rows long"
+            output.spark,
+            output.path("deliveries"),
+            "delivery long, last_row_id long, rows long",
+            compacts=True,
         )
 
     def progress(self) -> tuple[int, int | None]:

@@ -12,7 +12,11 @@ from tests.odd_tables import write_odd_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+    conf = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+    }
     session = build_session("roadpulse tests", "local[*]", conf)
     session.sparkContext.setLogLevel("OFF")
     # A zone with daylight saving shows up any code that lets the session's zone leak into results.
