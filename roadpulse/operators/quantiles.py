@@ -34,7 +34,8 @@ CHUNK_VALUES = 4_000_000
 COLUMNS_PER_TASK = 24
 
 _LEAST_KEY, _GREATEST_KEY = -(2**63), 2**63 - 1
-_HISTOGRAM = "place long, offset long, bin long, rows long, low long, high long"
+_HISTOGRAM_COLUMNS = ["place", "offset", "bin", "rows", "low", "high"]
+_HISTOGRAM = ", ".join(f"{name} long" for name in _HISTOGRAM_COLUMNS)
 _HOLDS_RANK = "rank >= starts AND rank < starts + rows"
 
 # A key range to look into: the rank of its first value, its ends, and the bits that bins ignore.
@@ -151,23 +152,30 @@ def _subdivide(values: DataFrame, hits: Collection[Row]) -> DataFrame:
 def _count_batches(
     batches: Iterable[pa.RecordBatch], spans: Mapping[int, Collection[Span]]
 ) -> Iterator[pa.RecordBatch]:
+    """One task's histograms. It keeps a chunk of values and the bins so far, nothing more."""
+    counted = {}
     for chunk in _chunks(batches):
-        parts = []
         for values, place in zip(chunk.columns, spans, strict=True):
             keys = _sort_keys(values.drop_null().to_numpy())
             for offset, low, high, ignored_bits in spans[place]:
                 inside = np.sort(keys[(keys >= low) & (keys <= high)])
-                if inside.size:
-                    bins = inside >> ignored_bits
-                    last = np.append(np.flatnonzero(bins[1:] != bins[:-1]), inside.size - 1)
-                    rows = np.diff(last, prepend=-1)
-                    fields = (
-                        place, offset, bins[last], rows, inside[last - rows + 1], inside[last]
-                    )
-                    parts.append(np.stack(np.broadcast_arrays(*fields)))
-        if parts:
-            names = ["place", "offset", "bin", "rows", "low", "high"]
-            yield pa.record_batch(list(np.concatenate(parts, axis=1)), names=names)
+                if not inside.size:
+                    continue
+                bins = _fold_bins(inside >> ignored_bits, np.ones_like(inside), inside, inside)
+                if (place, offset) in counted:
+                    both = np.hstack([counted[place, offset], bins])
+                    bins = _fold_bins(*both[:, np.argsort(both[0], kind="stable")])
+                counted[place, offset] = bins
+    if counted:
+        parts = [np.stack(np.broadcast_arrays(*span, *bins)) for span, bins in counted.items()]
+        yield pa.record_batch(list(np.hstack(parts)), names=_HISTOGRAM_COLUMNS)
+
+
+def _fold_bins(bins: np.ndarray, rows: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Combine the entries of each bin, given entries that are sorted by bin."""
+    starts = np.append(0, np.flatnonzero(bins[1:] != bins[:-1]) + 1)
+    folds = ((np.add, rows), (np.minimum, low), (np.maximum, high))
+    return np.stack([bins[starts], *[fold.reduceat(values, starts) for fold, values in folds]])
 
 
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:

@@ -9,12 +9,17 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from roadpulse.functions.columns import double_sql, named, quoted
+from roadpulse.functions.columns import double_sql, quoted
 from roadpulse.operators.fitted import StateRecord, read_components
 from roadpulse.operators.quantiles import exact_quantiles
-from roadpulse.operators.selection import melt, numeric_columns, replace_columns
+from roadpulse.operators.selection import doubles, melt, numeric_columns, replace_columns
+from roadpulse.runtime import concurrently
 
 SCALING_METHODS = ("standard", "robust", "min_max")
 
@@ -80,13 +85,34 @@ def _robust(rows: DataFrame, names: Sequence[str]) -> dict[str, tuple[float, flo
 def _by_moments(
     rows: DataFrame, names: Sequence[str], method: str
 ) -> dict[str, tuple[float, float]]:
-    if method == "min_max":
-        aggregates = named(center="min(value)", scale="max(value) - min(value)")
-    else:
-        # A constant column is told by its extremes: its computed deviation can miss 0 by a hair.
-        aggregates = named(
-            center="IF(min(value) = max(value), min(value), avg(value))",
-            scale="IF(min(value) = max(value), 0, stddev_pop(value))",
-        )
-    found = melt(rows, names).groupBy("place").agg(*aggregates).collect()
-    return {names[each.place]: (each.center, each.scale) for each in found}
+    never_null = {each.name for each in rows.schema if not each.nullable}
+    complete = [name for name in names if name in never_null]
+    as_vectors, one_by_one = concurrently(
+        lambda: _moments_of_vectors(rows, complete),
+        lambda: _moments_of_values(rows, [name for name in names if name not in never_null]),
+    )
+    # A constant column is told by its extremes: its computed deviation can miss 0 by a hair.
+    return {
+        name: (low, high - low) if method == "min_max" or low == high else (mean, deviation)
+        for name, (mean, deviation, low, high) in (as_vectors | one_by_one).items()
+    }
+
+
+def _moments_of_values(rows: DataFrame, names: Sequence[str]) -> dict[str, Sequence[float]]:
+    """Mean, population deviation, minimum and maximum of each column that has known values."""
+    if not names:
+        return {}
+    moments = [aggregate("value") for aggregate in (F.avg, F.stddev_pop, F.min, F.max)]
+    found = melt(rows, names).groupBy("place").agg(*moments).collect()
+    return {names[place]: numbers for place, *numbers in found}
+
+
+def _moments_of_vectors(rows: DataFrame, names: Sequence[str]) -> dict[str, Sequence[float]]:
+    """The same for columns without nulls, which MLlib summarises several times faster."""
+    if not names or rows.isEmpty():
+        return {}
+    wanted = Summarizer.metrics("count", "mean", "variance", "min", "max")
+    count, *vectors = rows.select(wanted.summary(array_to_vector(doubles(names)))).first()[0]
+    mean, variance, low, high = (vector.toArray() for vector in vectors)
+    moments = np.column_stack([mean, np.sqrt(variance * (count - 1) / count), low, high])
+    return dict(zip(names, moments.tolist(), strict=True))

@@ -25,11 +25,12 @@ def test_any_doubles(spark, numbers):
 def test_clustered_and_repeated_values_over_several_passes(spark, monkeypatch):
     monkeypatch.setattr(quantiles, "RESOLVE_ROWS", 2)
     monkeypatch.setattr(quantiles, "BITS_PER_PASS", 5)
+    monkeypatch.setattr(quantiles, "CHUNK_VALUES", 100)
     generator = np.random.default_rng(0)
-    clustered = np.append(41.25 + generator.normal(0, 1e-9, 4998), [-1e200, 1e200])
-    repeated = np.where(generator.random(5000) < 0.4, 0.0, generator.normal(0, 1, 5000))
+    clustered = np.append(41.25 + generator.normal(0, 1e-9, 24_998), [-1e200, 1e200])
+    repeated = np.where(generator.random(25_000) < 0.4, 0.0, generator.normal(0, 1, 25_000))
     rows = small_table(spark, zip(clustered, repeated), "`a.b` double, `c d` double")
-    found = exact_quantiles(rows, ["a.b", "c d"], FRACTIONS)
+    found = exact_quantiles(rows.repartition(2), ["a.b", "c d"], FRACTIONS)
     assert found["a.b"] == pytest.approx(tuple(np.quantile(clustered, FRACTIONS)), rel=1e-15)
     assert found["c d"] == pytest.approx(tuple(np.quantile(repeated, FRACTIONS)), rel=1e-15)
 
