@@ -32,6 +32,8 @@ from roadpulse.settings import DEFAULTS, CleaningSettings
 # What fills a text column that has no value at all.
 UNKNOWN_TEXT = "unknown"
 
+QUARTILES = (0.25, 0.75)
+
 
 @dataclass(frozen=True)
 class CleaningRules:
@@ -163,22 +165,34 @@ def clean(
 
 
 def fit_fills(
-    rows: DataFrame, settings: CleaningSettings, protect: Collection[str]
+    rows: DataFrame,
+    settings: CleaningSettings,
+    protect: Collection[str],
+    fenced: Collection[str] = (),
 ) -> tuple[CleaningRules, Gaps]:
-    """Rules without fences: the sparse columns, and the medians and modes of the others."""
+    """The sparse columns, and the medians and modes of the others.
+
+    `fenced` names columns that will change in no other way than by getting their median. The same
+    passes then also give their fences.
+    """
     numeric = numeric_columns(rows, protect)
     others = other_columns(rows, [*protect, *numeric])
-    middles, modes, (row_count, *counts) = concurrently(
-        lambda: rank_columns(rows, numeric, [0.5]),
+    ranked, modes, (row_count, *counts) = concurrently(
+        lambda: rank_columns(rows, numeric, [0.5], QUARTILES if fenced else ()),
         lambda: most_frequent(rows, others),
         rows.selectExpr("count(*)", *[f"count({quoted(name)})" for name in others]).first,
     )
-    known = {name: each.count for name, each in middles.items()} | dict(zip(others, counts))
+    known = {name: each.count for name, each in ranked.items()} | dict(zip(others, counts))
     gaps = Gaps(row_count, {name: row_count - count for name, count in known.items()})
-    medians = {name: each.quantile(0.5) for name, each in middles.items() if each.count}
+    medians = {name: each.quantile(0.5) for name, each in ranked.items() if each.count}
     modes = dict.fromkeys(text_columns(rows, protect), UNKNOWN_TEXT) | modes
     dropped = gaps.sparse_columns(settings.drop_above_null_ratio)
-    return CleaningRules(dropped, _without(medians, dropped), _without(modes, dropped)), gaps
+    medians, fences = _without(medians, dropped), {}
+    for name, median in medians.items():
+        if name in fenced:
+            q1, q3 = (ranked[name].filled_quantile(q, median, row_count) for q in QUARTILES)
+            fences[name] = fences_of(q1, q3, settings.iqr_multiplier)
+    return CleaningRules(dropped, medians, _without(modes, dropped), fences), gaps
 
 
 def most_frequent(rows: DataFrame, names: Sequence[str]) -> dict[str, str]:
@@ -205,7 +219,8 @@ def carry_forward(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     bridged = Series.of(rows, by, order_by).running(carried).rows
     carries = "user_id IS NOT NULL" if by else "true"
     chosen = {
-        name: f"IF({carries}, {quoted(f'_carried_{name}')}, {quoted(name)})" for name in names
+        name: f"IF({carries}, {quoted(helper)}, {quoted(name)})"
+        for name, helper in zip(names, carried, strict=True)
     }
     return replace_columns(bridged, chosen).drop(*carried)
 
@@ -219,7 +234,7 @@ def fit_fences(
     rows: DataFrame, names: Sequence[str], multiplier: float
 ) -> dict[str, tuple[float, float]]:
     """The outlier fences of each numeric column that has values, from its exact quartiles."""
-    quartiles = exact_quantiles(rows, names, [0.25, 0.75])
+    quartiles = exact_quantiles(rows, names, QUARTILES)
     return {name: fences_of(q1, q3, multiplier) for name, (q1, q3) in quartiles.items()}
 
 

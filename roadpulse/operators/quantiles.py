@@ -3,17 +3,18 @@
 Spark's own `percentile` keeps every distinct value of a column in one task. Here each pass counts
 values into bins where they lie, merges the histograms in a small shuffle, and keeps the bins that
 hold a wanted rank. The next pass looks only inside those bins, until each holds a single value.
-All columns share the passes: two are usual, and each further one covers about 4,000 times as many
-rows.
+All columns share the passes: two or three are usual, and each further one covers about 1,000 times
+as many rows.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from roadpulse.runtime import small_table
 # Values are binned by the leading bits of a 64-bit key that sorts as they do. The first pass keeps
 # a double's sign, exponent and five more bits; each later pass adds BITS_PER_PASS.
 FIRST_PASS_BITS = {"double": 17, "bigint": 10}
-BITS_PER_PASS = 12
+BITS_PER_PASS = 10
 # A bin of at most this many rows is resolved value by value.
 RESOLVE_ROWS = 65_536
 # How many values a task sorts at a time, and how many columns' merged histograms one searches.
@@ -50,10 +51,23 @@ class RankedValues:
     at_rank: dict[int, float] = field(default_factory=dict)
 
     def quantile(self, fraction: float) -> float:
-        """The linearly interpolated quantile, whose two neighbouring ranks must have been found."""
-        spot = (self.count - 1) * float(fraction)
-        below, above = self.at_rank[math.floor(spot)], self.at_rank[math.ceil(spot)]
-        return below if below == above else below + (above - below) * (spot - math.floor(spot))
+        """A linearly interpolated quantile of the known values."""
+        return _interpolate(self.at_rank.__getitem__, self.count, fraction)
+
+    def filled_quantile(self, fraction: float, filler: float, row_count: int) -> float:
+        """The quantile that the column would have if all its gaps were filled with one value.
+
+        Filling moves each larger value up by the number of gaps, so a rank holds the filler unless
+        that lies outside the known values at this rank and that many ranks lower.
+        """
+        gaps = row_count - self.count
+
+        def value_at(rank: int) -> float:
+            least = self.at_rank[rank - gaps] if rank >= gaps else -math.inf
+            greatest = self.at_rank[rank] if rank < self.count else math.inf
+            return min(max(filler, least), greatest)
+
+        return _interpolate(value_at, row_count, fraction)
 
 
 def exact_quantiles(
@@ -72,17 +86,23 @@ def exact_medians(rows: DataFrame, names: Sequence[str]) -> dict[str, float]:
 
 
 def rank_columns(
-    rows: DataFrame, names: Sequence[str], fractions: Sequence[float]
+    rows: DataFrame,
+    names: Sequence[str],
+    fractions: Sequence[float],
+    filled_fractions: Sequence[float] = (),
 ) -> dict[str, RankedValues]:
-    """For each numeric column, its count and the values on both sides of the given quantiles."""
+    """For each numeric column, the values that its `quantile` and `filled_quantile` calls need."""
     if not names:
         return {}
-    values = rows.selectExpr(
-        *[f"double({quoted(name)}) AS value{n}" for n, name in enumerate(names)]
-    )
-    spots = [f"(n - 1) * {double_sql(fraction)}" for fraction in fractions]
-    neighbours = ", ".join(f"floor({spot}), ceil({spot})" for spot in spots)
-    return dict(zip(names, values_at_ranks(values, f"array({neighbours})"), strict=True))
+    ranks = [f"{side}((n - 1) * {double_sql(f)})" for f in fractions for side in ("floor", "ceil")]
+    if filled_fractions:
+        row_count = rows.count()
+        for fraction, side in product(filled_fractions, (math.floor, math.ceil)):
+            rank = side((row_count - 1) * fraction)
+            ranks += [f"{rank}L", f"n - {row_count - rank}L"]
+    as_doubles = [f"double({quoted(name)}) AS value{place}" for place, name in enumerate(names)]
+    found = values_at_ranks(rows.selectExpr(*as_doubles), f"array({', '.join(ranks)})")
+    return dict(zip(names, found, strict=True))
 
 
 def values_at_ranks(values: DataFrame, ranks: str) -> list[RankedValues]:
@@ -201,5 +221,11 @@ def _flip_negatives(bits: np.ndarray) -> np.ndarray:
     return bits ^ ((bits >> 63) & _GREATEST_KEY)
 
 
+def _interpolate(value_at: Callable[[int], float], count: int, fraction: float) -> float:
+    spot = (count - 1) * float(fraction)
+    below, above = value_at(math.floor(spot)), value_at(math.ceil(spot))
+    return below if below == above else below + (above - below) * (spot - math.floor(spot))
+
+
 def _double_of(key: int) -> float:
     return _flip_negatives(np.array([key], np.int64)).view(np.float64).item()

@@ -8,7 +8,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from roadpulse.operators import quantiles
-from roadpulse.operators.quantiles import exact_medians, exact_quantiles, values_at_ranks
+from roadpulse.operators.quantiles import (
+    exact_medians,
+    exact_quantiles,
+    rank_columns,
+    values_at_ranks,
+)
 from roadpulse.runtime import small_table
 
 FRACTIONS = [0, 0.25, 0.5, 0.95, 1]
@@ -35,6 +40,16 @@ def test_clustered_and_repeated_values_over_several_passes(spark, monkeypatch):
     assert found["c d"] == pytest.approx(tuple(np.quantile(repeated, FRACTIONS)), rel=1e-15)
 
 
+@pytest.mark.parametrize("gaps", [0, 3, 40])
+def test_quantiles_as_if_the_gaps_were_filled(spark, gaps):
+    known = [-4.0, 1.0, 2.0, 2.0, 5.0, 9.0, 30.0]
+    rows = small_table(spark, zip(known + [None] * gaps), "x double")
+    ranked = rank_columns(rows, ["x"], [], FRACTIONS)["x"]
+    for filler in (-9, 2, 7, 99):
+        found = [ranked.filled_quantile(each, filler, len(known) + gaps) for each in FRACTIONS]
+        assert found == pytest.approx(np.quantile(known + [filler] * gaps, FRACTIONS))
+
+
 def test_missing_and_infinite_values(spark):
     records = [(1, None, math.inf), (2, math.nan, math.inf), (None, None, 1.0), (8, None, None)]
     rows = small_table(spark, records, "whole long, nothing double, endless double")
