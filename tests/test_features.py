@@ -116,6 +116,19 @@ def test_time_windows_of_a_dense_feed(spark, odd_dir):
     assert_matches_sql(windows, odd_dir, features_sql.TIME_WINDOWS)
 
 
+def test_a_small_deviation_survives_among_very_many_copies(spark):
+    rows = spark.range(100_000).selectExpr(
+        "id AS row_id",
+        "1 AS user_id",
+        "TIMESTAMP_NTZ '2024-01-01 00:00:04' + INTERVAL 2 SECONDS * int(id > 0) AS timestamp",
+        "IF(id = 0, 250.2d, 250.1d) AS speed_kmh",
+        *[f"0d AS gyro_{axis}" for axis in "xyz"],
+    )
+    last = add_time_windows(rows).where("row_id = 99999").first()
+    assert last.readings_5s == 100_000
+    assert last.speed_std_5s == pytest.approx(0.1 / 100_000**0.5, rel=1e-8)
+
+
 def test_scoring_takes_one_shuffle_and_no_python(spark, sample_dir):
     plan = physical_plan(scoring.score_motion_readings(spark, sample_dir))
     assert plan.count("Exchange") == 1
