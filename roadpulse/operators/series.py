@@ -250,7 +250,10 @@ class Series:
             middle = F.get(F.from_json(F.lit(f"[{middles}]"), cut_type, _EXACT_TIMES), so_far)
             is_past = in_long_series & (middle <= position)
             rows = rows.withColumn(_SLICE, F.when(is_past, upper_half).otherwise(lower_half))
-        return replace(self, sliced_rows=rows.drop("_position"), is_cut=True)
+        # Exploding a one-element array changes no value, but keeps the optimizer from inlining the
+        # levels into one another for a later join or filter, which would take exponential time.
+        sealed = rows.drop("_position").withColumn(_SLICE, F.explode(F.array(so_far)))
+        return replace(self, sliced_rows=sealed, is_cut=True)
 
     def _lent_rows(self, reach: int, direction: int) -> DataFrame:
         """Copies of the rows at each slice's edge, for the slices after (1) or before (-1) it.

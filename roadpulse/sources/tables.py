@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from roadpulse.operators.selection import WIDE_TABLE_COLUMNS, nan_to_null
 from roadpulse.runtime import fresh_folder, map_concurrently, path_exists
-from roadpulse.sources.schemas import SCHEMAS
+from roadpulse.sources.schemas import DRIVER_KINDS, SCHEMAS, SENSOR_TABLES
 
 # CSV as other tools expect it. By default Spark escapes quotes with a backslash, trims text and
 # cuts timestamps to milliseconds.
@@ -22,7 +22,19 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_CSV_TIMESTAMP = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+# A file with line breaks inside its fields cannot be split among readers, so files are kept small.
+_CSV_WRITING = {
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "emptyValue": "",
+    "lineSep": "\n",
+    "maxRecordsPerFile": 250_000,
+}
+
+# Where each CSV table lies in a data folder that keeps driver records and sensor feeds apart.
+_CSV_SUBFOLDER_PATHS = {
+    **{table: [f"raw/{kind}.csv"] for kind, table in DRIVER_KINDS.items()},
+    **{table: [f"external/{table}.csv"] for table in SENSOR_TABLES},
+}
 
 # Output suffixes that ask for a table with its types intact, which is written as Parquet.
 _TYPED_SUFFIXES = (".parquet", ".pkl", ".pickle")
@@ -34,17 +46,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The file or folder `<name>.parquet`, else `<name>.csv`. A missing table is an error.
+    """The file or folder `<name>.parquet`, else the table's CSV. A missing table is an error.
 
     A feed without `row_id` gets one that rises in file order, to break ties in time.
     """
-    stem = f"{data_dir}/{name}"
-    if path_exists(spark, f"{stem}.parquet"):
-        rows = spark.read.parquet(f"{stem}.parquet")
-    elif path_exists(spark, f"{stem}.csv"):
-        rows = read_csv(spark, f"{stem}.csv", _declared_csv_schema(spark, f"{stem}.csv", name))
+    places = [f"{name}.parquet", f"{name}.csv", *_CSV_SUBFOLDER_PATHS.get(name, ())]
+    paths = [f"{data_dir}/{place}" for place in places]
+    path = next((path for path in paths if path_exists(spark, path)), None)
+    if path is None:
+        raise FileNotFoundError(f"{data_dir} holds none of {places}")
+    if path.endswith(".parquet"):
+        rows = spark.read.parquet(path)
     else:
-        raise FileNotFoundError(f"neither {stem}.parquet nor {stem}.csv exists")
+        rows = read_csv(spark, path, _declared_csv_schema(spark, path, name))
 
     types = dict(rows.dtypes)
     if types.get("timestamp", "timestamp_ntz") != "timestamp_ntz":
@@ -73,8 +87,7 @@ def read_csv(
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Replace `path` by headed UTF-8 CSV files, and return their content as read back."""
-    options = {"timestampNTZFormat": _CSV_TIMESTAMP, "emptyValue": "", "lineSep": "\n"}
-    rows.write.options(**_CSV_DIALECT, **options).csv(path, mode="overwrite")
+    rows.write.options(**_CSV_DIALECT, **_CSV_WRITING).csv(path, mode="overwrite")
     return read_csv(rows.sparkSession, path, rows.schema, multiline=True)
 
 

@@ -96,6 +96,15 @@ def test_processed_telemetry_matches_a_pandas_computation(spark, odd_dir, as_if_
     pd.testing.assert_frame_equal(processed, expected, check_dtype=False, rtol=1e-7, atol=1e-7)
 
 
+def test_a_feed_without_users_is_processed_as_one_series(spark, odd_dir, tmp_path):
+    fixes = read_table(spark, odd_dir, "gps_tracks").drop("user_id", "latitude", "longitude")
+    fixes.write.parquet(f"{tmp_path}/log.parquet")
+    processed = cleaning.process_telemetry(spark, str(tmp_path), table="log").toPandas()
+    assert len(processed) == fixes.drop("row_id").distinct().count()
+    assert "altitude" not in processed and processed.notna().all(axis=None)
+    assert processed.harsh_braking.any()
+
+
 def test_model_splits(spark, odd_dir, tmp_path):
     result = preparation.prepare_model_splits(spark, odd_dir, tmp_path)
     assert_matches_sql(result.drop("split"), odd_dir, preparation_sql.PREPARED_READINGS)

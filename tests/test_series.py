@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from roadpulse.operators import skew
 from roadpulse.operators.series import Series, last_known, running_max, running_min, running_sum
 from roadpulse.runtime import small_table
 from tests.helpers import assert_same_table, physical_plan
@@ -89,6 +90,14 @@ def test_a_user_with_a_third_of_all_rows_is_spread_over_tasks(spark):
     assert largest < 40_000
 
 
+def test_as_many_slices_as_a_large_cluster_needs(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(skew, "SLICES_PER_TASK", skew.MAX_SLICES)
+    rows = spark.range(400_000).selectExpr("id AS row_id", "id DIV 3 AS timestamp")
+    series = Series.of(rows, by=()).with_previous("row_id").numbered("place")
+    right = series.rows.where("place = row_id AND coalesce(previous_row_id, -1) = row_id - 1")
+    assert right.count() == 400_000
+
+
 def test_short_series_take_one_shuffle(rows):
     series = Series.of(rows).with_previous("value").numbered("place")
     assert not series.is_cut

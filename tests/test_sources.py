@@ -5,13 +5,14 @@ import json
 import shutil
 from collections import Counter
 from pathlib import Path
+from types import SimpleNamespace
 
 import pandas as pd
 import pytest
 
 from roadpulse import cli
 from roadpulse.plans import data_quality, feeds, ingestion, ingestion_sql, routes, routes_sql
-from roadpulse.runtime import small_table, staged
+from roadpulse.runtime import shared_folder, small_table, staged
 from roadpulse.settings import DEFAULTS, Settings, ValidationSettings
 from roadpulse.sources.catalog import load_catalog
 from roadpulse.sources.tables import Output, read_table
@@ -60,7 +61,9 @@ def test_unknown_kinds_and_missing_sources_fail(spark, odd_dir, tmp_path):
 
 def test_jobs_run_on_plain_csv_files(spark, sample_dir, tmp_path):
     fixes = run_sql(sample_dir, "SELECT * EXCLUDE (row_id) FROM gps_tracks ORDER BY row_id")
-    fixes.to_pandas(integer_object_nulls=True).to_csv(tmp_path / "gps_tracks.csv", index=False)
+    file = tmp_path / "external/gps_tracks.csv"
+    file.parent.mkdir()
+    fixes.to_pandas(integer_object_nulls=True).to_csv(file, index=False)
     assert_matches_sql(routes.trip_summaries(spark, str(tmp_path)), sample_dir, routes_sql.TRIPS)
 
 
@@ -119,6 +122,12 @@ def test_the_summary_is_one_json_document(spark, odd_dir, tmp_path):
     assert [each["quality_rank"] for each in datasets] == [1, 2, 3, 4, 5]
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_a_staged_table_is_removed_after_use(spark):
     with staged(spark.range(3)) as rows:
         file = Path(rows.inputFiles()[0].removeprefix("file://"))

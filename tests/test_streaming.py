@@ -1,6 +1,7 @@
 """Streaming jobs end with the batch result, however the feed is cut, stopped or replayed."""
 
 import os
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,7 +13,7 @@ from roadpulse.settings import Settings, StreamSettings
 from roadpulse.sources.tables import Output, read_table
 from roadpulse.streaming import activity, intake, live_scores, live_scores_sql
 from roadpulse.streaming.batch_table import BatchTable
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, write_table
 from tests.statements import STREAM_STATEMENTS
 
 ONE_FILE_PER_BATCH = Settings(stream=StreamSettings(files_per_batch=1))
@@ -73,6 +74,35 @@ def test_the_table_is_right_after_every_run(spark, odd_dir, as_if_large, tmp_pat
         assert_matches_sql(job(spark, feed, tmp_path / "output"), feed, STREAM_STATEMENTS[job])
 
 
+def test_invalid_live_readings_are_quarantined_with_every_reason(spark, tmp_path):
+    now = datetime(2024, 1, 1)
+    readings = [
+        {"row_id": 1, "user_id": 5, "timestamp": now, "speed_kmh": 300.0, "latitude": -90.0},
+        {"row_id": 2, "user_id": 5, "timestamp": now, "speed_kmh": -1.0},
+        {"row_id": 3, "longitude": 181.0},
+    ]
+    feed = write_table(tmp_path, "telemetry", readings)
+    assert intake.stream_ingest_readings(spark, feed, tmp_path / "output").count() == 1
+    quarantine = pq.read_table(tmp_path / "output/quarantine/changes").sort_by("row_id")
+    assert quarantine["reason"].to_pylist() == ["bad_speed", "no_user,bad_longitude,no_timestamp"]
+
+
+def test_a_late_reading_changes_days_far_ahead_but_no_more(spark, tmp_path):
+    steady = [
+        {"row_id": day, "user_id": 1, "timestamp": datetime(2024, 1, 1) + timedelta(days=day)}
+        | {"speed_kmh": 40.0, "speed_limit": 50}
+        for day in range(200)
+    ]
+    late = steady[100] | {"row_id": 200, "speed_kmh": 20.0}
+    feed = write_table(tmp_path, "telemetry", [*steady, late])
+    readings = read_table(spark, feed, "telemetry")
+    table = live_scores.DailyScores(Output(spark, tmp_path / "output"))
+    table.apply(readings.where("row_id < 200"), 0)
+    table.apply(readings.where("row_id = 200"), 1)
+    assert_matches_sql(table.scores.read(), feed, live_scores_sql.DAILY_SCORES)
+    assert pq.read_table(tmp_path / "output/daily_scores/changes/batch=1").num_rows == 51
+
+
 def test_daily_scores_resume_in_the_middle_of_a_delivery(spark, odd_dir, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="on purpose"):
         stop_after_writing(patch, batch=1, table="daily_scores")
