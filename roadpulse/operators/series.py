@@ -22,11 +22,12 @@ from pyspark.sql.types import ArrayType
 
 from roadpulse.functions.columns import column, quoted
 from roadpulse.operators.skew import key_hash_sql, slice_sample
+from roadpulse.runtime import shuffle_width
 
 BY_USER = ("user_id",)
 TIME_ORDER = ("timestamp", "row_id")
 
-# Bounds on the rows per task when each row is widened to hundreds of columns.
+# The range of rows per task to aim for when each row is widened to hundreds of columns.
 WIDE_TASK_ROWS = (2_000, 500_000)
 
 _LONG = "_in_long_series"
@@ -212,8 +213,9 @@ class Series:
 
     def _wide_tasks(self) -> int:
         fewest_rows, most_rows = WIDE_TASK_ROWS
-        cores = self.sliced_rows.sparkSession.sparkContext.defaultParallelism
-        return max(min(cores, self.row_count // fewest_rows), self.row_count // most_rows + 1)
+        spark = self.sliced_rows.sparkSession
+        at_least = min(spark.sparkContext.defaultParallelism, self.row_count // fewest_rows)
+        return max(at_least, min(self.row_count // most_rows + 1, shuffle_width(spark)))
 
     def _find_cuts(self, basis: DataFrame) -> tuple[list[int], list[str]]:
         """The hashes of the long series, and the sorted positions to cut them at, as JSON."""

@@ -44,7 +44,6 @@ def load_and_validate_sources(
     types = [(name, *typed) for name, rows in catalog.tables.items() for typed in rows.dtypes]
     tables = {
         "validation_report": stack([stack_named(checked), unreadable]),
-        "source_shapes": _shapes(catalog),
         "column_types": small_table(
             spark, types, "dataset string, column_name string, type string"
         ),
@@ -52,7 +51,12 @@ def load_and_validate_sources(
     labelled = {name: rows for name, rows in catalog.tables.items() if LABEL in rows.columns}
     if labelled:
         tables["target_counts"] = stack_named(labelled).groupBy("dataset", LABEL).count()
-    return Output(spark, output_dir).save_all(tables)["validation_report"]
+    output = Output(spark, output_dir)
+    report = output.save_all(tables)["validation_report"]
+    per_source = report.where("rule = 'missing'").groupBy("dataset", "n_rows")
+    shapes = per_source.agg(*named(n_columns="count(*)", missing_cells="sum(observed)"))
+    output.save("source_shapes", shapes)
+    return report
 
 
 def validate_driving_tables(
@@ -101,7 +105,8 @@ def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each source's shape, kinds of columns, missing cells and logical size."""
-    return _shapes(load_catalog(spark, data_dir))
+    profiles = dict.fromkeys(SOURCES, lambda rows: profile_table(rows.drop("row_id")))
+    return report_on(spark, data_dir, profiles)
 
 
 def driver_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,11 +162,5 @@ def export_analysis_summary(
     ).withColumn("overall_grade", grade(F.col("overall_score")))
 
 
-def _shapes(catalog: Catalog) -> DataFrame:
-    return stack_named(
-        {n: profile_table(rows.drop("row_id")) for n, rows in catalog.tables.items()}
-    )
-
-
 def _source_scores(catalog: Catalog) -> DataFrame:
     return stack_named({name: score_quality(rows) for name, rows in catalog.tables.items()})

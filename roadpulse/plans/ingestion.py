@@ -10,7 +10,7 @@ from roadpulse.functions.columns import named
 from roadpulse.operators.repeats import with_first_copy
 from roadpulse.operators.sampling import in_time_order
 from roadpulse.operators.selection import stack_named
-from roadpulse.runtime import staged
+from roadpulse.runtime import checkpoint, staged
 from roadpulse.sources.deliveries import (
     UPLOADS,
     infer_column_types,
@@ -67,7 +67,7 @@ def csv_upload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         )
     )
-    digests = uploads.selectExpr("file_id", "kind", "sha2(content, 256) AS digest")
+    digests = checkpoint(uploads.selectExpr("file_id", "kind", "sha2(content, 256) AS digest"))
     firsts = with_first_copy(digests, ["kind", "digest"], "file_id", "first_file_id")
     return counts.join(firsts.select("file_id", "first_file_id"), "file_id")
 

@@ -17,7 +17,7 @@ from roadpulse.runtime import checkpoint, concurrently
 from roadpulse.settings import DEFAULTS, Settings
 from roadpulse.sources.tables import Output
 from roadpulse.streaming.batch_table import BatchTable
-from roadpulse.streaming.feeds import read_feed, run_stream
+from roadpulse.streaming.feeds import read_feed, run_stream, with_cached_batch
 
 _IS_SPEEDING = f"speed_limit > 0 AND speed_kmh > speed_limit AND speed_kmh <= {SPEED_RANGE[1]}"
 
@@ -104,6 +104,7 @@ def stream_trip_sessions(
         is_changed="bool_or(is_new)",
     )
 
+    @with_cached_batch
     def apply_batch(records: DataFrame, batch_id: int) -> None:
         pieces = table.read_near(records, "start_time", before=batch_id, earlier=gap, later=None)
         trips = checkpoint(merge_spans(stack([records, pieces]), gap, totals))
@@ -196,6 +197,7 @@ def stream_locate_speeding(
         found = with_latest(to_locate, {"gps": (stack([new_fixes, stored_fixes]), max_age)})
         alerts.write(found.where("is_new OR NOT gps_row_id <=> former_fix"), batch_id)
 
+    @with_cached_batch
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         new_fixes = batch.where("speed_violation IS NULL").select(*fixes.columns)
         concurrently(

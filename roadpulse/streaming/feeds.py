@@ -12,6 +12,8 @@ from roadpulse.settings import StreamSettings
 from roadpulse.sources.schemas import SCHEMAS
 from roadpulse.sources.tables import Output
 
+BatchHandler = Callable[[DataFrame, int], None]
+
 
 def read_feed(spark: SparkSession, data_dir: str, name: str, settings: StreamSettings) -> DataFrame:
     """The Parquet files of a table as they arrive, oldest first, with the declared schema."""
@@ -24,9 +26,21 @@ def read_feed(spark: SparkSession, data_dir: str, name: str, settings: StreamSet
     return nan_to_null(reader.parquet(f"{data_dir}/{{{name}.parquet}}"))
 
 
+def with_cached_batch(apply_batch: BatchHandler) -> BatchHandler:
+    """Cache each batch while a handler that reads it several times is at work."""
+
+    def apply_to_cached(batch: DataFrame, batch_id: int) -> None:
+        try:
+            apply_batch(batch.persist(), batch_id)
+        finally:
+            batch.unpersist()
+
+    return apply_to_cached
+
+
 def run_stream(
     stream: DataFrame,
-    apply_batch: Callable[[DataFrame, int], None],
+    apply_batch: BatchHandler,
     output: Output,
     settings: StreamSettings,
     output_mode: str = "append",

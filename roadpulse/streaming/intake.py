@@ -14,7 +14,7 @@ from roadpulse.runtime import concurrently
 from roadpulse.settings import DEFAULTS, Settings
 from roadpulse.sources.tables import Output
 from roadpulse.streaming.batch_table import BatchTable
-from roadpulse.streaming.feeds import read_feed, run_stream
+from roadpulse.streaming.feeds import read_feed, run_stream, with_cached_batch
 
 
 def stream_ingest_readings(
@@ -39,6 +39,7 @@ def stream_ingest_readings(
         stored = table.read_near(valid, "timestamp", before=batch_id)
         table.write(valid.distinct().subtract(stored), batch_id)
 
+    @with_cached_batch
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         concurrently(
             lambda: append_new(batch, batch_id),
@@ -114,6 +115,7 @@ def stream_late_readings(
         }
         late.write(seen.where("timestamp < newest_seen").withColumns(measures), batch_id)
 
+    @with_cached_batch
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         # Each user's newest earlier timestamp takes part as the first arrival.
         earlier = newest.read(before=batch_id).join(batch.select("user_id").distinct(), "user_id")

@@ -13,7 +13,7 @@ from roadpulse.runtime import concurrently
 from roadpulse.settings import DEFAULTS, Settings
 from roadpulse.sources.tables import Output, read_table
 from roadpulse.streaming.batch_table import BatchTable
-from roadpulse.streaming.feeds import read_feed, run_stream
+from roadpulse.streaming.feeds import read_feed, run_stream, with_cached_batch
 from roadpulse.streaming.history import ScoreHistory
 
 
@@ -39,6 +39,7 @@ def stream_risk_scores(
         scored = history.rescored(batch, batch_id)
         scores.write(scored.withColumn("recent_events", recent_events(scored)), batch_id)
 
+    @with_cached_batch
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         concurrently(lambda: write_scores(batch, batch_id), lambda: history.add(batch, batch_id))
 
