@@ -1,6 +1,8 @@
 """Streaming jobs end with the batch result, however the feed is cut, stopped or replayed."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -11,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from roadpulse.runtime import small_table
 from roadpulse.settings import Settings, StreamSettings
 from roadpulse.sources.tables import Output, read_table
-from roadpulse.streaming import activity, intake, live_scores, live_scores_sql
+from roadpulse.streaming import activity, batch_table, intake, live_scores, live_scores_sql
 from roadpulse.streaming.batch_table import BatchTable
 from tests.helpers import assert_matches_sql, write_table
 from tests.statements import STREAM_STATEMENTS
@@ -47,6 +49,7 @@ def stop_after_writing(monkeypatch, batch, table=""):
 
 @pytest.mark.parametrize("job", STREAMS)
 def test_late_rows_and_a_stop_change_nothing(spark, odd_dir, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(batch_table, "COMPACT_EVERY_BATCHES", 2)
     feed, output = str(tmp_path / "feed"), tmp_path / "output"
     for part in range(PARTS):
         deliver(odd_dir, feed, part, interleaved=job is not intake.stream_late_readings)
@@ -74,6 +77,26 @@ def test_the_table_is_right_after_every_run(spark, odd_dir, as_if_large, tmp_pat
         assert_matches_sql(job(spark, feed, tmp_path / "output"), feed, STREAM_STATEMENTS[job])
 
 
+def test_a_running_stream_picks_up_files_as_they_arrive(spark, odd_dir, tmp_path):
+    feed, job = str(tmp_path / "feed"), activity.stream_driver_status
+    deliver(odd_dir, feed, 0, interleaved=True)
+    deliver(odd_dir, tmp_path / "later", 1, interleaved=True)
+    keep_running = Settings(stream=StreamSettings(trigger_interval="200 milliseconds"))
+    with ThreadPoolExecutor(1) as pool:
+        result = pool.submit(job, spark, feed, tmp_path / "output", keep_running)
+        while not spark.streams.active and not result.done():
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            arrival = "gps_tracks.parquet/1.parquet"
+            os.link(tmp_path / "later" / arrival, tmp_path / "feed" / arrival)
+            # The first wait may end on a listing that was taken just before the file arrived.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            query.stop()
+    assert_matches_sql(result.result(), feed, STREAM_STATEMENTS[job])
+
+
 def test_invalid_live_readings_are_quarantined_with_every_reason(spark, tmp_path):
     now = datetime(2024, 1, 1)
     readings = [
