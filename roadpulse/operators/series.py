@@ -123,6 +123,10 @@ class Series:
         """Add columns or filter rows between two ordered steps, which then share one shuffle."""
         return replace(self, sliced_rows=step(self.sliced_rows))
 
+    def then_by(self, name: str) -> Series:
+        """Break the remaining ties of the order by one more column. Ties always share a slice."""
+        return replace(self, order_by=(*self.order_by, name))
+
     def windowed(
         self,
         compute: Callable[[DataFrame, WindowSpec], DataFrame],

@@ -57,6 +57,7 @@ def merge_spans(spans: DataFrame, gap_seconds: int, aggregates: Sequence[Column]
         Series.of(spans, order_by=["start_time", "end_time"])
         .running({"_reached": running_max("end_time")}, include_current=False)
         .transform(lambda rows: rows.withColumn("_opens", F.when(~continues, F.col("start_time"))))
+        .then_by("_opens")
         .running({"_opened": running_max("_opens")})
         .rows.groupBy("user_id", F.col("_opened").alias("start_time"))
         .agg(F.max("end_time").alias("end_time"), *aggregates)

@@ -16,9 +16,44 @@ from roadpulse.operators.trips import merge_spans, usable_fixes
 from roadpulse.runtime import checkpoint, concurrently
 from roadpulse.settings import DEFAULTS, Settings
 from roadpulse.sources.tables import Output
-from roadpulse.streaming.batch_table import BatchTable
+from roadpulse.streaming.batch_table import BatchTable, Layout
 from roadpulse.streaming.feeds import read_feed, run_stream, with_cached_batch
 
+WINDOW_STATS = Layout(
+    "window_stats",
+    "user_id long, window_seconds int, window_start timestamp_ntz, readings long, speeds long, "
+    "mean_speed double, std_speed double, max_speed double, speeding_readings long, "
+    "sharp_turns long",
+    key=("user_id", "window_seconds", "window_start"),
+    time_column="window_start",
+)
+TRIPS = Layout(
+    "trips",
+    "user_id long, start_time timestamp_ntz, end_time timestamp_ntz, readings long, speeds long, "
+    "mean_speed double, max_speed double, speeding_readings long",
+    key=("user_id", "start_time"),
+    time_column="end_time",
+)
+DRIVER_STATUS = Layout(
+    "driver_status",
+    "user_id long, last_row_id long, first_seen timestamp_ntz, last_seen timestamp_ntz, "
+    "latitude double, longitude double, speed_kmh double, fixes long",
+    key=("user_id",),
+    compacts=True,
+)
+ALERTS = Layout(
+    "alerts",
+    "row_id long, user_id long, timestamp timestamp_ntz, speed_kmh double, speed_limit long, "
+    "speed_violation double, gps_row_id long, latitude double, longitude double",
+    key=("row_id",),
+    time_column="timestamp",
+)
+_FIXES = Layout(
+    "fixes",
+    "row_id long, user_id long, timestamp timestamp_ntz, latitude double, longitude double",
+    time_column="timestamp",
+)
+
 _IS_SPEEDING = f"speed_limit > 0 AND speed_kmh > speed_limit AND speed_kmh <= {SPEED_RANGE[1]}"
 
 
@@ -31,18 +66,10 @@ def stream_window_stats(
     to drop readings that come days late, or hold days of windows as state.
     """
     output = Output(spark, output_dir)
-    table = BatchTable(
-        spark,
-        output.path("window_stats"),
-        "user_id long, window_seconds int, window_start timestamp_ntz, readings long, speeds long, "
-        "mean_speed double, std_speed double, max_speed double, speeding_readings long, "
-        "sharp_turns long",
-        key=("user_id", "window_seconds", "window_start"),
-        time_column="window_start",
-    )
+    table, key = BatchTable(output, WINDOW_STATS), list(WINDOW_STATS.key)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        new = batch.groupBy(*table.key).agg(
+        new = batch.groupBy(*key).agg(
             *named(
                 readings="count(*)",
                 speeds="count(speed_kmh)",
@@ -54,7 +81,7 @@ def stream_window_stats(
             )
         )
         stored = table.read_near(batch, "window_start", before=batch_id)
-        both = new.alias("new").join(stored.alias("old"), list(table.key), "left")
+        both = new.alias("new").join(stored.alias("old"), key, "left")
         moments = ("speeds", "mean_speed", "std_speed")
         mean, deviation = merged_mean_and_deviation(
             [f"new.{name}" for name in moments], [f"old.{name}" for name in moments]
@@ -66,7 +93,7 @@ def stream_window_stats(
             max_speed="greatest(new.max_speed, old.max_speed)",
             **{name: f"new.{name} + coalesce(old.{name}, 0)" for name in counts},
         )
-        table.write(both.select(*table.key, *merged), batch_id)
+        table.write(both.select(*key, *merged), batch_id)
 
     readings = having(
         read_feed(spark, data_dir, "telemetry", settings.stream), "user_id", "timestamp"
@@ -75,7 +102,7 @@ def stream_window_stats(
         readings.withColumn("is_sharp_turn", angular_velocity() > settings.features.sharp_turn)
         .withColumn("window_seconds", F.explode(F.lit(list(settings.features.window_seconds))))
         .withColumn("window_start", window_start(F.col("timestamp"), F.col("window_seconds")))
-        .select(*table.key, "speed_kmh", "speed_limit", "is_sharp_turn")
+        .select(*key, "speed_kmh", "speed_limit", "is_sharp_turn")
     )
     run_stream(windowed, apply_batch, output, settings.stream)
     return table.read().drop("speeds")
@@ -87,14 +114,7 @@ def stream_trip_sessions(
     """Group live speed records into trips, merging two when a late record closes their gap."""
     output = Output(spark, output_dir)
     gap = settings.features.trip_gap_seconds
-    table = BatchTable(
-        spark,
-        output.path("trips"),
-        "user_id long, start_time timestamp_ntz, end_time timestamp_ntz, readings long, "
-        "speeds long, mean_speed double, max_speed double, speeding_readings long",
-        key=("user_id", "start_time"),
-        time_column="end_time",
-    )
+    table = BatchTable(output, TRIPS)
     totals = named(
         readings="sum(readings)",
         speeds="sum(speeds)",
@@ -108,7 +128,7 @@ def stream_trip_sessions(
     def apply_batch(records: DataFrame, batch_id: int) -> None:
         pieces = table.read_near(records, "start_time", before=batch_id, earlier=gap, later=None)
         trips = checkpoint(merge_spans(stack([records, pieces]), gap, totals))
-        absorbed = pieces.join(trips, list(table.key), "left_anti")
+        absorbed = pieces.join(trips, list(TRIPS.key), "left_anti")
         table.write(trips.where("is_changed"), batch_id, removed=absorbed)
 
     feed = having(
@@ -140,14 +160,7 @@ def stream_driver_status(
     The stream's state is one row per user, and each batch upserts the users that it has seen.
     """
     output = Output(spark, output_dir)
-    table = BatchTable(
-        spark,
-        output.path("driver_status"),
-        "user_id long, last_row_id long, first_seen timestamp_ntz, last_seen timestamp_ntz, "
-        "latitude double, longitude double, speed_kmh double, fixes long",
-        key=("user_id",),
-        compacts=True,
-    )
+    table = BatchTable(output, DRIVER_STATUS)
     fix = "struct(timestamp AS last_seen, row_id AS last_row_id, latitude, longitude, speed_kmh)"
     status = (
         usable_fixes(read_feed(spark, data_dir, "gps_tracks", settings.stream))
@@ -168,17 +181,7 @@ def stream_locate_speeding(
     """
     output = Output(spark, output_dir)
     max_age = settings.features.fix_max_age_seconds
-    keys = "row_id long, user_id long, timestamp timestamp_ntz"
-    position = "latitude double, longitude double"
-    fixes = BatchTable(spark, output.path("fixes"), f"{keys}, {position}", time_column="timestamp")
-    alerts = BatchTable(
-        spark,
-        output.path("alerts"),
-        f"{keys}, speed_kmh double, speed_limit long, speed_violation double, gps_row_id long, "
-        + position,
-        key=("row_id",),
-        time_column="timestamp",
-    )
+    alerts, fixes = BatchTable(output, ALERTS), BatchTable(output, _FIXES)
     speeding = (
         having(read_feed(spark, data_dir, "speed_records", settings.stream), "user_id", "timestamp")
         .where(_IS_SPEEDING)

@@ -6,7 +6,7 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,6 +15,7 @@ from roadpulse.functions.columns import named
 from roadpulse.operators.joins import fits_broadcast
 from roadpulse.operators.selection import conform, stack
 from roadpulse.runtime import checkpoint, matching_paths, small_table
+from roadpulse.sources.tables import Output
 
 COMPACT_EVERY_BATCHES = 50
 
@@ -27,38 +28,43 @@ _WRITE_OPTIONS = {
 
 
 @dataclass(frozen=True)
-class BatchTable:
-    """Each batch writes only what it changed, to a folder of its own.
-
-    That makes a job safe to stop at any point. A batch reads the table as it was before the batch
-    and replaces its own folder, so running it again changes nothing, and a folder counts only
-    once it is complete.
+class Layout:
+    """The name, columns and organisation of a table that a job keeps.
 
     With a `key`, a row replaces earlier rows of the same key. With a `time_column`, folders are
     divided by month, so that a batch reads only the stretch of time that it touches. A table that
     is small enough to be read whole sets `compacts`, so that its folders do not pile up.
     """
 
-    spark: SparkSession
-    path: str
+    name: str
     schema: str
     key: tuple[str, ...] = ()
     time_column: str | None = None
     compacts: bool = False
 
-    @property
-    def columns(self) -> list[str]:
-        """The names of the table's columns."""
-        return StructType.fromDDL(self.schema).names
+
+class BatchTable:
+    """A table in a job's output folder, to which each batch adds a folder of what it changed.
+
+    That makes a job safe to stop at any point. A batch reads the table as it was before the batch
+    and replaces its own folder, so running it again changes nothing, and a folder counts only
+    once it is complete. Other sessions can `read` the table while the job runs.
+    """
+
+    def __init__(self, output: Output, layout: Layout) -> None:
+        self.spark = output.spark
+        self.path = output.path(layout.name)
+        self.layout = layout
+        self.schema = StructType.fromDDL(layout.schema)
+        self.columns = self.schema.names
 
     def write(self, rows: DataFrame, batch_id: int, removed: DataFrame | None = None) -> None:
         """Add or replace `rows`, and take out the `removed` rows, as the given batch."""
-        schema = StructType.fromDDL(self.schema)
-        changes = [conform(rows, schema).withColumn("removed", F.lit(False))]
+        changes = [conform(rows, self.schema).withColumn("removed", F.lit(False))]
         if removed is not None:
-            changes.append(conform(removed, schema).withColumn("removed", F.lit(True)))
+            changes.append(conform(removed, self.schema).withColumn("removed", F.lit(True)))
         self._save(stack(changes), "changes", batch_id)
-        if self.compacts and (batch_id + 1) % COMPACT_EVERY_BATCHES == 0:
+        if self.layout.compacts and (batch_id + 1) % COMPACT_EVERY_BATCHES == 0:
             self.compact()
 
     def read(
@@ -74,13 +80,13 @@ class BatchTable:
         changes = [batch for batch in self._batches("changes", before) if batch > folded]
         parts = {"snapshots": snapshot, "changes": changes}
         if not snapshot and not changes:
-            return small_table(self.spark, [], self.schema)
+            return small_table(self.spark, [], self.layout.schema)
         rows = stack(self._load(kind, batches) for kind, batches in parts.items() if batches)
         if narrow:
             rows = narrow(rows)
-        if self.key and len(snapshot + changes) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("batch")))
-            rows = rows.withColumn("age", age).where("age = 1")
+        if self.layout.key and len(snapshot + changes) > 1:
+            newest_first = Window.partitionBy(*self.layout.key).orderBy(F.desc("batch"))
+            rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
         return rows.where("NOT removed").select(*self.columns)
 
     def read_near(
@@ -98,7 +104,7 @@ class BatchTable:
         spans = checkpoint(rows.groupBy("user_id").agg(*bounds))
         ends = spans.selectExpr("string(min(since))", "string(max(until))").first()
         first, last = (F.lit(end).cast("timestamp_ntz") for end in ends)
-        stored_time = F.col(self.time_column)
+        stored_time = F.col(self.layout.time_column)
 
         def narrow(stored: DataFrame) -> DataFrame:
             in_months = F.col("month").between(month_label(first), month_label(last))
@@ -130,15 +136,15 @@ class BatchTable:
         return [batch for batch in batches if before is None or batch < before]
 
     def _load(self, kind: str, batches: list[int]) -> DataFrame:
-        schema = f"{self.schema}, removed boolean, batch long, month string"
+        schema = f"{self.layout.schema}, removed boolean, batch long, month string"
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{kind}")
         return reader.parquet(*[f"{self.path}/{kind}/batch={batch}" for batch in batches])
 
     def _save(self, rows: DataFrame, kind: str, batch_id: int) -> None:
         writer = rows.write
-        if self.time_column:
-            dated = rows.withColumn("month", month_label(F.col(self.time_column)))
-            in_order = dated.sortWithinPartitions("month", self.time_column)
+        if self.layout.time_column:
+            dated = rows.withColumn("month", month_label(F.col(self.layout.time_column)))
+            in_order = dated.sortWithinPartitions("month", self.layout.time_column)
             writer = in_order.write.partitionBy("month")
         writer.options(**_WRITE_OPTIONS).parquet(
             f"{self.path}/{kind}/batch={batch_id}", "overwrite"

@@ -13,13 +13,16 @@ from roadpulse.operators.selection import having, stack
 from roadpulse.runtime import checkpoint, concurrently
 from roadpulse.settings import FeatureSettings
 from roadpulse.sources.tables import Output
-from roadpulse.streaming.batch_table import BatchTable
+from roadpulse.streaming.batch_table import BatchTable, Layout
 
 _DAY = ["user_id", "drive_date"]
-_READINGS = (
+_READINGS = Layout(
+    "history/readings",
     "row_id long, user_id long, timestamp timestamp_ntz, drive_date date, speed_kmh double, "
-    "speed_limit long, gyro_x double, gyro_y double, gyro_z double"
+    "speed_limit long, gyro_x double, gyro_y double, gyro_z double",
+    time_column="timestamp",
 )
+_DAY_COUNTS = Layout("history/days", "user_id long, drive_date date, rows long", compacts=True)
 
 
 class ScoreHistory:
@@ -32,11 +35,8 @@ class ScoreHistory:
 
     def __init__(self, output: Output, settings: FeatureSettings) -> None:
         self.settings = settings
-        spark, folder = output.spark, output.path("history")
-        self.readings = BatchTable(spark, f"{folder}/readings", _READINGS, time_column="timestamp")
-        self.days = BatchTable(
-            spark, f"{folder}/days", "user_id long, drive_date date, rows long", compacts=True
-        )
+        self.readings = BatchTable(output, _READINGS)
+        self.days = BatchTable(output, _DAY_COUNTS)
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
         """Store a batch of combined readings."""

@@ -12,10 +12,35 @@ from roadpulse.operators.series import Series, running_max
 from roadpulse.operators.validation import out_of_range_sql, reading_faults
 from roadpulse.runtime import concurrently
 from roadpulse.settings import DEFAULTS, Settings
+from roadpulse.sources.schemas import SCHEMAS
 from roadpulse.sources.tables import Output
-from roadpulse.streaming.batch_table import BatchTable
+from roadpulse.streaming.batch_table import BatchTable, Layout
 from roadpulse.streaming.feeds import read_feed, run_stream, with_cached_batch
 
+_READING_CONTENT = ", ".join(
+    f"{field.name} {field.dataType.simpleString()}"
+    for field in SCHEMAS["telemetry"]
+    if field.name != "row_id"
+)
+
+VALID_READINGS = Layout("readings", _READING_CONTENT, time_column="timestamp")
+QUARANTINE = Layout("quarantine", f"row_id long, {_READING_CONTENT}, reason string")
+QUALITY_REPORT = Layout(
+    "quality_report",
+    "reading_day string, column_name string, n_rows long, null_count long, out_of_range long, "
+    "passed boolean",
+    key=("reading_day", "column_name"),
+    compacts=True,
+)
+LATE_READINGS = Layout(
+    "late_readings",
+    "row_id long, user_id long, timestamp timestamp_ntz, newest_seen timestamp_ntz, "
+    "seconds_late double, too_late boolean",
+)
+_NEWEST_SEEN = Layout(
+    "newest_seen", "user_id long, timestamp timestamp_ntz", key=("user_id",), compacts=True
+)
+
 
 def stream_ingest_readings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
@@ -30,9 +55,7 @@ def stream_ingest_readings(
     faults = reading_faults(settings.validation) | {"no_timestamp": F.isnull("timestamp")}
     reasons = [F.when(is_faulty, name) for name, is_faulty in faults.items()]
     judged = readings.withColumn("reason", F.concat_ws(",", *reasons))
-    content = readings.drop("row_id").schema.toDDL()
-    table = BatchTable(spark, output.path("readings"), content, time_column="timestamp")
-    quarantine = BatchTable(spark, output.path("quarantine"), judged.schema.toDDL())
+    table, quarantine = BatchTable(output, VALID_READINGS), BatchTable(output, QUARANTINE)
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
         valid = batch.where("reason = ''").select(*table.columns)
@@ -58,14 +81,7 @@ def stream_quality_monitor(
     The stream's state is one row of counters per day.
     """
     output = Output(spark, output_dir)
-    report = BatchTable(
-        spark,
-        output.path("quality_report"),
-        "reading_day string, column_name string, n_rows long, null_count long, out_of_range long, "
-        "passed boolean",
-        key=("reading_day", "column_name"),
-        compacts=True,
-    )
+    report = BatchTable(output, QUALITY_REPORT)
     readings = read_feed(spark, data_dir, "telemetry", settings.stream)
     outside = out_of_range_sql(settings.validation)
     counters = ", ".join(
@@ -92,19 +108,7 @@ def stream_late_readings(
     Arrival order is `row_id` order. `too_late` marks a delay beyond the longest feature window.
     """
     output = Output(spark, output_dir)
-    newest = BatchTable(
-        spark,
-        output.path("newest_seen"),
-        "user_id long, timestamp timestamp_ntz",
-        key=("user_id",),
-        compacts=True,
-    )
-    late = BatchTable(
-        spark,
-        output.path("late_readings"),
-        "row_id long, user_id long, timestamp timestamp_ntz, newest_seen timestamp_ntz, "
-        "seconds_late double, too_late boolean",
-    )
+    late, newest = BatchTable(output, LATE_READINGS), BatchTable(output, _NEWEST_SEEN)
 
     def write_late(arrivals: DataFrame, batch_id: int) -> None:
         series = Series.of(arrivals, order_by=["is_new", "row_id"])

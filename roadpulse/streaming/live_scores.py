@@ -12,10 +12,26 @@ from roadpulse.operators.scoring import recent_events, score_inputs
 from roadpulse.runtime import concurrently
 from roadpulse.settings import DEFAULTS, Settings
 from roadpulse.sources.tables import Output, read_table
-from roadpulse.streaming.batch_table import BatchTable
+from roadpulse.streaming.batch_table import BatchTable, Layout
 from roadpulse.streaming.feeds import read_feed, run_stream, with_cached_batch
 from roadpulse.streaming.history import ScoreHistory
 
+READING_SCORES = Layout(
+    "scores",
+    "row_id long, user_id long, timestamp timestamp_ntz, recent_events long, "
+    "composite_risk_score double, safety_score double",
+    key=("row_id",),
+    time_column="timestamp",
+)
+DAILY_SCORES = Layout(
+    "daily_scores",
+    "user_id long, drive_date date, readings long, scored_readings long, mean_safety double, "
+    "min_safety double",
+    key=("user_id", "drive_date"),
+    compacts=True,
+)
+DELIVERIES = Layout("deliveries", "delivery long, last_row_id long, rows long", compacts=True)
+
 
 def stream_risk_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
@@ -26,14 +42,7 @@ def stream_risk_scores(
     """
     output = Output(spark, output_dir)
     history = ScoreHistory(output, settings.features)
-    scores = BatchTable(
-        spark,
-        output.path("scores"),
-        "row_id long, user_id long, timestamp timestamp_ntz, recent_events long, "
-        "composite_risk_score double, safety_score double",
-        key=("row_id",),
-        time_column="timestamp",
-    )
+    scores = BatchTable(output, READING_SCORES)
 
     def write_scores(batch: DataFrame, batch_id: int) -> None:
         scored = history.rescored(batch, batch_id)
@@ -78,20 +87,8 @@ class DailyScores:
 
     def __init__(self, output: Output, settings: Settings = DEFAULTS) -> None:
         self.history = ScoreHistory(output, settings.features)
-        self.scores = BatchTable(
-            output.spark,
-            output.path("daily_scores"),
-            "user_id long, drive_date date, readings long, scored_readings long, "
-            "mean_safety double, min_safety double",
-            key=("user_id", "drive_date"),
-            compacts=True,
-        )
-        self.ledger = BatchTable(
-            output.spark,
-            output.path("deliveries"),
-            "delivery long, last_row_id long, rows long",
-            compacts=True,
-        )
+        self.scores = BatchTable(output, DAILY_SCORES)
+        self.ledger = BatchTable(output, DELIVERIES)
 
     def progress(self) -> tuple[int, int | None]:
         """The number of the next delivery, and the highest `row_id` of those that are done."""

@@ -14,8 +14,8 @@ from roadpulse.runtime import small_table
 from roadpulse.settings import Settings, StreamSettings
 from roadpulse.sources.tables import Output, read_table
 from roadpulse.streaming import activity, batch_table, intake, live_scores, live_scores_sql
-from roadpulse.streaming.batch_table import BatchTable
-from tests.helpers import assert_matches_sql, write_table
+from roadpulse.streaming.batch_table import BatchTable, Layout
+from tests.helpers import assert_matches_sql, values, write_table
 from tests.statements import STREAM_STATEMENTS
 
 ONE_FILE_PER_BATCH = Settings(stream=StreamSettings(files_per_batch=1))
@@ -106,8 +106,8 @@ def test_invalid_live_readings_are_quarantined_with_every_reason(spark, tmp_path
     ]
     feed = write_table(tmp_path, "telemetry", readings)
     assert intake.stream_ingest_readings(spark, feed, tmp_path / "output").count() == 1
-    quarantine = pq.read_table(tmp_path / "output/quarantine/changes").sort_by("row_id")
-    assert quarantine["reason"].to_pylist() == ["bad_speed", "no_user,bad_longitude,no_timestamp"]
+    quarantine = BatchTable(Output(spark, tmp_path / "output"), intake.QUARANTINE).read()
+    assert values(quarantine, "reason") == ["bad_speed", "no_user,bad_longitude,no_timestamp"]
 
 
 def test_a_late_reading_changes_days_far_ahead_but_no_more(spark, tmp_path):
@@ -149,9 +149,8 @@ def test_a_delivery_touches_only_its_users_and_counts_once(spark, odd_dir, tmp_p
 
 @pytest.mark.parametrize("time_column", [None, "at"])
 def test_batch_table_upserts_removes_and_compacts(spark, tmp_path, time_column):
-    table = BatchTable(
-        spark, str(tmp_path), "k long, v string, at timestamp_ntz", ("k",), time_column
-    )
+    layout = Layout("table", "k long, v string, at timestamp_ntz", ("k",), time_column)
+    table = BatchTable(Output(spark, tmp_path), layout)
 
     def rows(*records):
         keyed = small_table(spark, records, "k long, v string")
@@ -167,7 +166,7 @@ def test_batch_table_upserts_removes_and_compacts(spark, tmp_path, time_column):
     table.write(rows((3, "lost")), 3)
     table.compact()
     table.write(rows((4, "e")), 3)
-    (tmp_path / "changes/batch=4").mkdir()
+    (tmp_path / "table/changes/batch=4").mkdir()
     assert content() == {2: "c", 3: "d", 4: "e"}
     assert content(before=2) == {1: "a", 2: "b"}
     assert all("changes/batch=1" not in file for file in table.read().inputFiles())
