@@ -118,3 +118,9 @@ def test_model_splits(spark, odd_dir, tmp_path):
     assert balance.to_dict() == Counter(zip(labels.split, labels.target))
     components = set(pd.read_parquet(tmp_path / "fitted_state").component)
     assert components == {"median", "mode", "fence", "encoder", "standard", "label"}
+
+
+def test_the_scaler_can_be_fitted_on_the_training_rows_alone(spark, odd_dir):
+    result = preparation.prepare_model_splits(spark, odd_dir, scale_on_train=True).toPandas()
+    means = result.groupby("split").speed_scaled.mean()
+    assert abs(means["train"]) < 1e-9 < abs(means["test"])

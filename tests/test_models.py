@@ -156,6 +156,15 @@ def test_unlabelled_drivers_are_scored_like_labelled_ones(spark, sample_dir):
         assert np.sign(r) * scored.probability.corr(test[name]) > 0.1
 
 
+def test_a_saved_model_scores_new_drivers_without_the_training_table(spark, odd_dir, tmp_path):
+    scored = modelling.predict_test_drivers(spark, odd_dir, tmp_path / "first").collect()
+    newcomers = read_table(spark, odd_dir, "driver_test").where("id < 3000000050")
+    newcomers.write.parquet(f"{tmp_path}/driver_test.parquet")
+    model_dir = f"{tmp_path}/first/model"
+    again = modelling.predict_test_drivers(spark, str(tmp_path), model_dir=model_dir).collect()
+    assert len(again) == 8 and set(again) <= set(scored)
+
+
 def test_the_forest_finds_the_strongest_features(spark, sample_dir):
     found = modelling.forest_feature_importance(spark, sample_dir).toPandas().set_index("feature")
     assert found.importance.sum() == pytest.approx(1) and len(found) == 45
