@@ -63,8 +63,9 @@ def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(joined, np.uint32), offsets_of(lengths)
 
 
-def slices_by_size(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
-    """Cut a column into slices of about `max_bytes`. A longer text stays whole."""
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + 1)
-    edges = run_offsets(ends // max_bytes).tolist()
+def slices_by_size(values: pa.Array, size: int) -> Iterator[slice]:
+    """Cut texts or lists into slices of about `size` bytes or items. A longer value stays whole."""
+    measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    ends = np.cumsum(measure(values).fill_null(0).to_numpy().astype(np.int64) + 1)
+    edges = run_offsets(ends // size).tolist()
     return map(slice, edges[:-1], edges[1:])

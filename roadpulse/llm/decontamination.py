@@ -59,13 +59,22 @@ def benchmark_matches(
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **rules: float) -> DataFrame:
     """Add to every row the sorted `item_ids` that `benchmark_matches` finds, and `contaminated`."""
-    matches = benchmark_matches(docs, benchmark, **rules)
-    found = matches.groupBy("doc_id").agg(F.sort_array(F.collect_list("item_id")).alias("items"))
-    marked, items = with_decision(docs, checkpoint(found), doc_id=F.col("doc_id"))
+    marked, items = _with_items(docs, benchmark_matches(docs, benchmark, **rules))
     result = {"contaminated": F.isnotnull(items), "item_ids": F.coalesce(items, F.array())}
     return marked.withColumns(result).drop(items)
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **rules: float) -> DataFrame:
+    """The rows in which `benchmark_matches` finds nothing."""
+    marked, items = _with_items(docs, benchmark_matches(docs, benchmark, **rules))
+    return marked.where(F.isnull(items)).drop(items)
+
+
+def _with_items(docs: DataFrame, matches: DataFrame) -> tuple[DataFrame, str]:
+    found = matches.groupBy("doc_id").agg(F.sort_array(F.collect_list("item_id")).alias("items"))
+    return with_decision(docs, checkpoint(found), doc_id=F.col("doc_id"))
+
+
 def _windows(texts: DataFrame, window: int) -> DataFrame:
     """A row for each window, with its `start` and `key` beside the arrays of the whole text.
 

@@ -36,6 +36,14 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
 
 
+def bounded_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
+    """Up to `most` rows, those with the lowest hash of `key`, whatever the partitioning."""
+    draw, n_rows = F.shiftrightunsigned(F.xxhash64(key), 1), rows.count()
+    # The filter keeps the tasks from sending `most` rows each to the final sort.
+    share = (2 * most + 100) / max(n_rows, 1)
+    return rows.where(draw <= share * 2.0**63).orderBy(draw).limit(most)
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the table's columns has."""
     taken = {existing.lower() for existing in rows.columns}

@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from roadpulse.llm.decontamination import flag_contaminated
 from roadpulse.llm.frames import read_corpus
+from roadpulse.llm.html_extraction import extract_main_text
 from roadpulse.llm.licenses import known_licenses, read_licenses, scan_licenses
 from roadpulse.llm.line_dedup import drop_similar_lines
+from roadpulse.llm.nearest_neighbours import nearest_neighbours
 from roadpulse.llm.sentence_dedup import drop_repeated_sentences
 from roadpulse.llm.sharding import write_shards
 from roadpulse.llm.simhash import near_duplicate_groups
+from roadpulse.llm.tokenization import encode, load_model
+from roadpulse.llm.toxicity import fit_toxicity, is_held_out
 from roadpulse.sources.tables import Output, read_as_stored
 
 
@@ -65,3 +69,32 @@ def document_licenses(
         catalogue = catalogue.union(read_licenses(spark, license_dir))
     scanned = scan_licenses(read_corpus(spark, data_dir), catalogue)
     return scanned.withColumn("has_license", F.size("licenses") > 0)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, learning from the labels of four ids in five."""
+    docs, labels = read_corpus(spark, data_dir), read_as_stored(spark, data_dir, "labels")
+    scored = fit_toxicity(docs, labels.where(~is_held_out())).score(docs)
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page."""
+    return extract_main_text(read_corpus(spark, data_dir, "pages"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Encode every document with a SentencePiece model, and check that it decodes to its text."""
+    encoded = encode(read_corpus(spark, data_dir), load_model(model_path), verify=True)
+    n_tokens = F.array_size("token_ids").alias("n_tokens")
+    return encoded.select("doc_id", "token_ids", n_tokens, "round_trip")
+
+
+def similar_embeddings(
+    spark: SparkSession, data_dir: str, query_every: int = 20, neighbours: int = 20
+) -> DataFrame:
+    """Find the nearest embeddings of each one whose id is divisible by `query_every`."""
+    vectors = read_as_stored(spark, data_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % query_every == 0)
+    return nearest_neighbours(vectors, queries, neighbours)

@@ -104,8 +104,10 @@ class LineSimilarity:
         return mix(np.delete(hashes, straddling)), offsets_of(np.diff(offsets) - width + 1)
 
 
-def drop_similar_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
-    """Keep one line of each group of similar lines in the corpus, and count `removed_lines`.
+def drop_similar_lines(
+    docs: DataFrame, similarity: LineSimilarity = LineSimilarity(), count_as: str = "removed_lines"
+) -> DataFrame:
+    """Keep one line of each group of similar lines in the corpus, and count those that go.
 
     Lines are compared without the white space around them. They are linked if their sets of
     character shingles are similar enough, and a chain of links makes a group. The line that stays
@@ -128,7 +130,7 @@ def drop_similar_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilar
     return marked.withColumns(
         {
             "text": F.when(F.isnull(mask), F.col("text")).otherwise(F.array_join(kept, "\n")),
-            "removed_lines": F.zeroifnull(F.array_size(F.array_remove(mask, False))),
+            count_as: F.zeroifnull(F.array_size(F.array_remove(mask, False))),
         }
     ).drop(mask)
 
