@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from roadpulse.llm.html_tokens import HEADINGS, PROSE, TEXT, Node
+from roadpulse.llm.html_tokens import PROSE, TEXT, Node
 from roadpulse.llm.html_wrappers import Term, children_by_kind, text_digest
 
 # How much more a container counts inside `article` or `main`, and with the headline.
@@ -97,24 +97,23 @@ class _Match:
             elif slot in spine or not self._is_inset(child):
                 yield from self._blocks(child, spine, is_varied)
             elif node.tag != "body":
-                yield from self._titles(child)
+                yield from (title.text for title in self._titles(child))
 
     def _headline(self, path: list[Node]) -> list[str]:
         """The nearest title before the article that is not the site's own."""
         for parent, node in reversed(list(zip(path, path[1:]))):
             for earlier in reversed(parent.children[: parent.children.index(node)]):
-                is_masthead = earlier.is_furniture and self._slots[earlier].term.pages < 2
-                if not is_masthead and (titles := list(self._titles(earlier))):
-                    return titles
+                if earlier.is_furniture and self._slots[earlier].term.pages < 2:
+                    continue
+                titles = self._titles(earlier)
+                if own := [t.text for t in titles if not self._slots[t].is_template(t.text)]:
+                    return own
         return []
 
-    def _titles(self, node: Node) -> Iterator[str]:
-        if not node.has_headline or node.is_furniture and "header" not in node.kind:
-            return
-        for child in node.children:
-            if node.tag == "h1" and child.text and not self._slots[child].is_template(child.text):
-                yield child.text
-            yield from self._titles(child)
+    def _titles(self, node: Node) -> Iterator[Node]:
+        if node.has_headline and (not node.is_furniture or "header" in node.kind):
+            for child in node.children:
+                yield from [child] if node.tag == "h1" and child.text else self._titles(child)
 
     def _is_furniture(self, node: Node) -> bool:
         """Labelled as furniture, unless it wraps the whole layout, as some forms do."""
@@ -132,7 +131,8 @@ class _Match:
         return is_menu or any(map(self._is_record, [node, *node.children]))
 
     def _is_record(self, node: Node) -> bool:
-        if node.tag not in ("div", "article", "li") or node.children[0].tag in HEADINGS:
+        """A repeated element of several fields that does not open with a section's heading."""
+        if node.tag not in ("div", "article", "li") or node.children[0].tag in ("h2", "h3"):
             return False
         fields = {child.kind for child in node.children if child.tag not in ("ul", "ol")}
         return len(fields) > 1 and self._slots[node].term.repeated

@@ -29,6 +29,8 @@ PAIR_DISTANCES = (1, 2, 3)
 PAIR_SCALE = 0.3
 # A feature has its full value if it occurs once in so many words.
 FULL_RATE_WORDS = 100
+# The log-odds before anything is learned, so that a text without evidence counts as harmless.
+PRIOR_MARGIN = -1.0
 SLICE_BYTES = 256 << 10
 
 _IS_WORD_PART = np.array([unicodedata.category(chr(point))[0] in "LMN" for point in range(1 << 16)])
@@ -91,7 +93,7 @@ class ToxicityModel:
                 owners, grams = np.divmod(keys, 1 << FEATURE_BITS)
                 values = _values(grams, repeats, n_words[owners])
                 terms = weights[np.searchsorted(features, grams)] * values
-                return pa.array(_sigmoid(np.bincount(owners, terms, len(texts))))
+                return pa.array(_probability(np.bincount(owners, terms, len(texts))))
 
             return compute
 
@@ -104,8 +106,7 @@ def fit_toxicity(
     """Learn from the documents that `labels` (`doc_id`, `toxic`) marks with 0 or 1.
 
     Labels that are null or have no document are ignored. A document that is labelled twice is toxic
-    if either label says so, and repeated rows count once. Without any labels, every text scores a
-    little under one half.
+    if either label says so, and repeated rows count once. Without any labels, no text is toxic.
     """
     texts = ids_and_texts(docs)
     known = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
@@ -167,15 +168,14 @@ def _values(grams: np.ndarray, repeats: np.ndarray, n_words: np.ndarray | int) -
     return (np.sqrt(rates) * np.where(grams < FIRST_PAIR, 1.0, PAIR_SCALE)).astype(np.float32)
 
 
-def _sigmoid(margin: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0.0, -margin))
+def _probability(margin: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0.0, -margin - PRIOR_MARGIN))
 
 
 def _examples(
     batches: Iterable[pa.RecordBatch], max_features: int
 ) -> Iterator[tuple[np.ndarray, int]]:
-    """The sorted features and the label of each distinct row, led by a harmless empty text."""
-    yield np.zeros(1, np.int32), 0
+    """The sorted features and the label of each distinct row."""
     held, previous = 0, None
     for batch in batches:
         for draw, toxic, packed in zip(batch["draw"].to_pylist(), batch["toxic"], batch["grams"]):
@@ -201,8 +201,8 @@ def _follow_the_leader(examples: list[tuple[np.ndarray, int]], training: Trainin
             values = _values(active, np.diff(edges), np.searchsorted(grams, FIRST_PAIR) - 1)
             pulls, norms = all_pulls[active], all_norms[active]
             weights = weights_of(pulls, norms)
-            error = (_sigmoid(weights @ values) - toxic) * (training.toxic_weight if toxic else 1.0)
-            gradient = error * values
+            error = _probability(weights @ values) - toxic
+            gradient = error * (training.toxic_weight if toxic else 1.0) * values
             grown = np.sqrt(norms * norms + gradient * gradient)
             all_pulls[active] = pulls + gradient - (grown - norms) / training.alpha * weights
             all_norms[active] = grown
