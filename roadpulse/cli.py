@@ -10,6 +10,7 @@ import inspect
 import logging
 import typing
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,27 +54,35 @@ JOB_MODULES = (
     live_scores,
 )
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by its name."""
+
+def all_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> Jobs:
+    """Every job of these modules by its name."""
     return {
         name: job
-        for module in JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    modules: Sequence[ModuleType] = JOB_MODULES,
+) -> None:
     """Run one job, make sure that its result is in the output folder, and show its first rows."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("roadpulse").setLevel(logging.INFO)
-    options = vars(_parser().parse_args(arguments))
-    job, master, shown = all_jobs()[options.pop("job")], options.pop("master"), options.pop("show")
+    jobs = all_jobs(modules)
+    options = vars(_parser(jobs).parse_args(arguments))
+    job, master, shown = jobs[options.pop("job")], options.pop("master"), options.pop("show")
+    conf = dict(setting.split("=", 1) for setting in options.pop("conf"))
     writes_output = "output_dir" in inspect.signature(job).parameters
     result_dir = None if writes_output else options.pop("output_dir")
 
-    spark = spark or build_session(f"roadpulse {job.__name__}", master)
+    spark = spark or build_session(f"roadpulse {job.__name__}", master, conf)
     result = job(spark, **options)
     if result_dir:
         result = Output(spark, result_dir).save(job.__name__, result)
@@ -81,26 +90,25 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         result.show(shown)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        prog="roadpulse", description="Driving-telemetry jobs on Spark."
-    )
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="roadpulse", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
         command.add_argument("data_dir", help="the folder that holds the raw tables")
         command.add_argument("--output-dir", help="the folder to write to; a rerun replaces tables")
         command.add_argument("--master", help="a Spark master, if spark-submit does not set one")
+        command.add_argument("--conf", action="append", default=[], help="a Spark setting, KEY=VALUE")
         command.add_argument("--show", type=int, default=10, help="how many result rows to print")
         types = typing.get_type_hints(job)
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name not in ("spark", "data_dir", "output_dir"):
                 option = "--" + parameter.name.replace("_", "-")
-                command.add_argument(
-                    option, default=parameter.default, **_reader(types[parameter.name])
-                )
+                has_default = parameter.default is not parameter.empty
+                presence = {"default": parameter.default} if has_default else {"required": True}
+                command.add_argument(option, **presence, **_reader(types[parameter.name]))
     return parser
 
 

@@ -12,17 +12,14 @@ from roadpulse.functions.columns import quoted
 from roadpulse.operators.selection import having, other_columns, stack, text_columns
 from roadpulse.operators.series import Series, last_known
 from roadpulse.operators.skew import key_hash_sql, slice_sample
-from roadpulse.runtime import small_table
-
-BROADCAST_BYTES_SETTING = "spark.roadpulse.maxBroadcastBytes"
-MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+from roadpulse.runtime import broadcast_limit, small_table
 
 _READING_KEYS = ("user_id", "timestamp", "row_id")
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table of numbers and text, and say whether every executor can hold a copy."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(MAX_BROADCAST_BYTES)))
+    limit = broadcast_limit(table.sparkSession)
     lengths = [f"coalesce(octet_length({quoted(name)}), 0)" for name in text_columns(table, ())]
     row_bytes = " + ".join([str(8 * (len(table.columns) + 1)), *lengths])
     return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit

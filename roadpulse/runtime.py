@@ -25,6 +25,8 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+BROADCAST_BYTES_SETTING = "spark.roadpulse.maxBroadcastBytes"
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 MAX_CONCURRENT_ACTIONS = 8
 
 SESSION_DEFAULTS = {
@@ -88,6 +90,12 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has made in this run."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -100,7 +108,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, partition_by: str | None = None) -> Iterator[DataFrame]:
     """Hold `rows` as a Parquet table in the shared folder for the length of a `with` block.
 
     This suits wide tables that are read many times, since each pass reads only its own columns.
@@ -109,11 +117,11 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     spark = rows.sparkSession
     folder = fresh_folder(spark, "staged")
     try:
-        rows.write.option("parquet.enable.dictionary", False).parquet(folder)
+        writer = rows.write.option("parquet.enable.dictionary", False)
+        writer.parquet(folder, partitionBy=partition_by)
         yield spark.read.schema(rows.schema).parquet(folder)
     finally:
-        file_system, location = _locate(spark, folder)
-        file_system.delete(location, True)
+        remove_folder(spark, folder)
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -131,6 +139,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """How many bytes a table may measure and still be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(MAX_BROADCAST_BYTES)))
+
+
 def small_table(spark: SparkSession, records: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A table of fitted values or report lines, sent through Arrow so that no task is needed."""
     struct = StructType.fromDDL(schema)
