@@ -11,8 +11,7 @@ from pyspark.sql.types import ArrayType, BinaryType, BooleanType, StringType
 
 from roadpulse.functions.columns import column, total
 from roadpulse.llm.arrays import run_offsets, slices_by_size
-from roadpulse.operators.joins import BROADCAST_BYTES_SETTING, MAX_BROADCAST_BYTES
-from roadpulse.runtime import stored_bytes
+from roadpulse.runtime import broadcast_limit, stored_bytes
 
 SMALLEST_SPLIT_BYTES = 4 << 20
 OUTPUT_BATCH_ROWS = 10_000
@@ -61,7 +60,7 @@ def sized(table: DataFrame) -> DataFrame:
         elif isinstance(field.dataType, ArrayType):
             width = 1 if isinstance(field.dataType.elementType, BooleanType) else 8
             sizes.append(F.zeroifnull(F.array_size(column(field.name))).cast("long") * width)
-    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(MAX_BROADCAST_BYTES)))
+    limit = broadcast_limit(table.sparkSession)
     is_small = (table.select(F.sum(total(sizes))).first()[0] or 0) <= limit
     return table.hint("broadcast" if is_small else "merge")
 

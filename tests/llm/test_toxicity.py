@@ -14,10 +14,9 @@ def labels_of(spark, pairs):
     return small_table(spark, pairs, "doc_id long, toxic int")
 
 
-def test_held_out_documents_of_the_sample_corpus(spark, sample_dir):
-    folder = sample_dir.replace("sf0.01", "sf0.1")
-    labels = by_id(spark.read.parquet(f"{folder}/labels.parquet"), "toxic")
-    rows = jobs.toxicity_scores(spark, folder).collect()
+def test_held_out_documents_of_the_sample_corpus(spark, large_sample_dir):
+    labels = by_id(spark.read.parquet(f"{large_sample_dir}/labels.parquet"), "toxic")
+    rows = jobs.toxicity_scores(spark, large_sample_dir).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
     assert all(row.predicted == (row.score >= 0.5) for row in rows)
     clean, toxic = (
