@@ -84,18 +84,17 @@ class SplitSettings:
 class BoostingSettings:
     """Gradient-boosted trees.
 
-    After `min_trees`, more are grown while each lowers the validation loss by a share of at least
-    `min_gain`. A leaf holds at least `min_leaf_share` of the rows.
+    Boosting ends at `max_trees`, or once `patience` trees in a row have failed to lower the
+    validation loss. The trees after the lowest loss are dropped.
     """
 
-    min_trees: int = 20
     max_trees: int = 1000
+    patience: int = 10
     max_depth: int = 6
     learning_rate: float = 0.1
     row_share: float = 0.8
     feature_share: float = 0.8
-    min_leaf_share: float = 0.02
-    min_gain: float = 0.02
+    min_leaf_rows: int = 20
 
 
 @dataclass(frozen=True)
@@ -104,7 +103,7 @@ class ForestSettings:
 
     trees: int = 30
     max_depth: int = 6
-    min_leaf_share: float = 0.002
+    min_leaf_rows: int = 5
 
 
 @dataclass(frozen=True)
@@ -124,19 +123,22 @@ class NetworkSettings:
     dropout: float = 0.3
     learning_rate: float = 0.001
     batch_rows: int = 256
+    steps_between_averages: int = 16
     max_epochs: int = 100
     patience: int = 10
 
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """Budget of the search for model settings. It ends after `patience` trials without a gain."""
+    """The search for model settings ends only when its trials or its time are used up.
+
+    `trial_patience` takes the place of the boosting's own patience in each trial.
+    """
 
     max_trials: int = 100
     max_seconds: float = 3600.0
-    parallel_trials: int = 6
-    patience: int = 6
-    min_gain: float = 0.002
+    wave_trials: int = 25
+    trial_patience: int = 1
 
 
 @dataclass(frozen=True)
@@ -144,9 +146,11 @@ class StreamSettings:
     """How a feed is consumed.
 
     Without `trigger_interval` a stream works off the files that have arrived and stops; with one,
-    such as "30 seconds", it runs until it is stopped.
+    such as "30 seconds", it runs until it is stopped. A backlog is taken in batches of about
+    `bytes_per_batch`, or of `files_per_batch` if that is set.
     """
 
+    bytes_per_batch: int = 4 << 30
     files_per_batch: int | None = None
     trigger_interval: str | None = None
 

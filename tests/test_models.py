@@ -2,14 +2,15 @@
 
 import math
 import random
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from roadpulse.models import network
-from roadpulse.models.metrics import evaluate
+from roadpulse.models import inputs, learners, network
+from roadpulse.models.metrics import evaluate, threshold_curve
 from roadpulse.models.risk_model import LEARNERS, RiskModel, TrainingData
 from roadpulse.models.routes import RouteModel, trip_steps
 from roadpulse.operators.selection import numeric_columns
@@ -21,16 +22,18 @@ from roadpulse.settings import (
     NetworkSettings,
     SearchSettings,
     Settings,
+    SplitSettings,
 )
 from roadpulse.sources.tables import Output, read_table
 from tests.helpers import assert_same_table, write_table
 
 SMALL_MODELS = Settings(
-    boosting=BoostingSettings(min_trees=2, max_trees=4, max_depth=2),
+    boosting=BoostingSettings(max_trees=4, max_depth=2, min_leaf_rows=2),
     forest=ForestSettings(trees=10, max_depth=3),
     network=NetworkSettings(hidden_units=(16, 8), max_epochs=4, batch_rows=16, learning_rate=0.01),
-    search=SearchSettings(max_trials=3, parallel_trials=2),
+    search=SearchSettings(max_trials=7, wave_trials=2),
 )
+FEW_TREES = Settings(boosting=BoostingSettings(max_trees=20))
 
 
 def roc_auc(rows):
@@ -66,7 +69,7 @@ def test_metrics_count_ties_half_and_survive_one_class(spark):
     ],
 )
 def test_held_out_rows_are_told_apart(spark, sample_dir, tmp_path, job, least_auc):
-    scored = job(spark, sample_dir, tmp_path).toPandas()
+    scored = job(spark, sample_dir, tmp_path, FEW_TREES).toPandas()
     test = scored[scored.split == "test"]
     assert len(test) == math.ceil(len(scored) / 5) and scored.iloc[:, 0].is_unique
     assert scored.probability.between(0, 1).all()
@@ -117,7 +120,7 @@ def test_many_workers_are_averaged_by_their_rows(spark):
 
 
 def test_cross_validation(spark, sample_dir, tmp_path):
-    scored = modelling.cross_validate_model(spark, sample_dir, tmp_path).toPandas()
+    scored = modelling.cross_validate_model(spark, sample_dir, tmp_path, FEW_TREES).toPandas()
     assert len(scored) == distinct_drivers(sample_dir).target.count() and roc_auc(scored) > 0.8
     for _, fold in scored.groupby("fold"):
         assert np.allclose(fold.fold_auc, roc_auc(fold))
@@ -128,13 +131,120 @@ def test_cross_validation(spark, sample_dir, tmp_path):
 def test_the_search_keeps_to_its_budget_and_saves_the_best_model(spark, odd_dir, tmp_path):
     trials = modelling.tune_hyperparameters(spark, odd_dir, tmp_path, SMALL_MODELS).toPandas()
     (best,) = trials[trials.is_best].itertuples()
-    assert len(trials) == 3 and trials.test_auc.count() == 1
+    assert len(trials) == 7 and trials.test_auc.count() == 1
     assert best.validation_auc == trials.validation_auc.max() and best.test_auc > 0.8
     assert RiskModel.load(spark, f"{tmp_path}/model").classifier.getMaxDepth() == best.max_depth
 
 
+def test_the_search_ends_when_its_time_is_up(spark, odd_dir):
+    hurried = replace(SMALL_MODELS, search=SearchSettings(max_seconds=0))
+    assert modelling.tune_hyperparameters(spark, odd_dir, None, hurried).count() == 1
+
+
+def noisy_drivers(spark, count, seed):
+    """Made-up drivers who are risky if the sum of two of their three features and noise is high."""
+    generator = np.random.default_rng(seed)
+    features = pd.DataFrame(generator.normal(size=(count, 3)), columns=["a", "b", "c"])
+    target = (features.a + features.b + generator.normal(0, 0.6, count) > 0).astype(int)
+    records = features.assign(target=target).itertuples(name=None)
+    return small_table(spark, records, "id long, a double, b double, c double, target long")
+
+
+@pytest.mark.parametrize("patience", [1, 4])
+def test_boosting_keeps_the_trees_up_to_the_lowest_validation_loss(spark, monkeypatch, patience):
+    monkeypatch.setattr(learners, "FIRST_TREES", 2)
+    data = TrainingData.of(noisy_drivers(spark, 60, 0), list("abc"), noisy_drivers(spark, 300, 1))
+    eager = BoostingSettings(patience=patience, max_depth=1, learning_rate=0.5, min_leaf_rows=1)
+    kept = data.fit("boosted_trees", Settings(boosting=eager)).classifier
+
+    monkeypatch.setattr(learners, "FIRST_TREES", 99)
+    monkeypatch.setattr(learners, "_first_trees", lambda model, count: model)
+    further = replace(eager, max_trees=kept.getNumTrees + patience, patience=99)
+    longer = data.fit("boosted_trees", Settings(boosting=further)).classifier
+    losses = list(longer.evaluateEachIteration(data.validation))
+    assert 1 < kept.getNumTrees == np.argmin(losses) + 1 < 50
+    assert kept.evaluateEachIteration(data.validation)[-1] == pytest.approx(min(losses))
+
+
+def test_a_fold_never_decides_when_its_own_model_stops(spark, odd_dir, monkeypatch):
+    seen, prepare = [], TrainingData.of
+
+    def record(train, features, validation):
+        seen.append([{row.id for row in rows.collect()} for rows in (train, validation)])
+        return prepare(train, features[:8], validation)
+
+    monkeypatch.setattr(TrainingData, "of", record)
+    two_folds = replace(SMALL_MODELS, split=SplitSettings(folds=2))
+    scored = modelling.cross_validate_model(spark, odd_dir, None, two_folds).toPandas()
+    assert len(seen) == 2
+    for train, validation in seen:
+        assert validation and not train & validation
+        assert train | validation in [set(fold.id) for _, fold in scored.groupby("fold")]
+
+
+def test_a_network_of_many_shards_and_turns_still_learns(spark, monkeypatch):
+    monkeypatch.setattr(inputs, "SHARD_ROWS", (10, 250_000))
+    held_out = noisy_drivers(spark, 1_000, 1)
+    data = TrainingData.of(noisy_drivers(spark, 4_000, 0), list("abc"), noisy_drivers(spark, 90, 2))
+    small = replace(SMALL_MODELS.network, max_epochs=1, steps_between_averages=5)
+    model = data.fit("neural_network", Settings(network=small))
+    assert data.train.rdd.getNumPartitions() == 20
+    assert roc_auc(model.predict(held_out, ["target"]).toPandas()) > 0.9
+
+
+def test_weather_road_and_time_reach_the_reading_model(spark, tmp_path):
+    chance, readings = random.Random(0), []
+    for row_id in range(600):
+        wet, rural, weekend = (chance.random() < 0.2 for _ in range(3))
+        readings.append(
+            {"row_id": row_id, "user_id": row_id, "timestamp": datetime(2024, 3, 1 + weekend)}
+            | {"weather": "rain" if wet else "clear", "road_type": "lane" if rural else None}
+            | {"target": int(wet or rural or weekend)}
+        )
+    folder = write_table(tmp_path, "telemetry", readings)
+    scored = modelling.reading_risk_model(spark, folder, tmp_path / "out", kind="logistic")
+    assert scored.where("prediction != target").isEmpty()
+    categories = RiskModel.load(spark, f"{tmp_path}/out/model").preparation.categories
+    assert (categories["weather"], categories["road_type"]) == (["clear", "rain"], ["lane"])
+
+
+def test_a_curve_has_a_point_for_each_probability_and_the_extra_one(spark, as_if_large):
+    records = [("a", 0.9, 1), ("a", 0.5, 1), ("a", 0.5, 0), ("a", 0.1, 0)]
+    rows = small_table(spark, records, "part string, probability double, target long")
+    curve = sorted(threshold_curve(rows, ["part"], also_at=0.95).collect())
+    assert [row[1:7] for row in curve] == [
+        (1, 0.95, 0, 0, 2, 2),
+        (2, 0.9, 1, 0, 1, 2),
+        (3, 0.5, 2, 1, 0, 1),
+        (4, 0.1, 2, 2, 0, 0),
+    ]
+    assert curve[0][7:] == (0.5, 0, 0, 0, 0) and curve[2][7:] == (0.75, 2 / 3, 1, 0.8, 0.5)
+
+
+def test_the_chosen_threshold_is_the_best_on_validation_and_is_saved(spark, sample_dir, tmp_path):
+    curves = modelling.choose_decision_threshold(spark, sample_dir, tmp_path).toPandas()
+    chosen = curves[curves.is_chosen].set_index("split")
+    assert chosen.f1["validation"] == curves.f1[curves.split == "validation"].max()
+    assert chosen.f1["test"] > 0.45
+    assert RiskModel.load(spark, f"{tmp_path}/model").threshold == chosen.threshold["test"]
+
+
+def test_the_safety_of_held_out_users_is_predicted_from_their_feeds(spark, large_sample_dir):
+    users = modelling.predict_driver_safety(spark, large_sample_dir).toPandas()
+    assert (users.split == "test").sum() == math.ceil(len(users) / 5)
+    judged = users[(users.split == "test") & (users.labelled_readings >= 50)]
+    assert judged.predicted_safety.corr(judged.observed_safety) > 0.7
+    assert judged.predicted_safety.mean() == pytest.approx(judged.observed_safety.mean(), abs=0.05)
+
+
+def test_every_odd_user_gets_a_safety_score(spark, odd_dir):
+    users = modelling.predict_driver_safety(spark, odd_dir).toPandas()
+    assert users.user_id.is_unique and users.predicted_safety.between(0, 1).all()
+
+
 def test_trained_models_beat_the_constant(spark, sample_dir):
-    ranking = modelling.compare_models(spark, sample_dir).orderBy("model_rank").collect()
+    ranking = modelling.compare_models(spark, sample_dir, settings=FEW_TREES)
+    ranking = ranking.orderBy("model_rank").collect()
     assert (ranking[2].model, ranking[2].roc_auc) == ("constant", 0.5)
     assert ranking[0].roc_auc >= ranking[1].roc_auc > 0.8
     test_rows = math.ceil(distinct_drivers(sample_dir).target.count() / 5)
