@@ -13,7 +13,7 @@ from roadpulse.functions.statistics import merged_mean_and_deviation
 from roadpulse.operators.joins import with_latest
 from roadpulse.operators.selection import having, stack
 from roadpulse.operators.trips import merge_spans, usable_fixes
-from roadpulse.runtime import checkpoint, concurrently
+from roadpulse.runtime import concurrently, staged
 from roadpulse.settings import DEFAULTS, Settings
 from roadpulse.sources.tables import Output
 from roadpulse.streaming.batch_table import BatchTable, Layout
@@ -39,7 +39,6 @@ DRIVER_STATUS = Layout(
     "user_id long, last_row_id long, first_seen timestamp_ntz, last_seen timestamp_ntz, "
     "latitude double, longitude double, speed_kmh double, fixes long",
     key=("user_id",),
-    compacts=True,
 )
 ALERTS = Layout(
     "alerts",
@@ -68,6 +67,7 @@ def stream_window_stats(
     output = Output(spark, output_dir)
     table, key = BatchTable(output, WINDOW_STATS), list(WINDOW_STATS.key)
 
+    @with_cached_batch
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         new = batch.groupBy(*key).agg(
             *named(
@@ -127,9 +127,9 @@ def stream_trip_sessions(
     @with_cached_batch
     def apply_batch(records: DataFrame, batch_id: int) -> None:
         pieces = table.read_near(records, "start_time", before=batch_id, earlier=gap, later=None)
-        trips = checkpoint(merge_spans(stack([records, pieces]), gap, totals))
-        absorbed = pieces.join(trips, list(TRIPS.key), "left_anti")
-        table.write(trips.where("is_changed"), batch_id, removed=absorbed)
+        with staged(merge_spans(stack([records, pieces]), gap, totals)) as trips:
+            absorbed = pieces.join(trips, list(TRIPS.key), "left_anti")
+            table.write(trips.where("is_changed"), batch_id, removed=absorbed)
 
     feed = having(
         read_feed(spark, data_dir, "speed_records", settings.stream), "user_id", "timestamp"

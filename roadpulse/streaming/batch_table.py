@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roadpulse.functions.clock import month_label
 from roadpulse.functions.columns import named
 from roadpulse.operators.joins import fits_broadcast
 from roadpulse.operators.selection import conform, stack
-from roadpulse.runtime import checkpoint, matching_paths, small_table
+from roadpulse.runtime import matching_paths, path_exists, remove_folder, small_table
 from roadpulse.sources.tables import Output
 
-COMPACT_EVERY_BATCHES = 50
+# So many batches are folded into a segment, so many of those into a larger one, and so on.
+FOLD_PARTS = 16
+FOLD_LEVELS = 6
 
 _END_OF_TIME = "TIMESTAMP_NTZ '9999-12-31 23:59:59.999999'"
 # Whatever the cluster's defaults, a batch replaces its whole folder and marks it as complete.
@@ -31,16 +31,51 @@ _WRITE_OPTIONS = {
 class Layout:
     """The name, columns and organisation of a table that a job keeps.
 
-    With a `key`, a row replaces earlier rows of the same key. With a `time_column`, folders are
-    divided by month, so that a batch reads only the stretch of time that it touches. A table that
-    is small enough to be read whole sets `compacts`, so that its folders do not pile up.
+    With a `key`, a row replaces earlier rows of the same key. With a `time_column`, rows are stored
+    by day and user, so that a batch reads only the days and users that it touches.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     time_column: str | None = None
-    compacts: bool = False
+
+
+@dataclass(frozen=True)
+class Extent:
+    """A range of users and of days, counted from 1970, and optionally only some of those days."""
+
+    first_user: int | None
+    last_user: int | None
+    first_day: int = -(2**31)
+    last_day: int = 2**31 - 1
+    days: frozenset[int] | None = None
+
+    @classmethod
+    def of(cls, rows: DataFrame, day: Column) -> Extent:
+        """The users and days that these rows touch. The calendar bounds what is collected."""
+        *users, days = rows.select(F.min("user_id"), F.max("user_id"), F.collect_set(day)).first()
+        return cls(*users, min(days, default=0), max(days, default=0), frozenset(days))
+
+    def onwards(self, days_before: int = 0) -> Extent:
+        """The same users on every day from shortly before the first."""
+        return Extent(self.first_user, self.last_user, self.first_day - days_before)
+
+    def has_day(self, day: int) -> bool:
+        """Whether a day belongs to the extent."""
+        return self.first_day <= day <= self.last_day and (self.days is None or day in self.days)
+
+    def condition(self) -> Column:
+        """The same test on stored rows, in a form that reaches the Parquet reader."""
+        day, user = F.col("day"), F.col("user_id")
+        is_listed = F.lit(True) if self.days is None else day.isin(sorted(self.days))
+        has_user = user.between(self.first_user, self.last_user)
+        return has_user & day.between(self.first_day, self.last_day) & is_listed
+
+
+def day_number(time: str) -> Column:
+    """The day of a date or timestamp, counted from 1970."""
+    return F.unix_date(F.to_date(time))
 
 
 class BatchTable:
@@ -49,6 +84,9 @@ class BatchTable:
     That makes a job safe to stop at any point. A batch reads the table as it was before the batch
     and replaces its own folder, so running it again changes nothing, and a folder counts only
     once it is complete. Other sessions can `read` the table while the job runs.
+
+    Batches are numbered from 0 without gaps, and folded into segments as they age. A read finds its
+    folders by their numbers, without a listing, and needs fewer than FOLD_PARTS of each size.
     """
 
     def __init__(self, output: Output, layout: Layout) -> None:
@@ -57,95 +95,133 @@ class BatchTable:
         self.layout = layout
         self.schema = StructType.fromDDL(layout.schema)
         self.columns = self.schema.names
+        self._written: set[range] = set()
 
     def write(self, rows: DataFrame, batch_id: int, removed: DataFrame | None = None) -> None:
         """Add or replace `rows`, and take out the `removed` rows, as the given batch."""
-        changes = [conform(rows, self.schema).withColumn("removed", F.lit(False))]
+        parts = [conform(rows, self.schema).withColumn("removed", F.lit(False))]
         if removed is not None:
-            changes.append(conform(removed, self.schema).withColumn("removed", F.lit(True)))
-        self._save(stack(changes), "changes", batch_id)
-        if self.layout.compacts and (batch_id + 1) % COMPACT_EVERY_BATCHES == 0:
-            self.compact()
+            parts.append(conform(removed, self.schema).withColumn("removed", F.lit(True)))
+        changes = stack(parts).withColumn("written_in", F.lit(batch_id).cast("long"))
+        if time := self.layout.time_column:
+            changes = changes.withColumn("day", day_number(time))
+            changes = changes.sortWithinPartitions("day", "user_id", time)
+        self._save(changes, range(batch_id, batch_id + 1))
+        if batch_id and batch_id % FOLD_PARTS == 0:
+            self._fold(batch_id)
 
     def read(
-        self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        before: int | None = None,
+        extent: Extent | None = None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> DataFrame:
-        """The table's content, or its content before a batch.
+        """The table's content, or its content before a batch, optionally within an extent.
 
-        `narrow` filters the stored rows before their versions are resolved. It must therefore keep
-        a key's latest version whenever it keeps an earlier one.
+        `extent` and `narrow` filter the stored rows before their versions are resolved. They must
+        therefore keep a key's latest version whenever they keep an earlier one.
         """
-        snapshot = self._batches("snapshots", before)[-1:]
-        folded = snapshot[0] if snapshot else -1
-        changes = [batch for batch in self._batches("changes", before) if batch > folded]
-        parts = {"snapshots": snapshot, "changes": changes}
-        if not snapshot and not changes:
-            return small_table(self.spark, [], self.layout.schema)
-        rows = stack(self._load(kind, batches) for kind, batches in parts.items() if batches)
-        if narrow:
-            rows = narrow(rows)
-        if self.layout.key and len(snapshot + changes) > 1:
-            newest_first = Window.partitionBy(*self.layout.key).orderBy(F.desc("batch"))
-            rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
-        return rows.where("NOT removed").select(*self.columns)
+        parts = self._parts(before)
+        rows = narrow(self._load(parts, extent))
+        current = self._latest(rows) if len(parts) > 1 else rows
+        return current.where("NOT removed").select(*self.columns)
 
     def read_near(
         self, rows: DataFrame, time: str, before: int, earlier: int = 0, later: int | None = 0
     ) -> DataFrame:
         """The content before a batch, cut down to what lies near the `time` of other rows.
 
-        It includes at least each user's rows from `earlier` seconds before that user's first time
-        to `later` seconds after the last; None leaves the span open-ended.
+        It includes at least the same user's rows from `earlier` seconds before each of those times
+        to `later` seconds after it; None leaves the span open-ended.
         """
-        if self.is_empty(before):
+        if before == 0:
             return self.read(before)
-        until = _END_OF_TIME if later is None else f"max({time}) + INTERVAL {later} SECONDS"
-        bounds = named(since=f"min({time}) - INTERVAL {earlier} SECONDS", until=until)
-        spans = checkpoint(rows.groupBy("user_id").agg(*bounds))
-        ends = spans.selectExpr("string(min(since))", "string(max(until))").first()
-        first, last = (F.lit(end).cast("timestamp_ntz") for end in ends)
-        stored_time = F.col(self.layout.time_column)
-
-        def narrow(stored: DataFrame) -> DataFrame:
-            in_months = F.col("month").between(month_label(first), month_label(last))
-            near = stored.where(in_months & stored_time.between(first, last))
-            if not fits_broadcast(spans):
-                return near
-            in_own_span = stored_time.between(F.col("since"), F.col("until"))
-            return near.join(F.broadcast(spans), "user_id").where(in_own_span)
-
-        return self.read(before, narrow)
-
-    def is_empty(self, before: int | None = None) -> bool:
-        """Whether no batch has been written, or none before the given one."""
-        return not self._batches("changes", before) and not self._batches("snapshots", before)
-
-    def compact(self) -> None:
-        """Fold all batches but the latest, which may still be run again, into one snapshot.
-
-        Reads then skip the older folders. Removing them is left to the storage's retention rules.
-        """
-        settled = self._batches("changes")[:-1]
-        if settled and settled[-1] not in self._batches("snapshots"):
-            content = self.read(before=settled[-1] + 1).withColumn("removed", F.lit(False))
-            self._save(content, "snapshots", settled[-1])
-
-    def _batches(self, kind: str, before: int | None = None) -> list[int]:
-        markers = matching_paths(self.spark, f"{self.path}/{kind}/batch=*/_SUCCESS")
-        batches = sorted(int(re.search(r"(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
-        return [batch for batch in batches if before is None or batch < before]
-
-    def _load(self, kind: str, batches: list[int]) -> DataFrame:
-        schema = f"{self.layout.schema}, removed boolean, batch long, month string"
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{kind}")
-        return reader.parquet(*[f"{self.path}/{kind}/batch={batch}" for batch in batches])
-
-    def _save(self, rows: DataFrame, kind: str, batch_id: int) -> None:
-        writer = rows.write
-        if self.layout.time_column:
-            dated = rows.withColumn("month", month_label(F.col(self.layout.time_column)))
-            in_order = dated.sortWithinPartitions("month", self.layout.time_column)
-            writer = in_order.write.partitionBy("month")
-        writer.options(**_WRITE_OPTIONS).parquet(
-            f"{self.path}/{kind}/batch={batch_id}", "overwrite"
+        since = f"{time} - INTERVAL {earlier} SECONDS"
+        until = _END_OF_TIME if later is None else f"{time} + INTERVAL {later} SECONDS"
+        days = F.sequence(day_number("since"), day_number("since" if later is None else "until"))
+        reached = rows.select("user_id", *named(since=since, until=until))
+        reached = reached.withColumn("day", F.explode(days))
+        extent = Extent.of(reached, F.col("day"))
+
+        keys = ["user_id"] if later is None else ["user_id", "day"]
+        spans = reached.groupBy(*keys).agg(*named(since="min(since)", until="max(until)"))
+        spans = spans.hint("broadcast" if fits_broadcast(spans) else "merge")
+        in_span = F.col(self.layout.time_column).between(F.col("since"), F.col("until"))
+        return self.read(
+            before,
+            extent.onwards() if later is None else extent,
+            lambda stored: stored.join(spans, keys).where(in_span),
         )
+
+    def _fold(self, before: int) -> None:
+        """Fold the batches before one that may still be run again into a segment.
+
+        Folders are removed one fold after they were superseded, so that readers can finish, and
+        only if this run wrote them. Those of earlier runs are never read or listed again.
+        """
+        size = max(size for size in self._sizes() if before % size == 0)
+        segment, in_use = range(before - size, before), self._parts(before)
+        if segment in in_use:
+            return
+        rows = self._latest(self._load([part for part in in_use if part.start in segment]))
+        if segment.start == 0:
+            rows = rows.where("NOT removed")
+        if time := self.layout.time_column:
+            by_day = rows.withColumn("on", F.col("day")).orderBy("on", "user_id", time)
+            self._save(by_day, segment, ["on"])
+        else:
+            self._save(rows.hint("rebalance"), segment)
+        for part in [each for each in self._written - set(in_use) if each.stop < before]:
+            remove_folder(self.spark, self._folder(part))
+            self._written.remove(part)
+
+    def _parts(self, before: int | None) -> list[range]:
+        """The fewest complete folders that hold all batches, or all before the given one."""
+        parts, start = [], 0
+        while before is None or start < before:
+            aligned = (range(start, start + size) for size in self._sizes() if start % size == 0)
+            fitting = (part for part in aligned if before is None or part.stop <= before)
+            part = next(filter(self._is_complete, fitting), None)
+            if part is None and before is None:
+                break
+            if part is None:
+                raise FileNotFoundError(f"{self.path} lacks batch {start}")
+            parts.append(part)
+            start = part.stop
+        return parts
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        if not self.layout.key:
+            return rows
+        newest_first = Window.partitionBy(*self.layout.key).orderBy(F.desc("written_in"))
+        aged = rows.withColumn("age", F.row_number().over(newest_first))
+        return aged.where("age = 1").drop("age")
+
+    def _load(self, parts: list[range], extent: Extent | None = None) -> DataFrame:
+        paths = []
+        for part in parts:
+            if extent and len(part) > 1:
+                days = matching_paths(self.spark, f"{self._folder(part)}/on=*")
+                paths += [path for path in days if extent.has_day(int(path.rpartition("=")[2]))]
+            else:
+                paths.append(self._folder(part))
+        schema = f"{self.layout.schema}, removed boolean, written_in long, day int"
+        if not paths:
+            return small_table(self.spark, [], schema)
+        rows = self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        return rows.where(extent.condition()) if extent else rows
+
+    def _save(self, rows: DataFrame, part: range, partition_by: list[str] | None = None) -> None:
+        rows.write.options(**_WRITE_OPTIONS).parquet(self._folder(part), "overwrite", partition_by)
+        self._written.add(part)
+
+    def _is_complete(self, part: range) -> bool:
+        return path_exists(self.spark, f"{self._folder(part)}/_SUCCESS")
+
+    def _folder(self, part: range) -> str:
+        name = f"segments/{part[0]}-{part[-1]}" if len(part) > 1 else f"changes/batch={part[0]}"
+        return f"{self.path}/{name}"
+
+    @staticmethod
+    def _sizes() -> list[int]:
+        return [FOLD_PARTS**level for level in reversed(range(FOLD_LEVELS))]

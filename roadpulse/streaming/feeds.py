@@ -22,6 +22,8 @@ def read_feed(spark: SparkSession, data_dir: str, name: str, settings: StreamSet
     reader = spark.readStream.schema(SCHEMAS[name])
     if settings.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", settings.files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", settings.bytes_per_batch)
     # Given as a glob, the table may be a single file as well as a folder.
     return nan_to_null(reader.parquet(f"{data_dir}/{{{name}.parquet}}"))
 

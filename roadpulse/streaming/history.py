@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.functions.clock import month_label
 from roadpulse.functions.columns import named
 from roadpulse.operators.joins import lookup
 from roadpulse.operators.scoring import score_feed
 from roadpulse.operators.selection import having, stack
-from roadpulse.runtime import checkpoint, concurrently
+from roadpulse.runtime import concurrently, staged
 from roadpulse.settings import FeatureSettings
 from roadpulse.sources.tables import Output
-from roadpulse.streaming.batch_table import BatchTable, Layout
+from roadpulse.streaming.batch_table import BatchTable, Extent, Layout, day_number
+
+# Daily counts further back than this are read only for users who have driven little since.
+RECENT_DAYS = 14
 
 _DAY = ["user_id", "drive_date"]
 _READINGS = Layout(
@@ -22,7 +27,9 @@ _READINGS = Layout(
     "speed_limit long, gyro_x double, gyro_y double, gyro_z double",
     time_column="timestamp",
 )
-_DAY_COUNTS = Layout("history/days", "user_id long, drive_date date, rows long", compacts=True)
+_DAY_COUNTS = Layout(
+    "history/days", "user_id long, drive_date date, rows long", tuple(_DAY), "drive_date"
+)
 
 
 class ScoreHistory:
@@ -30,7 +37,7 @@ class ScoreHistory:
 
     A new reading changes the scores of the 50 readings after it, and those depend on the 50
     before them. The daily counts show which days that comes to, however far apart they lie, so a
-    batch rescores these days instead of its users' whole past.
+    batch reads and rescores these days instead of its users' whole past.
     """
 
     def __init__(self, output: Output, settings: FeatureSettings) -> None:
@@ -41,34 +48,37 @@ class ScoreHistory:
     def add(self, batch: DataFrame, batch_id: int) -> None:
         """Store a batch of combined readings."""
         new = self._inputs(batch)
-        concurrently(
-            lambda: self.readings.write(new, batch_id),
-            lambda: self.days.write(_count_days(new), batch_id),
-        )
 
-    def rescored(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        def add_counts() -> None:
+            counts = _count_days(new)
+            if batch_id:
+                stored = self.days.read(batch_id, _extent_of(new))
+                both = stack([counts, stored.join(counts, _DAY, "left_semi")])
+                counts = both.groupBy(*_DAY).agg(*named(rows="sum(rows)"))
+            self.days.write(counts, batch_id)
+
+        concurrently(lambda: self.readings.write(new, batch_id), add_counts)
+
+    @contextmanager
+    def rescored(self, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
         """All readings, scored, of each user's days on which the batch adds or changes a score."""
         new = self._inputs(batch)
-        if self.days.is_empty(batch_id):
-            return score_feed(new, self.settings)
-        days = checkpoint(self._days_to_read(new, batch_id))
-        months = days.select(month_label(F.col("drive_date"))).distinct().collect()
-        in_months = F.col("month").isin([month for (month,) in months])
-        stored = self.readings.read(batch_id, lambda rows: rows.where(in_months))
-        needed = checkpoint(having(lookup(stack([stored, new]), days, _DAY), "is_stale"))
-        return score_feed(needed, self.settings).where("is_stale")
+        if batch_id == 0:
+            yield score_feed(new, self.settings)
+            return
+        with staged(self._days_to_read(new, batch_id)) as days:
+            stored = self.readings.read(batch_id, _extent_of(days))
+            with staged(having(lookup(stack([stored, new]), days, _DAY), "is_stale")) as needed:
+                yield score_feed(needed, self.settings).where("is_stale")
 
     def _inputs(self, batch: DataFrame) -> DataFrame:
-        dated = having(batch, "user_id", "timestamp").withColumn(
-            "drive_date", F.to_date("timestamp")
-        )
-        return dated.select(*self.readings.columns)
+        timed = having(batch, "user_id", "timestamp")
+        return timed.withColumn("drive_date", F.to_date("timestamp")).select(*self.readings.columns)
 
     def _days_to_read(self, new: DataFrame, batch_id: int) -> DataFrame:
         """The days whose scores can change (`is_stale`) and the days that those scores draw on."""
         touched = _count_days(new).withColumn("is_touched", F.lit(True))
-        known = self.days.read(batch_id).join(touched, "user_id", "left_semi")
-        days = stack([touched, known]).groupBy(*_DAY)
+        days = stack([touched, self._known_days(new, batch_id)]).groupBy(*_DAY)
         days = days.agg(*named(rows="sum(rows)", is_touched="bool_or(is_touched)"))
 
         by_date, reach = "PARTITION BY user_id ORDER BY drive_date", self.settings.event_rows
@@ -81,6 +91,24 @@ class ScoreHistory:
         marked = gaps.withColumn("is_stale", F.expr(f"(since_new < {reach}) IS TRUE"))
         return marked.where(f"is_stale OR until_new < {reach}").select(*_DAY, "is_stale")
 
+    def _known_days(self, new: DataFrame, batch_id: int) -> DataFrame:
+        """The stored counts of the batch's users, back far enough to fill a window of scores."""
+        users = new.groupBy("user_id").agg(*named(first_new="min(drive_date)"))
+        extent = _extent_of(new).onwards(RECENT_DAYS)
+        recent = self.days.read(batch_id, extent).join(users, "user_id")
+        before_new = recent.where("drive_date < first_new").groupBy("user_id")
+        covered = before_new.agg(*named(n="sum(rows)")).where(f"n >= {self.settings.event_rows}")
+        lacking = users.join(covered, "user_id", "left_anti")
+        first, last = lacking.selectExpr("min(user_id)", "max(user_id)").first()
+        if first is None:
+            return recent
+        older = self.days.read(batch_id, Extent(first, last, last_day=extent.first_day - 1))
+        return stack([recent, older.join(lacking, "user_id", "left_semi")])
+
+
+def _extent_of(rows: DataFrame) -> Extent:
+    return Extent.of(rows, day_number("drive_date"))
+
 
 def _count_days(readings: DataFrame) -> DataFrame:
     return readings.groupBy(*_DAY).agg(*named(rows="count(*)"))

@@ -30,16 +30,13 @@ QUALITY_REPORT = Layout(
     "reading_day string, column_name string, n_rows long, null_count long, out_of_range long, "
     "passed boolean",
     key=("reading_day", "column_name"),
-    compacts=True,
 )
 LATE_READINGS = Layout(
     "late_readings",
     "row_id long, user_id long, timestamp timestamp_ntz, newest_seen timestamp_ntz, "
     "seconds_late double, too_late boolean",
 )
-_NEWEST_SEEN = Layout(
-    "newest_seen", "user_id long, timestamp timestamp_ntz", key=("user_id",), compacts=True
-)
+_NEWEST_SEEN = Layout("newest_seen", "user_id long, timestamp timestamp_ntz", key=("user_id",))
 
 
 def stream_ingest_readings(

@@ -28,9 +28,8 @@ DAILY_SCORES = Layout(
     "user_id long, drive_date date, readings long, scored_readings long, mean_safety double, "
     "min_safety double",
     key=("user_id", "drive_date"),
-    compacts=True,
 )
-DELIVERIES = Layout("deliveries", "delivery long, last_row_id long, rows long", compacts=True)
+DELIVERIES = Layout("deliveries", "delivery long, last_row_id long, rows long")
 
 
 def stream_risk_scores(
@@ -45,8 +44,8 @@ def stream_risk_scores(
     scores = BatchTable(output, READING_SCORES)
 
     def write_scores(batch: DataFrame, batch_id: int) -> None:
-        scored = history.rescored(batch, batch_id)
-        scores.write(scored.withColumn("recent_events", recent_events(scored)), batch_id)
+        with history.rescored(batch, batch_id) as scored:
+            scores.write(scored.withColumn("recent_events", recent_events(scored)), batch_id)
 
     @with_cached_batch
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
@@ -105,10 +104,12 @@ class DailyScores:
             raise ValueError(f"delivery {expected} must be applied before delivery {number}")
         if number < expected:
             return
-        concurrently(
-            lambda: self.scores.write(_per_day(self.history.rescored(delivery, number)), number),
-            lambda: self.history.add(delivery, number),
-        )
+
+        def write_scores() -> None:
+            with self.history.rescored(delivery, number) as scored:
+                self.scores.write(_per_day(scored), number)
+
+        concurrently(write_scores, lambda: self.history.add(delivery, number))
         entry = named(delivery=str(number), last_row_id="max(row_id)", rows="count(*)")
         self.ledger.write(delivery.agg(*entry), number)
 

@@ -11,10 +11,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from roadpulse.runtime import small_table
-from roadpulse.settings import Settings, StreamSettings
+from roadpulse.settings import FeatureSettings, Settings, StreamSettings
 from roadpulse.sources.tables import Output, read_table
 from roadpulse.streaming import activity, batch_table, intake, live_scores, live_scores_sql
 from roadpulse.streaming.batch_table import BatchTable, Layout
+from roadpulse.streaming.history import ScoreHistory
 from tests.helpers import assert_matches_sql, values, write_table
 from tests.statements import STREAM_STATEMENTS
 
@@ -49,7 +50,7 @@ def stop_after_writing(monkeypatch, batch, table=""):
 
 @pytest.mark.parametrize("job", STREAMS)
 def test_late_rows_and_a_stop_change_nothing(spark, odd_dir, tmp_path, monkeypatch, job):
-    monkeypatch.setattr(batch_table, "COMPACT_EVERY_BATCHES", 2)
+    monkeypatch.setattr(batch_table, "FOLD_PARTS", 2)
     feed, output = str(tmp_path / "feed"), tmp_path / "output"
     for part in range(PARTS):
         deliver(odd_dir, feed, part, interleaved=job is not intake.stream_late_readings)
@@ -148,25 +149,85 @@ def test_a_delivery_touches_only_its_users_and_counts_once(spark, odd_dir, tmp_p
 
 
 @pytest.mark.parametrize("time_column", [None, "at"])
-def test_batch_table_upserts_removes_and_compacts(spark, tmp_path, time_column):
-    layout = Layout("table", "k long, v string, at timestamp_ntz", ("k",), time_column)
+def test_batch_table_upserts_removes_and_folds(spark, tmp_path, monkeypatch, time_column):
+    monkeypatch.setattr(batch_table, "FOLD_PARTS", 3)
+    layout = Layout("table", "user_id long, v string, at timestamp_ntz", ("user_id",), time_column)
     table = BatchTable(Output(spark, tmp_path), layout)
 
     def rows(*records):
-        keyed = small_table(spark, records, "k long, v string")
+        keyed = small_table(spark, records, "user_id long, v string")
         return keyed.selectExpr("*", "TIMESTAMP_NTZ '2024-01-01 00:00:00' AS at")
 
     def content(before=None):
-        return {row.k: row.v for row in table.read(before).collect()}
+        return {row.user_id: row.v for row in table.read(before).collect()}
 
     assert content() == {}
     table.write(rows(), 0)
     table.write(rows((1, "a"), (2, "b")), 1)
     table.write(rows((2, "c"), (3, "d")), 2, removed=rows((1, "a")))
     table.write(rows((3, "lost")), 3)
-    table.compact()
     table.write(rows((4, "e")), 3)
     (tmp_path / "table/changes/batch=4").mkdir()
     assert content() == {2: "c", 3: "d", 4: "e"}
     assert content(before=2) == {1: "a", 2: "b"}
     assert all("changes/batch=1" not in file for file in table.read().inputFiles())
+
+    later_run = BatchTable(Output(spark, tmp_path), layout)
+    for batch_id in (4, 5, 6):
+        later_run.write(rows(), batch_id, removed=rows((2, "c")) if batch_id == 4 else None)
+    assert content() == {3: "d", 4: "e"}
+    assert (tmp_path / "table/changes/batch=1").exists()
+
+
+def test_folders_and_files_read_stay_few_over_many_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_table, "FOLD_PARTS", 3)
+    layout = Layout("table", "user_id long, at timestamp_ntz", time_column="at")
+    table = BatchTable(Output(spark, tmp_path), layout)
+
+    def on(*days):
+        times = [(7, datetime(2024, 1, 1) + timedelta(days=day)) for day in days]
+        return small_table(spark, times, layout.schema).coalesce(1)
+
+    for day in range(40):
+        table.write(on(day), day)
+        # Three folders for each of the sizes 1, 3, 9 and 27, superseded ones included.
+        assert len(list(tmp_path.glob("table/*/*"))) <= 12
+        if day % 9 == 3:
+            near = table.read_near(on(0, day - 1), "at", before=day)
+            assert len(near.inputFiles()) == near.count() == 2
+    assert table.read().count() == 40
+
+
+def test_a_batch_reads_no_more_of_a_long_history_than_of_a_short_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_table, "FOLD_PARTS", 2)
+    readings = spark.range(6_000, numPartitions=1).selectExpr(
+        "id AS row_id",
+        "7L AS user_id",
+        "TIMESTAMP_NTZ '2024-06-01' - make_dt_interval(int(id DIV 60)) AS timestamp",
+        *[f"50L AS {name}" for name in ("speed_kmh", "speed_limit", "gyro_x", "gyro_y", "gyro_z")],
+    )
+    load, files_read = BatchTable._load, []
+
+    def load_and_count(*arguments):
+        rows = load(*arguments)
+        files_read[-1] += len(rows.inputFiles())
+        return rows
+
+    for days in (25, 100):
+        history = ScoreHistory(Output(spark, tmp_path / str(days)), FeatureSettings())
+        for batch_id, wanted in enumerate([f"row_id BETWEEN 1 AND {60 * days}", "false", "false"]):
+            history.add(readings.where(wanted), batch_id)
+        files_read.append(0)
+        with monkeypatch.context() as patch:
+            patch.setattr(BatchTable, "_load", load_and_count)
+            with history.rescored(readings.where("row_id = 0"), 3) as scored:
+                assert scored.count() == 60
+    assert files_read[0] == files_read[1] < 25
+
+
+def test_a_backlog_is_taken_in_batches_of_bounded_size(spark, odd_dir, tmp_path):
+    for part in range(PARTS):
+        deliver(odd_dir, tmp_path / "feed", part, interleaved=False)
+    small = Settings(stream=StreamSettings(bytes_per_batch=1_000))
+    activity.stream_driver_status(spark, f"{tmp_path}/feed", tmp_path, small)
+    assert len(list(tmp_path.glob("driver_status/changes/*"))) == PARTS
