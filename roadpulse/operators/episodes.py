@@ -31,6 +31,7 @@ def find_episodes(readings: DataFrame, settings: FeatureSettings = DEFAULTS.feat
 
     harsh = (
         one_per_instant(readings.select("row_id", "user_id", "timestamp", "speed_kmh"))
+        .stored()
         .windowed(mark_events, before=2)
         .transform(lambda rows: rows.where("event IS NOT NULL"))
         .running({"start_time": running_max("IF(event <=> previous_event, NULL, timestamp)")})

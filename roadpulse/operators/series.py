@@ -13,6 +13,7 @@ long series gets a plain window and a single shuffle.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -22,7 +23,7 @@ from pyspark.sql.types import ArrayType
 
 from roadpulse.functions.columns import column, quoted
 from roadpulse.operators.skew import key_hash_sql, slice_sample
-from roadpulse.runtime import shuffle_width
+from roadpulse.runtime import broadcast_limit, checkpoint, shuffle_width
 
 BY_USER = ("user_id",)
 TIME_ORDER = ("timestamp", "row_id")
@@ -119,6 +120,17 @@ class Series:
         """The table with everything that has been computed so far."""
         return self.sliced_rows.drop(_LONG, _SLICE)
 
+    def stored(self) -> Series:
+        """Store the rows of long series, so that the steps to come do not each derive them anew.
+
+        This pays before two or more steps, once the table is cut down to the columns they need.
+        """
+        if not self.is_cut:
+            return self
+        # With the mark a constant, looking for long series no longer reads the input at all.
+        short = self.sliced_rows.where(~F.col(_LONG)).withColumn(_LONG, F.lit(False))
+        return replace(self, sliced_rows=short.union(checkpoint(self.sliced_rows.where(_LONG))))
+
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Series:
         """Add columns or filter rows between two ordered steps, which then share one shuffle."""
         return replace(self, sliced_rows=step(self.sliced_rows))
@@ -177,8 +189,7 @@ class Series:
         )
         if not self.is_cut:
             return replace(self, sliced_rows=rows)
-        # One row per slice, and the number of slices is capped.
-        past = F.broadcast(self._earlier_slices(list(aggregates.values())))
+        past = _sized(self._earlier_slices(list(aggregates.values())))
         combined = rows.join(past, F.struct(*self._partition) == F.col("_of"), "left").withColumns(
             {
                 name: F.expr(each.combine.format(own=quoted(name), past=f"_past.col{number}"))
@@ -303,6 +314,15 @@ class Series:
         )
 
 
+def _sized(slices: DataFrame) -> DataFrame:
+    """Broadcast a row per slice if it fits. Slices are capped in number, but text is not."""
+    if not re.search("string|binary|array|map", slices.schema.simpleString()):
+        return F.broadcast(slices)
+    stored = checkpoint(slices)
+    size = stored.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
+    return stored.hint("broadcast" if size <= broadcast_limit(slices.sparkSession) else "merge")
+
+
 def _over(partition: Sequence[str], order: Sequence[str], through: str) -> str:
     """SQL of a window over the rows from the start of a partition through a given one."""
     partition_by = f"PARTITION BY {', '.join(partition)} " if partition else ""

@@ -39,6 +39,7 @@ def cut_trips(fixes: DataFrame, gap_seconds: int) -> DataFrame:
     step = {name: F.when(continues, value) for name, value in step_from_previous().items()}
     return (
         Series.of(usable_fixes(fixes))
+        .stored()
         .with_previous("timestamp", "latitude", "longitude")
         .transform(lambda rows: rows.withColumns({"_starts": ~continues, **step}))
         .running({"trip_no": running_sum("int(_starts)")})

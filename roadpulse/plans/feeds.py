@@ -70,8 +70,8 @@ def sensor_head_preview(spark: SparkSession, data_dir: str, count: int = 5) -> D
 
 def track_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number all GPS fixes in time order, overall and per user, as the axis of a track plot."""
-    fixes = read_table(spark, data_dir, "gps_tracks")
-    per_user = Series.of(fixes).numbered("user_index").rows
+    fixes = read_table(spark, data_dir, "gps_tracks").drop("altitude")
+    per_user = Series.of(fixes).stored().numbered("user_index").rows
     overall = Series.of(per_user, by=(), planned_on=fixes).numbered("time_index").rows
     return overall.selectExpr(
         "row_id",

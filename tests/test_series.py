@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.operators import skew
 from roadpulse.operators.series import Series, last_known, running_max, running_min, running_sum
+from roadpulse.plans import events, feeds, routes
 from roadpulse.runtime import small_table
 from tests.helpers import assert_same_table, physical_plan
 
@@ -106,3 +107,11 @@ def test_short_series_take_one_shuffle(rows):
 
 def test_an_empty_table(rows):
     assert Series.of(rows.limit(0), by=()).numbered("place").rows.count() == 0
+
+
+@pytest.mark.parametrize(
+    ("job", "scans"),
+    [(events.harsh_event_episodes, 1), (routes.trip_summaries, 1), (feeds.track_sequence, 2)],
+)
+def test_chained_steps_do_not_scan_the_table_again(spark, odd_dir, as_if_large, job, scans):
+    assert physical_plan(job(spark, odd_dir)).count("FileScan") <= scans
