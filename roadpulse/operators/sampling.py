@@ -24,8 +24,12 @@ def first_rows(rows: DataFrame, count: int = 5, order_by: Sequence[str] = TIME_O
 
 
 def in_time_order(rows: DataFrame) -> DataFrame:
-    """Sort by time, unknown times last, so that written files follow one another in time."""
-    return rows.orderBy(*[F.asc_nulls_last(name) for name in TIME_ORDER if name in rows.columns])
+    """Sort by time, unknown times last, so that written files follow one another in time.
+
+    Without `row_id`, a hash of the row breaks ties, so that rows of one time fill several tasks.
+    """
+    tie = F.col("row_id") if "row_id" in rows.columns else F.xxhash64(*map(quoted, rows.columns))
+    return rows.orderBy(F.asc_nulls_last("timestamp"), tie)
 
 
 def evenly_spaced(timeline: Series, count: int) -> DataFrame:

@@ -15,7 +15,7 @@ from roadpulse.operators.selection import LABEL, other_columns, stack, stack_nam
 from roadpulse.operators.validation import WHOLE_TABLE, check_trainable, reading_faults, validate
 from roadpulse.runtime import small_table
 from roadpulse.settings import DEFAULTS, Settings
-from roadpulse.sources.catalog import SOURCES, Catalog, load_catalog, report_on
+from roadpulse.sources.catalog import SOURCES, load_catalog, report_on
 from roadpulse.sources.schemas import SENSOR_TABLES
 from roadpulse.sources.tables import Output, read_table
 
@@ -30,11 +30,11 @@ def load_and_validate_sources(
     A source that cannot be read is skipped and fails the rule 'readable'. Beside the report, the
     job writes each source's shape and missing cells, its column types, and its label counts.
     """
-    catalog = load_catalog(spark, data_dir)
-    checked = {
-        name: validate(rows, "sensor" if name in SENSOR_TABLES else "driving", settings.validation)
-        for name, rows in catalog.tables.items()
-    }
+
+    def check(name: str, rows: DataFrame) -> DataFrame:
+        return validate(rows, "sensor" if name in SENSOR_TABLES else "driving", settings.validation)
+
+    catalog = load_catalog(spark, data_dir, summarise=check)
     unreadable = small_table(
         spark,
         [(name, "readable", WHOLE_TABLE, 1, False, False) for name in catalog.skipped],
@@ -43,7 +43,7 @@ def load_and_validate_sources(
     )
     types = [(name, *typed) for name, rows in catalog.tables.items() for typed in rows.dtypes]
     tables = {
-        "validation_report": stack([stack_named(checked), unreadable]),
+        "validation_report": stack([stack_named(catalog.summaries), unreadable]),
         "column_types": small_table(
             spark, types, "dataset string, column_name string, type string"
         ),
@@ -117,7 +117,7 @@ def driver_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each source as a whole, and advise where to fill gaps or remove repeats."""
-    return with_advice(_source_scores(load_catalog(spark, data_dir)))
+    return with_advice(_source_scores(spark, data_dir))
 
 
 def export_analysis_summary(
@@ -130,7 +130,7 @@ def export_analysis_summary(
 
     `analysis_date` defaults to today. Returns the document as read back, one row per source.
     """
-    scores = _source_scores(load_catalog(spark, data_dir)).drop("mean_variance")
+    scores = _source_scores(spark, data_dir).drop("mean_variance")
     rank = "row_number() OVER (ORDER BY quality_score DESC NULLS LAST, dataset)"
     ranked = scores.withColumns(
         {
@@ -162,5 +162,6 @@ def export_analysis_summary(
     ).withColumn("overall_grade", grade(F.col("overall_score")))
 
 
-def _source_scores(catalog: Catalog) -> DataFrame:
-    return stack_named({name: score_quality(rows) for name, rows in catalog.tables.items()})
+def _source_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    catalog = load_catalog(spark, data_dir, summarise=lambda _, rows: score_quality(rows))
+    return stack_named(catalog.summaries)

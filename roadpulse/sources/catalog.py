@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -11,21 +12,28 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.operators.selection import has_columns, stack_named
-from roadpulse.runtime import map_concurrently
+from roadpulse.runtime import checkpoint, map_concurrently
 from roadpulse.sources.schemas import DRIVER_TABLES, SENSOR_TABLES
 from roadpulse.sources.tables import read_table
 
 SOURCES = (*DRIVER_TABLES, *SENSOR_TABLES)
 
+# The error conditions by which Spark reports a source that is damaged or not what it should be.
+_READ_FAULT = re.compile(
+    "FAILED_READ_FILE|CANNOT_READ_FILE_FOOTER|UNABLE_TO_INFER_SCHEMA|PATH_NOT_FOUND"
+    "|MALFORMED_RECORD_IN_PARSING|CAST_INVALID_INPUT|PARQUET_TYPE_|COLUMN_ALREADY_EXISTS"
+)
+
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Catalog:
-    """The sources that could be read, and why each of the others could not."""
+    """The sources that could be read, why each of the others could not, and any summaries."""
 
     tables: Mapping[str, DataFrame]
     skipped: Mapping[str, str]
+    summaries: Mapping[str, DataFrame]
 
     def gps_table(self) -> DataFrame:
         """The first source that is named like GPS and has both coordinates."""
@@ -47,23 +55,36 @@ class Catalog:
             rows.createOrReplaceTempView(name)
 
 
-def load_catalog(spark: SparkSession, data_dir: str, names: Sequence[str] = SOURCES) -> Catalog:
-    """Open the sources. One that cannot be read is logged and skipped; none at all is an error."""
+def load_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    names: Sequence[str] = SOURCES,
+    summarise: Callable[[str, DataFrame], DataFrame] | None = None,
+) -> Catalog:
+    """Open the sources. One that cannot be read is logged and skipped; none at all is an error.
+
+    Damage inside a file shows only when it is scanned. `summarise` makes a report of a few rows
+    from a source's name and rows; it runs here, so that a source which fails in it is skipped too.
+    """
+    tables, skipped, summaries = {}, {}, {}
 
-    def attempt(name: str) -> DataFrame | str:
+    def attempt(name: str) -> None:
         try:
-            return read_table(spark, data_dir, name)
+            rows = read_table(spark, data_dir, name)
+            if summarise:
+                summaries[name] = checkpoint(summarise(name, rows))
+            tables[name] = rows
         except (FileNotFoundError, PySparkException, Py4JJavaError) as error:
+            if not isinstance(error, FileNotFoundError) and not _READ_FAULT.search(str(error)):
+                raise
             cause = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else error
-            reason = str(cause).partition("\n")[0]
-            logger.warning("skipping source %s: %s", name, reason)
-            return reason
+            skipped[name] = str(cause).partition("\n")[0]
+            logger.warning("skipping source %s: %s", name, skipped[name])
 
-    outcomes = dict(zip(names, map_concurrently(attempt, names), strict=True))
-    skipped = {name: outcome for name, outcome in outcomes.items() if isinstance(outcome, str)}
-    if len(skipped) == len(outcomes):
+    map_concurrently(attempt, names)
+    if not tables:
         raise FileNotFoundError(f"no source could be read from {data_dir}: {skipped}")
-    return Catalog({name: rows for name, rows in outcomes.items() if name not in skipped}, skipped)
+    return Catalog({name: tables[name] for name in names if name in tables}, skipped, summaries)
 
 
 def report_on(

@@ -51,11 +51,14 @@ def folder_lines(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     if not path_exists(spark, folder):
         raise FileNotFoundError(f"no folder of {kind} files at {folder}")
     text = spark.read.text(folder)
-    lines = text.selectExpr(
-        "input_file_name() AS file_id",
-        "_metadata.file_block_start = 0 AS in_first_block",
-        "monotonically_increasing_id() AS line_id",
-        "value AS line",
+    # Line ids depend on how files are split among tasks, so they must come from a single scan.
+    lines = checkpoint(
+        text.selectExpr(
+            "input_file_name() AS file_id",
+            "_metadata.file_block_start = 0 AS in_first_block",
+            "monotonically_increasing_id() AS line_id",
+            "value AS line",
+        )
     )
     first_lines = (
         lines.where("in_first_block")

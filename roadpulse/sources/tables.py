@@ -7,28 +7,14 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from roadpulse.operators.selection import WIDE_TABLE_COLUMNS, nan_to_null
+from roadpulse.operators.selection import LABEL, WIDE_TABLE_COLUMNS, nan_to_null
 from roadpulse.runtime import fresh_folder, map_concurrently, path_exists
+from roadpulse.sources.csv_files import read_csv, with_row_ids, with_types, write_csv
 from roadpulse.sources.schemas import DRIVER_KINDS, SCHEMAS, SENSOR_TABLES
 
-# CSV as other tools expect it. By default Spark escapes quotes with a backslash, trims text and
-# cuts timestamps to milliseconds.
-_CSV_DIALECT = {
-    "header": True,
-    "encoding": "UTF-8",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-# A file with line breaks inside its fields cannot be split among readers, so files are kept small.
-_CSV_WRITING = {
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-    "emptyValue": "",
-    "lineSep": "\n",
-    "maxRecordsPerFile": 250_000,
-}
+# Session settings that say what the stored tables call the user and the label.
+COLUMN_SETTINGS = {"user_id": "spark.roadpulse.userColumn", LABEL: "spark.roadpulse.labelColumn"}
 
 # Where each CSV table lies in a data folder that keeps driver records and sensor feeds apart.
 _CSV_SUBFOLDER_PATHS = {
@@ -48,49 +34,31 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The file or folder `<name>.parquet`, else the table's CSV. A missing table is an error.
 
-    A feed without `row_id` gets one that rises in file order, to break ties in time.
+    The columns that COLUMN_SETTINGS name become `user_id` and `target`. A feed without `row_id`
+    gets one that counts its rows in file order, to break ties in time or to stand in for a clock.
     """
     places = [f"{name}.parquet", f"{name}.csv", *_CSV_SUBFOLDER_PATHS.get(name, ())]
     paths = [f"{data_dir}/{place}" for place in places]
     path = next((path for path in paths if path_exists(spark, path)), None)
     if path is None:
         raise FileNotFoundError(f"{data_dir} holds none of {places}")
-    if path.endswith(".parquet"):
-        rows = spark.read.parquet(path)
-    else:
-        rows = read_csv(spark, path, _declared_csv_schema(spark, path, name))
-
-    types = dict(rows.dtypes)
-    if types.get("timestamp", "timestamp_ntz") != "timestamp_ntz":
+    is_csv = path.endswith(".csv")
+    rows = read_csv(spark, path) if is_csv else spark.read.parquet(path)
+
+    is_feed = name in SENSOR_TABLES or {"timestamp", "speed_kmh", "speed"} & set(rows.columns)
+    if is_feed and "row_id" not in rows.columns:
+        rows = with_row_ids(rows)
+    for usual, setting in COLUMN_SETTINGS.items():
+        if (own := spark.conf.get(setting, usual)) != usual and own in rows.columns:
+            rows = rows.drop(usual).withColumnRenamed(own, usual)
+    if is_csv:
+        declared = SCHEMAS.get(name, ())
+        rows = with_types(rows, {field.name: field.dataType.simpleString() for field in declared})
+    if dict(rows.dtypes).get("timestamp", "timestamp_ntz") != "timestamp_ntz":
         rows = rows.withColumn("timestamp", F.col("timestamp").cast("timestamp_ntz"))
-    if "timestamp" in types and "row_id" not in types:
-        rows = rows.select(F.monotonically_increasing_id().alias("row_id"), "*")
     return rows
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = False
-) -> DataFrame:
-    """Headed CSV files. Without a schema, an extra pass infers the types.
-
-    A wrong header or a malformed line is an error. `multiline` allows line breaks inside quoted
-    text, at the price of reading each file in one task.
-    """
-    reader = spark.read.options(
-        **_CSV_DIALECT, mode="FAILFAST", enforceSchema=False, multiLine=multiline
-    )
-    if multiline:
-        # With the line ending declared, the parser leaves line breaks inside quotes as they are.
-        reader = reader.option("lineSep", "\n")
-    return reader.csv(path, schema=schema, inferSchema=schema is None)
-
-
-def write_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Replace `path` by headed UTF-8 CSV files, and return their content as read back."""
-    rows.write.options(**_CSV_DIALECT, **_CSV_WRITING).csv(path, mode="overwrite")
-    return read_csv(rows.sparkSession, path, rows.schema, multiline=True)
-
-
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace `path` by a Parquet table, and return its content as read back."""
     # Wide tables are mostly unique doubles, for which dictionaries cost time and save no space.
@@ -130,12 +98,3 @@ class Output:
         if suffix in _TYPED_SUFFIXES:
             return self.save(f"{stem}.parquet", rows)
         return write_csv(rows, self.path(f"{stem}.csv"))
-
-
-def _declared_csv_schema(spark: SparkSession, path: str, name: str) -> StructType | None:
-    """The declared types of the header's columns, or None if one of them is not declared."""
-    declared = SCHEMAS.get(name, StructType())
-    header = spark.read.options(**_CSV_DIALECT).csv(path).columns
-    if not set(header) <= set(declared.names):
-        return None
-    return StructType([declared[column] for column in header])
