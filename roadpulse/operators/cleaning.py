@@ -12,13 +12,12 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.functions.columns import column, double_sql, quoted
+from roadpulse.functions.columns import column, double_sql, named, quoted
 from roadpulse.operators.fitted import StateRecord, read_components
 from roadpulse.operators.quantiles import exact_quantiles, rank_columns
 from roadpulse.operators.repeats import drop_repeats
 from roadpulse.operators.selection import (
     KEYS_AND_LABEL,
-    having,
     named_like,
     numeric_columns,
     other_columns,
@@ -26,7 +25,7 @@ from roadpulse.operators.selection import (
     text_columns,
 )
 from roadpulse.operators.series import Series, last_known, reading_order
-from roadpulse.runtime import checkpoint, concurrently, map_concurrently, small_table
+from roadpulse.runtime import checkpoint, concurrently, small_table
 from roadpulse.settings import DEFAULTS, CleaningSettings
 
 # What fills a text column that has no value at all.
@@ -177,12 +176,11 @@ def fit_fills(
     """
     numeric = numeric_columns(rows, protect)
     others = other_columns(rows, [*protect, *numeric])
-    ranked, modes, (row_count, *counts) = concurrently(
+    ranked, (row_count, counts, modes) = concurrently(
         lambda: rank_columns(rows, numeric, [0.5], QUARTILES if fenced else ()),
-        lambda: most_frequent(rows, others),
-        rows.selectExpr("count(*)", *[f"count({quoted(name)})" for name in others]).first,
+        lambda: _count_values(rows, others),
     )
-    known = {name: each.count for name, each in ranked.items()} | dict(zip(others, counts))
+    known = {name: each.count for name, each in ranked.items()} | counts
     gaps = Gaps(row_count, {name: row_count - count for name, count in known.items()})
     medians = {name: each.quantile(0.5) for name, each in ranked.items() if each.count}
     modes = dict.fromkeys(text_columns(rows, protect), UNKNOWN_TEXT) | modes
@@ -197,14 +195,25 @@ def fit_fills(
 
 def most_frequent(rows: DataFrame, names: Sequence[str]) -> dict[str, str]:
     """As text, the most frequent known value of each column that has one; the lowest on ties."""
-
-    def mode(name: str) -> str | None:
-        counts = having(rows, name).groupBy(column(name).alias("value")).count()
-        top = counts.orderBy(F.desc("count"), "value").limit(1).selectExpr("string(value)").first()
-        return top[0] if top else None
-
-    modes = zip(names, map_concurrently(mode, names), strict=True)
-    return {name: value for name, value in modes if value is not None}
+    return _count_values(rows, names)[2]
+
+
+def _count_values(
+    rows: DataFrame, names: Sequence[str]
+) -> tuple[int, dict[str, int], dict[str, str]]:
+    """From one scan: the number of rows, and each column's known values and most frequent one."""
+    if not names:
+        return rows.count(), {}, {}
+    values = [quoted(name) for name in names]
+    counted = rows.groupingSets([[value] for value in values], *values).agg(*named(_n="count(*)"))
+    summaries = [
+        f"""struct(coalesce(sum(_n) FILTER (WHERE {value} IS NOT NULL), 0) AS known,
+                   string((min(struct(-_n, {value} AS v)) FILTER (WHERE {value} IS NOT NULL)).v))"""
+        for value in values
+    ]
+    cells, *found = counted.selectExpr("coalesce(sum(_n), 0)", *summaries).first()
+    modes = {name: mode for name, (_, mode) in zip(names, found) if mode is not None}
+    return cells // len(names), {name: each.known for name, each in zip(names, found)}, modes
 
 
 def carry_forward(rows: DataFrame, names: Sequence[str]) -> DataFrame:

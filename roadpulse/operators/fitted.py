@@ -8,9 +8,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.runtime import small_table
+from roadpulse.runtime import path_exists, small_table
 
 STATE_SCHEMA = "component string, column_name string, item string, number double"
+FREQUENT_SUFFIX = "_frequent"
 
 StateRecord = tuple[str, str, str, float | None]
 
@@ -21,8 +22,12 @@ def state_table(spark: SparkSession, records: Iterable[StateRecord]) -> DataFram
 
 
 def load_state(spark: SparkSession, path: str) -> DataFrame:
-    """A state table that an earlier run saved."""
-    return spark.read.schema(STATE_SCHEMA).parquet(path)
+    """A state table that an earlier run saved, with the frequent categories saved beside it."""
+    if not path_exists(spark, path):
+        raise FileNotFoundError(f"no fitted state has been saved at {path}")
+    beside = path.rstrip("/") + FREQUENT_SUFFIX
+    paths = [path, beside] if path_exists(spark, beside) else [path]
+    return spark.read.schema(STATE_SCHEMA).parquet(*paths)
 
 
 def label_record(label: str) -> StateRecord:

@@ -117,7 +117,8 @@ def test_model_splits(spark, odd_dir, tmp_path):
     balance = pd.read_parquet(tmp_path / "split_balance").set_index(["split", "target"]).n_rows
     assert balance.to_dict() == Counter(zip(labels.split, labels.target))
     components = set(pd.read_parquet(tmp_path / "fitted_state").component)
-    assert components == {"median", "mode", "fence", "encoder", "standard", "label"}
+    fitted = {"median", "mode", "fence", "encoder", "frequent", "standard"}
+    assert components == {*fitted, "feature", "label"}
 
 
 def test_the_scaler_can_be_fitted_on_the_training_rows_alone(spark, odd_dir):

@@ -11,12 +11,25 @@ import pandas as pd
 import pytest
 
 from roadpulse import cli
-from roadpulse.plans import data_quality, feeds, ingestion, ingestion_sql, routes, routes_sql
+from roadpulse.operators.cleaning import clean
+from roadpulse.operators.features import derive_features
+from roadpulse.operators.sampling import in_time_order
+from roadpulse.plans import (
+    data_quality,
+    feeds,
+    ingestion,
+    ingestion_sql,
+    preparation,
+    routes,
+    routes_sql,
+    splits,
+)
 from roadpulse.runtime import shared_folder, small_table, staged
 from roadpulse.settings import DEFAULTS, Settings, ValidationSettings
 from roadpulse.sources.catalog import load_catalog
+from roadpulse.sources.deliveries import folder_lines
 from roadpulse.sources.tables import Output, read_table
-from tests.helpers import assert_matches_sql, run_sql
+from tests.helpers import assert_matches_sql, assert_same_table, run_sql, session_settings, values
 from tests.odd_tables import odd_files
 
 
@@ -63,10 +76,84 @@ def test_jobs_run_on_plain_csv_files(spark, sample_dir, tmp_path):
     fixes = run_sql(sample_dir, "SELECT * EXCLUDE (row_id) FROM gps_tracks ORDER BY row_id")
     file = tmp_path / "external/gps_tracks.csv"
     file.parent.mkdir()
-    fixes.to_pandas(integer_object_nulls=True).to_csv(file, index=False)
+    fixes.to_pandas().to_csv(file, index=False)
     assert_matches_sql(routes.trip_summaries(spark, str(tmp_path)), sample_dir, routes_sql.TRIPS)
 
 
+def test_driver_records_as_pandas_writes_them(spark, sample_dir, tmp_path):
+    (tmp_path / "raw").mkdir()
+    drivers = pd.read_parquet(f"{sample_dir}/driver_train.parquet")
+    drivers.to_csv(tmp_path / "raw/train.csv", index=False)
+    read, stored = (read_table(spark, str(each), "driver_train") for each in (tmp_path, sample_dir))
+    assert_same_table(read.toArrow(), stored.toArrow())
+
+
+def test_headers_and_row_ids_do_not_move_when_files_are_split_anew(spark, tmp_path):
+    folder = tmp_path / "speed_records.csv"
+    folder.mkdir()
+    numbers = iter(range(10_000))
+    for file in range(24):
+        lines = [f"{next(numbers)},,50,50,city,rain\n" for _ in range(1 + file * 7 % 60)]
+        header = "user_id,timestamp,speed_kmh,speed_limit,road_type,weather\n"
+        (folder / f"{file:02}.csv").write_text(header + "".join(lines))
+    n_lines = next(numbers)
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        lines = folder_lines(spark, str(folder), "speed")
+        early = read_table(spark, str(tmp_path), "speed_records")
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": "3"}):
+        data = [row.line for row in lines.where("line IS NOT NULL").collect()]
+        assert sorted(int(line.partition(",")[0]) for line in data) == list(range(n_lines))
+        for rows in (early, read_table(spark, str(tmp_path), "speed_records")):
+            assert rows.where("row_id = user_id").count() == n_lines
+
+
+def test_unknown_times_come_last_and_fill_several_tasks(spark):
+    time = "IF(id % 2 = 0, NULL, TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(0, 0, 0, id))"
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        ordered = in_time_order(spark.range(4_000).selectExpr("id", f"{time} AS timestamp"))
+        rows = ordered.selectExpr("timestamp", "spark_partition_id() AS task").collect()
+    assert {row.timestamp for row in rows[2_000:]} == {None}
+    assert len({row.task for row in rows[2_000:]}) >= 3
+
+
+def test_a_speed_log_without_a_clock_runs_in_line_order(spark, tmp_path):
+    (tmp_path / "log.csv").write_text("user_id,speed\n1,10\n1,\n1,50\n1,60\n")
+    log = read_table(spark, str(tmp_path), "log")
+    assert values(clean(log.selectExpr("*", "row_id AS tick")).rows, "speed") == [10, 10, 50, 60]
+    assert values(derive_features(log, rolling=()), "speed_change") == [None, None, None, 10]
+
+
+def test_the_session_may_name_the_user_and_the_label(spark, tmp_path):
+    lines = [f"{n % 2},{10 * n},{int(n < 5)}\n" for n in range(10)]
+    (tmp_path / "telemetry.csv").write_text("driver_id,speed_kmh,accident\n" + "".join(lines))
+    names = {"spark.roadpulse.userColumn": "driver_id", "spark.roadpulse.labelColumn": "accident"}
+    with session_settings(spark, names):
+        derived = derive_features(read_table(spark, str(tmp_path), "telemetry"), rolling=())
+        held_out = splits.split_train_test(spark, str(tmp_path)).where("split = 'test'")
+    assert values(derived, "speed_change") == [None, None, *[20] * 8]
+    assert values(held_out, "target") == [1, 0]
+
+
+def test_a_log_keeps_its_own_names_and_exact_ids(spark, tmp_path):
+    big, header = 2**53 + 1, "who,speed,fuel,crash\n"
+    (tmp_path / "log").mkdir()
+    (tmp_path / "log/a.csv").write_text(f"{header}{big}.0,10,1,0.0\n,99,9,1.0\n")
+    (tmp_path / "log/b.csv").write_text(f"{header}5.0,,2,\n{big}.0,20,,1.0\n{big}.0,,6,0.0\n")
+    names = {"user_column": "who", "label_column": "crash"}
+    log = preparation.prepare_log(spark, f"{tmp_path}/log", tmp_path / "out", **names)
+    columns = ("who", "reading_no", "speed_filled", "fuel_filled", "composite_risk_score")
+    assert sorted(map(tuple, log.select(*columns).collect())) == [
+        (5, 1, 15, 2, 0),
+        (big, 1, 10, 1, 0),
+        (big, 2, 20, 2, 0.01),
+        (big, 3, 20, 6, 0.01),
+    ]
+    features = pd.read_parquet(tmp_path / "out/features")
+    assert len(features) == 3 and "fuel_rolling_mean" in features
+    assert not [name for name in features if name.startswith(("crash", "who_", "target"))]
+
+
 def test_types_of_an_undeclared_csv_table_are_inferred(spark, tmp_path):
     (tmp_path / "cars.csv").write_text('make,doors,weight\n"a, ""b""",3,1.5\n')
     assert tuple(read_table(spark, str(tmp_path), "cars").first()) == ('a, "b"', 3, 1.5)
@@ -104,6 +191,23 @@ def test_unreadable_sources_are_reported_and_skipped(spark, odd_dir, tmp_path):
         catalog.accelerometer_table()
 
 
+def test_sources_that_fail_while_they_are_scanned_are_skipped(spark, odd_dir, tmp_path):
+    for name in ("driver_train", "driver_test", "accelerometer_data"):
+        shutil.copy(Path(odd_dir) / f"{name}.parquet", tmp_path)
+    # A line with too many fields and a file with damaged pages, both made up for the test.
+    (tmp_path / "gps_tracks.csv").write_text("row_id,user_id,latitude\n1,2,3\n4,5,6,7\n")
+    content = (Path(odd_dir) / "speed_records.parquet").read_bytes()
+    zeroed = content[:4].ljust(len(content) // 2, b"\0")
+    (tmp_path / "speed_records.parquet").write_bytes(zeroed + content[len(zeroed) :])
+
+    damaged = {"gps_tracks", "speed_records"}
+    report = data_quality.load_and_validate_sources(spark, str(tmp_path)).collect()
+    whole = data_quality.load_and_validate_sources(spark, odd_dir).collect()
+    assert {line.dataset for line in report if line.rule == "readable"} == damaged
+    assert {line for line in whole if line.dataset not in damaged} < set(report)
+    assert data_quality.quality_advice(spark, str(tmp_path)).count() == 3
+
+
 def test_every_reading_is_either_sound_or_quarantined(spark, odd_dir, tmp_path):
     data_quality.quarantine_invalid_readings(spark, odd_dir, tmp_path)
     written, given = pd.read_parquet(tmp_path / "readings"), pd.read_parquet(
