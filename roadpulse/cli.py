@@ -100,7 +100,7 @@ def _parser(jobs: Jobs) -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder that holds the raw tables")
         command.add_argument("--output-dir", help="the folder to write to; a rerun replaces tables")
         command.add_argument("--master", help="a Spark master, if spark-submit does not set one")
-        command.add_argument("--conf", action="append", default=[], help="a Spark setting, KEY=VALUE")
+        command.add_argument("--conf", action="append", default=[], help="KEY=VALUE for Spark")
         command.add_argument("--show", type=int, default=10, help="how many result rows to print")
         types = typing.get_type_hints(job)
         for parameter in inspect.signature(job).parameters.values():
