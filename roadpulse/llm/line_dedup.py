@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,7 @@ from roadpulse.llm.arrays import (
     mix,
     odd_constants,
     offsets_of,
+    ranges,
     run_offsets,
     slices_by_size,
 )
@@ -27,15 +30,18 @@ from roadpulse.llm.components import (
     connected_components,
     relabel,
 )
-from roadpulse.llm.frames import ids_and_texts, sized, valid_text, with_decision
+from roadpulse.llm.frames import sized, with_decision
 from roadpulse.operators.joins import lookup
 from roadpulse.runtime import checkpoint, staged
 
 # The shingles of this much text stay in a core's cache while every permutation passes over them.
 SIGNED_AT_ONCE_BYTES = 96 << 10
+BUCKET_CAPACITY = 32
 TILE_CHARS = 200_000
 MIN_LINE_WEIGHT = 100
 
+_BLANKS = " \t\r\f\v\N{NO-BREAK SPACE}"
+
 
 @dataclass(frozen=True)
 class LineSimilarity:
@@ -92,16 +98,17 @@ class LineSimilarity:
         return [shingles[run_offsets(shingles)[:-1]] for shingles in ordered]
 
     def _shingles(self, lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The 64-bit hashes of the shingles of all lines, and each line's offsets among them."""
+        """A 64-bit hash of the shingle at each character, and each line's offsets among them."""
         width = self.shingle_chars
         points, offsets = code_points(pc.utf8_rpad(lines, width, "\n"))
-        points, count = points.astype(np.uint64), len(points) - width + 1
-        hashes = np.ones(count, np.uint64)
+        hashes, count = np.ones(len(points), np.uint64), len(points) - width + 1
         for shift in range(width):
+            hashes[:count] += points[shift : shift + count]
             hashes *= GOLDEN
-            hashes += points[shift : shift + count]
-        straddling = (offsets[1:-1, None] - np.arange(1, width)).ravel()
-        return mix(np.delete(hashes, straddling)), offsets_of(np.diff(offsets) - width + 1)
+        # Where a shingle would run past the end of its line, the line's last one stands in.
+        ends = offsets[1:, None]
+        hashes[ends - np.arange(1, width)] = hashes[ends - width]
+        return hashes, offsets
 
 
 def drop_similar_lines(
@@ -124,7 +131,7 @@ def drop_similar_lines(
     with staged(places) as stored:
         masks = checkpoint(_removal_masks(relabel(stored, components)))
 
-    version = F.xxhash64(valid_text())
+    version = F.xxhash64("text")
     marked, mask = with_decision(docs, masks, doc_id=F.col("doc_id"), version=version)
     kept = F.filter(F.split("text", "\n"), lambda _, number: ~F.get(mask, number).eqNullSafe(True))
     return marked.withColumns(
@@ -151,9 +158,6 @@ def similar_line_components(
             keys = similarity.band_keys(batch["line"][part])
             yield keys.ravel(), np.tile(ids[part], len(keys))
 
-    def shared(buckets: Buckets) -> pa.RecordBatch:
-        return pa.record_batch({"key": buckets.keys, "id": buckets.ids}).filter(buckets.is_crowded)
-
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices_by_size(batch["left"], SIGNED_AT_ONCE_BYTES):
@@ -161,31 +165,54 @@ def similar_line_components(
                 verdicts = similarity.are_similar(pairs["left"], pairs["right"])
                 yield pairs.select(["a", "b"]).filter(pa.array(verdicts))
 
-    with staged(map_buckets(lines, keys_of, 1, shared, "key long, id long")) as members:
+    schema = "key long, id long, leader long, is_pair boolean, leads_crowd boolean"
+    with staged(map_buckets(lines, keys_of, BUCKET_CAPACITY, _shared_buckets, schema)) as members:
         wanted = sized(checkpoint(members.select("id").distinct()))
-        buckets = members.groupBy("key").agg(F.min("id").alias("leader"), F.count("*").alias("n"))
-        with (
-            staged(lines.join(wanted, "id", "semi").distinct()) as texts,
-            staged(buckets) as leaders,
-            staged(lookup(members, leaders, ["key"])) as led,
-        ):
-            pairs = led.where("id != leader").selectExpr("id AS a", "leader AS b").distinct()
-            pairs = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
-            components = connected_components(pairs.mapInArrow(verify, LINK_SCHEMA))
-            unfinished = led.where("n > 2").select("key", "id")
+        crowd_leaders = members.where("leads_crowd").selectExpr("key", "id AS crowd_leader")
+        led = lookup(members, crowd_leaders, ["key"])
+        pairs = led.selectExpr("id AS a", "coalesce(leader, crowd_leader) AS b").where("a != b")
+        with staged(lines.join(wanted, "id", "semi").distinct()) as texts:
+            both = pairs.distinct().join(texts.toDF("a", "left"), "a")
+            both = both.join(texts.toDF("b", "right"), "b")
+            components = connected_components(both.mapInArrow(verify, LINK_SCHEMA))
+            unfinished = members.where("NOT is_pair").select("key", "id").distinct()
             items = texts.withColumn("weight", F.length("line") + MIN_LINE_WEIGHT)
             return complete_components(
                 components, unfinished, items, similarity.matcher, tile_chars
             )
 
 
+def _shared_buckets(buckets: Buckets) -> pa.RecordBatch:
+    """The members of buckets with several lines, and the leader of those that are not crowded.
+
+    Such a bucket is renamed after its members, so that it counts once if several bands give it.
+    """
+    edges = run_offsets(buckets.keys)
+    sizes = np.diff(edges)
+    shared = np.flatnonzero((sizes > 1) | buckets.is_crowded[edges[:-1]])
+    starts, sizes = edges[shared], sizes[shared]
+    keys, ids, is_first, is_crowded = (column[ranges(starts, sizes)] for column in buckets)
+    names = np.repeat(np.bitwise_xor.reduceat(ids, offsets_of(sizes)[:-1]), sizes)
+    columns = {
+        "key": np.where(is_crowded, keys, names),
+        "id": ids,
+        "leader": pa.array(np.repeat(buckets.ids[starts], sizes), mask=is_crowded),
+        "is_pair": np.repeat(sizes == 2, sizes) & ~is_crowded,
+        "leads_crowd": is_first & is_crowded,
+    }
+    return pa.record_batch(columns)
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     """The lines that are not blank, each with a hash of its content as `id`."""
-    versions = ids_and_texts(docs).dropna().withColumn("version", F.xxhash64("text"))
     split = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-    lines = versions.select("doc_id", "version", split)
-    lines = lines.withColumn("line", F.btrim("line", F.lit(" \t\r\f\v\xa0")))
-    return lines.where("line != ''").withColumn("id", F.xxhash64("line"))
+    named = docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id)", "text")
+    lines = named.withColumn("version", F.xxhash64("text")).select("doc_id", "version", split)
+    # Trimming reads a whole line, so it is spared the many that need none.
+    line = F.col("line")
+    is_padded = reduce(or_, (line.startswith(blank) | line.endswith(blank) for blank in _BLANKS))
+    trimmed = F.when(is_padded, F.btrim(line, F.lit(_BLANKS))).otherwise(line)
+    return lines.withColumn("line", trimmed).where("line != ''").withColumn("id", F.xxhash64("line"))
 
 
 def _removal_masks(places: DataFrame) -> DataFrame:
