@@ -71,7 +71,9 @@ def map_buckets(
         is_crowded = np.repeat(sizes > capacity, sizes) | is_surplus
         return compute(Buckets(keys, ids, is_first, is_crowded))
 
-    return map_groups(rows.mapInArrow(pack, "pack long, entries binary"), "pack", unpack, schema)
+    # What is surplus depends on the order of rows, and a task that runs again must pack the same.
+    packs = rows.sortWithinPartitions(*rows.columns).mapInArrow(pack, "pack long, entries binary")
+    return map_groups(packs, "pack", unpack, schema)
 
 
 def _sorted_distinct(keys: np.ndarray, ids: np.ndarray) -> Entries:
