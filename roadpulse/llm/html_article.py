@@ -7,8 +7,10 @@ from collections.abc import Iterator
 from roadpulse.llm.html_tokens import PROSE, TEXT, Node
 from roadpulse.llm.html_wrappers import Term, children_by_kind, text_digest
 
-# How much more a container counts inside `article` or `main`, and with the headline.
+# How much a container counts inside `article` or `main`, in a record such as a comment, and with
+# the headline.
 LABELLED_BONUS = 10.0
+RECORD_BONUS = 0.2
 HEADLINE_BONUS = 3.0
 # Fixed text counts a little, so that a site of identical pages still has an article.
 FIXED_TEXT_WEIGHT = 0.05
@@ -63,24 +65,36 @@ class _Match:
 
         core, spine = self._slots[path[-1]], {self._slots[node] for node in path}
         is_varied = core.fixed_chars < 0.75 * core.term.chars
-        blocks = list(self._blocks(path[depth], spine, is_varied))
-        return blocks if path[depth].has_headline else self._headline(path[: depth + 1]) + blocks
+        parts = [path[depth]]
+        if parts[0].name and parts[0].tag != "article":
+            # An advert may divide the article among several containers of one name.
+            parts = [node for node in path[depth - 1].children if node.kind == parts[0].kind]
+        blocks = [block for part in parts for block in self._blocks(part, spine, is_varied)]
+        if parts[0].has_headline:
+            return blocks
+        return self._headline([*path[:depth], parts[0]]) + blocks
 
     def _bind(self, nodes: list[Node], slot: Slot) -> None:
         self._slots.update(dict.fromkeys(nodes, slot))
         for kind, children in children_by_kind(nodes).items():
             self._bind(children, slot.inner.get(kind) or Slot(Term(kind).absorb(children)))
 
-    def _candidates(self, path: list[Node], bonus: float) -> Iterator[tuple[float, int, list[Node]]]:
+    def _candidates(
+        self, path: list[Node], bonus: float
+    ) -> Iterator[tuple[float, int, list[Node]]]:
         """Each container outside the furniture: its score on the site, its length, its path."""
         node = path[-1]
-        bonus = LABELLED_BONUS if node.tag in ("article", "main") else bonus
+        if self._is_record(node):
+            bonus = RECORD_BONUS
+        elif node.tag in ("article", "main"):
+            bonus = LABELLED_BONUS
         prose = {}
         for child in node.children:
             if self._is_furniture(child):
                 continue
-            if child.tag == TEXT or child.tag in PROSE:
-                slot = self._slots[child]
+            slot = self._slots[child]
+            is_paragraph = child.tag == "div" and slot.term.repeated and list(slot.inner) == [TEXT]
+            if child.tag == TEXT or child.tag in PROSE or is_paragraph:
                 prose[child.kind] = slot.content / slot.term.pages
             else:
                 yield from self._candidates([*path, child], bonus)
@@ -101,14 +115,15 @@ class _Match:
 
     def _headline(self, path: list[Node]) -> list[str]:
         """The nearest title before the article that is not the site's own."""
-        for parent, node in reversed(list(zip(path, path[1:]))):
-            for earlier in reversed(parent.children[: parent.children.index(node)]):
-                if earlier.is_furniture and self._slots[earlier].term.pages < 2:
-                    continue
-                titles = self._titles(earlier)
-                if own := [t.text for t in titles if not self._slots[t].is_template(t.text)]:
-                    return own
-        return []
+        titles = []
+        for parent, node in zip(path, path[1:]):
+            before = parent.children[: parent.children.index(node)]
+            for earlier in before:
+                if earlier.tag == "h2" and earlier is before[-1] and node is path[-1]:
+                    titles += [block for block in earlier.children if block.text]
+                elif not earlier.is_furniture or self._slots[earlier].term.pages > 1:
+                    titles += self._titles(earlier)
+        return [each.text for each in titles if not self._slots[each].is_template(each.text)][-1:]
 
     def _titles(self, node: Node) -> Iterator[Node]:
         if node.has_headline and (not node.is_furniture or "header" in node.kind):
@@ -119,7 +134,9 @@ class _Match:
         """Labelled as furniture, unless it wraps the whole layout, as some forms do."""
         if not node.is_furniture:
             return False
-        may_wrap = node.tag in ("div", "form") and node.has_headline
+        if node.tag in ("article", "main"):
+            return not node.has_headline
+        may_wrap = node.tag == "form" or (node.tag in ("div", "section") and node.has_headline)
         return not (may_wrap and 2 * self._slots[node].content > self._wrapper.content)
 
     def _is_inset(self, node: Node) -> bool:

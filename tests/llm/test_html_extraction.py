@@ -16,7 +16,8 @@ from roadpulse.runtime import small_table
 from tests.llm.corpus import prose, sentence
 
 LAYOUTS = {
-    "labelled": """<header><h1>Site</h1></header><nav>{links}</nav><div class="cookie-bar">{fixed}</div>
+    "labelled": """<header><h1>Site</h1></header><nav>{links}</nav>
+        <div class="cookie-bar">{fixed}</div>
         <main><article><header><h1>{title}</h1></header>{body}<div class="ad">{noise}</div>
         <form>{noise}</form><section id="comments">{comments}</section></article>
         <aside><p>{noise}</p></aside></main><footer>{noise}</footer>""",
@@ -28,8 +29,14 @@ LAYOUTS = {
         <div>{comments}</div><div>{noise}</div>""",
     "table in a form": """<form><table><tr><td>{links}<td><h1>{title}</h1>{body}
         <tr><td>{noise}</table></form>""",
-    "title apart": """<div id="top"><h1>Site</h1></div><div class="post has-sidebar"><h1>{title}</h1>
-        <div class="by">{noise}</div><div class="text">{body}</div></div>""",
+    "title apart": """<div id="top"><h1>Site</h1></div><div class="post has-sidebar">
+        <h1>{title}</h1><div class="by">{noise}</div><div class="text">{body}</div></div>""",
+    "divided by an advert": """<div>{links}</div><h2>{title}</h2><div class="k">{opening}</div>
+        <div class="z">{noise}</div><div class="k">{rest}</div><div class="c">{comments}</div>""",
+    "divs as paragraphs": """<div class="side"><p>{noise}<p>{noise}<p>{noise}<p>{noise}</div>
+        <div class="story"><h1>{title}</h1>{divs}</div>""",
+    "misleading class": """<article class="post comments-open"><h1>{title}</h1>{body}</article>
+        <article class="comment">{comments}</article>""",
 }
 
 
@@ -39,6 +46,9 @@ def page_and_article(layout, number):
     page = LAYOUTS[layout].format(
         title=sentence(number),
         body="".join(f"<p>{paragraph}</p>" for paragraph in paragraphs),
+        opening=f"<p>{paragraphs[0]}</p>",
+        rest="<br><br>".join(paragraphs[1:]),
+        divs="".join(f"<div>{paragraph}</div>" for paragraph in paragraphs),
         links="".join(f'<a href="/{n}">{sentence(f"link {number}{n}", 3)}</a> ' for n in range(9)),
         fixed=prose("notice", 4),
         noise=sentence(f"noise {number}"),
