@@ -167,28 +167,30 @@ def fit_fills(
     rows: DataFrame,
     settings: CleaningSettings,
     protect: Collection[str],
-    fenced: Collection[str] = (),
+    fenced: Mapping[str, str] | None = None,
 ) -> tuple[CleaningRules, Gaps]:
     """The sparse columns, and the medians and modes of the others.
 
-    `fenced` names columns that will change in no other way than by getting their median. The same
-    passes then also give their fences.
+    The same passes give the fences of the `fenced` columns. Each is mapped to the column that holds
+    its values just before they get the median: itself, or a protected twin with bridged gaps.
     """
+    fenced = fenced or {}
     numeric = numeric_columns(rows, protect)
     others = other_columns(rows, [*protect, *numeric])
+    with_twins = list(dict.fromkeys([*numeric, *fenced.values()]))
     ranked, (row_count, counts, modes) = concurrently(
-        lambda: rank_columns(rows, numeric, [0.5], QUARTILES if fenced else ()),
+        lambda: rank_columns(rows, with_twins, [0.5], QUARTILES if fenced else ()),
         lambda: _count_values(rows, others),
     )
-    known = {name: each.count for name, each in ranked.items()} | counts
+    known = {name: ranked[name].count for name in numeric} | counts
     gaps = Gaps(row_count, {name: row_count - count for name, count in known.items()})
-    medians = {name: each.quantile(0.5) for name, each in ranked.items() if each.count}
+    medians = {name: ranked[name].quantile(0.5) for name in numeric if known[name]}
     modes = dict.fromkeys(text_columns(rows, protect), UNKNOWN_TEXT) | modes
     dropped = gaps.sparse_columns(settings.drop_above_null_ratio)
     medians, fences = _without(medians, dropped), {}
     for name, median in medians.items():
         if name in fenced:
-            q1, q3 = (ranked[name].filled_quantile(q, median, row_count) for q in QUARTILES)
+            q1, q3 = (ranked[fenced[name]].filled_quantile(q, median, row_count) for q in QUARTILES)
             fences[name] = fences_of(q1, q3, settings.iqr_multiplier)
     return CleaningRules(dropped, medians, _without(modes, dropped), fences), gaps
 
