@@ -67,5 +67,6 @@ def slices_by_size(values: pa.Array, size: int) -> Iterator[slice]:
     """Cut texts or lists into slices of about `size` bytes or items. A longer value stays whole."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     ends = np.cumsum(measure(values).fill_null(0).to_numpy().astype(np.int64) + 1)
-    edges = run_offsets(ends // size).tolist()
+    total = ends.max(initial=1)
+    edges = run_offsets((ends - 1) * max(round(total / size), 1) // total).tolist()
     return map(slice, edges[:-1], edges[1:])

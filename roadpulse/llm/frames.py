@@ -15,6 +15,7 @@ from roadpulse.runtime import broadcast_limit, stored_bytes
 
 SMALLEST_SPLIT_BYTES = 4 << 20
 OUTPUT_BATCH_ROWS = 10_000
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -77,6 +78,15 @@ def with_decision(docs: DataFrame, decisions: DataFrame, **keys: Column) -> tupl
     return joined.drop(*(names[name] for name in keys)), decision
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in small batches, unless the session has its own setting.
+
+    Spark's default of 64 MB is held several times over, outside the heap, by every running task.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
 def map_texts(
     prepare: Callable[[], Callable[..., pa.Array]], result_type: str, slice_bytes: int
 ) -> Callable[..., Column]:
@@ -91,7 +101,9 @@ def map_texts(
             columns = batch if isinstance(batch, tuple) else (batch,)
             for part in slices_by_size(columns[0], slice_bytes):
                 yield compute(*(values[part] for values in columns))
+            pa.default_memory_pool().release_unused()
 
+    use_small_batches(SparkSession.active())
     # Spark would otherwise compute the result a second time for each filter on it.
     return F.arrow_udf(apply, result_type).asNondeterministic()
 
@@ -105,8 +117,10 @@ def map_groups(
     """
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return gathered(map(compute, _groups(batches, key)), OUTPUT_BATCH_ROWS)
+        yield from gathered(map(compute, _groups(batches, key)), OUTPUT_BATCH_ROWS)
+        pa.default_memory_pool().release_unused()
 
+    use_small_batches(rows.sparkSession)
     return rows.repartition(key).sortWithinPartitions(key).mapInArrow(apply, schema)
 
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.llm.frames import gathered, map_texts, valid_text
+from roadpulse.llm.frames import gathered, map_texts, use_small_batches, valid_text
 from roadpulse.llm.html_article import Slot, article_text
 from roadpulse.llm.html_tokens import parse_page
 from roadpulse.llm.html_wrappers import Term
@@ -63,6 +63,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     Pages are aligned where they are stored. Only partial wrappers are shuffled, and they are merged
     in two steps, so that no task gets all of a large host.
     """
+    use_small_batches(pages.sparkSession)
     partial = pages.select(*_host_and_html()).mapInArrow(_align_pages, _WRAPPER_SCHEMA)
     salted = partial.withColumn("salt", F.spark_partition_id() % MERGE_SALTS)
     return checkpoint(_merged(_merged(salted, "host", "salt"), "host"))

@@ -20,9 +20,9 @@ from roadpulse.llm.arrays import code_points, mix, odd_constants, offsets_of, ra
 from roadpulse.llm.frames import bounded_sample, ids_and_texts, map_texts, valid_text
 from roadpulse.runtime import checkpoint
 
-# Feature 0 is the intercept. Single words hash into the lower half of the features and pairs into
-# the upper, so that the far more numerous pairs never borrow the weight of an insult.
-FEATURE_BITS = 24
+# Feature 0 is the intercept. Single words hash into the lower half of the features and pairs above
+# them, so that the far more numerous pairs never borrow the weight of an insult.
+FEATURE_BITS, PAIR_BITS = 24, 21
 FIRST_PAIR = 1 << (FEATURE_BITS - 1)
 # Bigrams, and skip-grams over one and two words.
 PAIR_DISTANCES = (1, 2, 3)
@@ -157,7 +157,7 @@ def hashed_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         is_pair = owner[distance:] == owner[:-distance]
         pairs = words[:-distance] * _MULTIPLIERS[distance] + words[distance:]
         owners.append(owner[distance:][is_pair])
-        grams.append((pairs[is_pair] >> shift) + FIRST_PAIR)
+        grams.append((pairs[is_pair] >> np.uint64(64 - PAIR_BITS)) + FIRST_PAIR)
     return np.concatenate(owners), np.concatenate(grams).view(np.int64), n_words
 
 
@@ -191,7 +191,7 @@ def _follow_the_leader(examples: list[tuple[np.ndarray, int]], training: Trainin
         return beyond_l1 / ((training.beta + norms) / training.alpha + training.l2)
 
     # The paper's z, and the root of its n.
-    all_pulls, all_norms = np.zeros((2, 1 << FEATURE_BITS), np.float32)
+    all_pulls, all_norms = np.zeros((2, FIRST_PAIR + (1 << PAIR_BITS)), np.float32)
     random = np.random.default_rng(0)
     for _ in range(training.epochs):
         for position in random.permutation(len(examples)):
