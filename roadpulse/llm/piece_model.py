@@ -90,7 +90,7 @@ class PieceSearch:
     In a unigram model, the best sequence has the highest sum of scores. The scores of a BPE model
     only order its merges, and their sum means nothing. But its encoding is the one sequence in
     which every two neighbours would also come out of merging their own characters. The same search
-    finds it, by giving any other step the score minus infinity.
+    finds it, by allowing no other step.
     """
 
     def __init__(self, tables: dict[str, np.ndarray]) -> None:
@@ -98,8 +98,10 @@ class PieceSearch:
         self._keys, self._lengths = tables["keys"], tables["lengths"]
         self._unknown, self._longest = len(self._keys), int(self._lengths.max())
         self._powers = GOLDEN ** np.arange(self._longest + 1, dtype=np.uint64)
-        self._may_be_key = np.zeros(1 << _TABLE_BITS, bool)
-        self._may_be_key[_cell(self._keys)] = True
+        # Where the sorted keys with given leading bits begin, which spares most binary searches.
+        cells, firsts = np.unique(_cell(self._keys), return_index=True)
+        self._first_key = np.full(1 << _TABLE_BITS, -1, np.int32)
+        self._first_key[cells] = firsts
         self._verdicts = np.full(1 << _TABLE_BITS, -1, np.int64)
 
     def can_join(self, points: np.ndarray) -> np.ndarray:
@@ -114,10 +116,11 @@ class PieceSearch:
         best[0] = 0.0
         back = np.full((length + 1, count), self._unknown, np.int32)
         for end, rows, pieces in self._candidates(words):
-            starts = end - self._lengths[pieces]
-            totals = best[starts, rows] + self._tables["scores"][pieces]
+            starts = (end - self._lengths.take(pieces)) * count + rows
             if "merges" in self._tables:
-                totals[~self._may_follow(back[starts, rows], pieces)] = -np.inf
+                allowed = np.flatnonzero(self._may_follow(back.take(starts), pieces))
+                starts, rows, pieces = starts[allowed], rows[allowed], pieces[allowed]
+            totals = best.take(starts) + self._tables["scores"].take(pieces)
             np.maximum.at(best[end], rows, totals)
             # Candidates come shortest first, so the longest piece wins a tie.
             wins = totals == best[end, rows]
@@ -150,10 +153,13 @@ class PieceSearch:
     def _probe(self, keys: np.ndarray, missing: int) -> np.ndarray:
         """The number of the piece with each key."""
         flat = keys.ravel()
-        likely = np.flatnonzero(self._may_be_key[_cell(flat)])
-        places = np.minimum(np.searchsorted(self._keys, flat[likely]), self._unknown - 1)
+        places = self._first_key.take(_cell(flat))
+        likely = np.flatnonzero(places >= 0)
+        wanted, places = flat[likely], places[likely]
+        beyond = np.flatnonzero(self._keys.take(places) < wanted)
+        places[beyond] = np.searchsorted(self._keys, wanted[beyond])
         pieces = np.full(len(flat), missing, np.int32)
-        pieces[likely] = np.where(self._keys[places] == flat[likely], places, missing)
+        pieces[likely] = np.where(self._keys.take(places, mode="clip") == wanted, places, missing)
         return pieces.reshape(keys.shape)
 
     def _may_follow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -22,6 +22,7 @@ from roadpulse.llm.piece_model import WORD_MARK, PieceSearch, read_piece_tables
 DEFAULT_MODEL = "piece_bpe_32k.model"
 # Each distinct word of a slice is searched once, so larger slices save time and cost memory.
 SLICE_BYTES = 2 << 20
+REMEMBERED_BYTES = 8 << 20
 SEARCHED_AT_ONCE_CHARS = 1 << 17
 
 # The first code points that take one, two, three and four bytes in UTF-8.
@@ -123,6 +124,8 @@ class Codec:
         self._byte_ids, self._unknown_id = byte_ids, unknown_id
         self._adds_prefix = adds_prefix
         self._normaliser = normaliser and SentencePieceProcessor(model_proto=normaliser)
+        self._known_words = pa.array([], pa.large_binary())
+        self._known_ids = pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
@@ -136,7 +139,7 @@ class Codec:
         words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
         words = words.dictionary_encode()
 
-        pieces = self._encode_words(words.dictionary).take(words.indices)
+        pieces = self._recall_or_encode(words.dictionary).take(words.indices)
         ids = pieces.values.to_numpy()
         offsets = pieces.offsets.to_numpy()[np.searchsorted(edges, text_offsets)]
         if not len(self._byte_ids):
@@ -170,6 +173,17 @@ class Codec:
         marked = [text and (prefix + text).replace(" ", WORD_MARK) for text in strings]
         return pa.array(marked, pa.large_string())
 
+    def _recall_or_encode(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. The first words that a task meets are kept for later slices."""
+        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._known_words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(words.take(new))])
+        if self._known_words.nbytes < REMEMBERED_BYTES:
+            self._known_words = pa.concat_arrays([self._known_words, words.take(new)])
+            self._known_ids = ids
+        return ids.take(places)
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word, given as UTF-32. Words of equal length are searched together."""
         points = np.frombuffer(value_bytes(words), np.uint32)
