@@ -45,11 +45,11 @@ class Training:
     ends at `max_rows` rows or at `max_features` features, which take four bytes each.
     """
 
-    alpha: float = 3.0
+    alpha: float = 5.0
     beta: float = 1.0
-    l1: float = 3.0
+    l1: float = 10.0
     l2: float = 0.01
-    toxic_weight: float = 3.0
+    toxic_weight: float = 6.0
     epochs: int = 5
     max_rows: int = 15_000
     max_features: int = 40_000_000
