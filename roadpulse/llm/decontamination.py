@@ -43,9 +43,11 @@ def benchmark_matches(
     windows = _windows(ids_and_texts(docs).dropna(), window)
     passes = (cell == F.col("cell")) & (F.col("cell_bits").bitwiseAND(bits) == bits)
     likely = windows.join(F.broadcast(bloom), passes, "semi").select(
-        "doc_id", "key", "start", F.slice("words", F.col("start") + 1, window).alias("found")
+        "doc_id", "key", "start", _in_window("words", window).alias("found")
     )
-    counted = _counted_windows(likely.join(items, "key"))
+    # Spark underrates the size of exploded windows, so it is kept from broadcasting them. Adaptive
+    # execution splits the hits of a much-quoted window.
+    counted = _counted_windows(likely.join(items.hint("merge"), "key"))
 
     matches = counted.groupBy("doc_id", "item_id", "item_words").agg(
         _covered_words("item_start", window).alias("matched_words"),
@@ -96,10 +98,14 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """The distinct windows of each item, as written and, for copies in other case, lower-cased."""
     spellings = F.explode(F.array(valid_text(), F.lower(valid_text()))).alias("text")
     windows = _windows(benchmark.select("item_id", spellings).dropna(), window)
-    parts = [F.slice(name, F.col("start") + 1, window).alias(name) for name in ("template", "words")]
+    parts = [_in_window(name, window).alias(name) for name in ("template", "words")]
     distinct = windows.groupBy("item_id", "key", *parts).agg(F.min("start").alias("item_start"))
-    sizes = distinct.groupBy("item_id").agg(_covered_words("item_start", window).alias("item_words"))
-    return distinct.join(sizes, "item_id")
+    item_words = _covered_words("item_start", window).alias("item_words")
+    return distinct.join(distinct.groupBy("item_id").agg(item_words).hint("merge"), "item_id")
+
+
+def _in_window(name: str, window: int) -> Column:
+    return F.slice(name, F.col("start") + 1, window)
 
 
 def _counted_windows(hits: DataFrame) -> DataFrame:

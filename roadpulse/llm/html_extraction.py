@@ -27,7 +27,7 @@ _WRAPPER_SCHEMA = "host string, wrapper string"
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
-    """The `page_id`, `url`, main `text` and its `n_chars` for each row of (`page_id`, `url`, `html`).
+    """The `page_id`, `url`, main `text` and `n_chars` for each row of (`page_id`, `url`, `html`).
 
     The article is the part of the host's wrapper whose prose varies most from page to page. Text
     that is the same on all pages, lists of links, repeated records and whatever the markup labels
@@ -35,9 +35,9 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     to single spaces, and each block makes one line. `wrappers` may come from an earlier run of
     `infer_wrappers`. Where a page has no wrapper or departs from it, the page alone makes one.
 
-    Null, empty and textless pages give an empty text. Pages of any length are read whole, and broken
-    markup is mended. Pages with a null or hostless URL count as one host. Of equally good parts, the
-    first is taken. Repeated rows stay repeated, and an empty table gives an empty result.
+    Null, empty and textless pages give an empty text. Pages of any length are read whole, and
+    broken markup is mended. Pages with a null or hostless URL count as one host. Of equally good
+    parts, the first is taken. Repeated rows stay repeated. An empty table gives an empty result.
     """
 
     def prepare() -> Callable[[pa.Array, pa.Array], pa.Array]:

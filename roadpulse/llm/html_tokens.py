@@ -11,7 +11,9 @@ MAX_DEPTH = 100
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that are running text, and elements that arrange other elements.
-PROSE = HEADINGS | set("address blockquote caption dd dl dt figcaption figure li ol p pre ul".split())
+PROSE = HEADINGS | set(
+    "address blockquote caption dd dl dt figcaption figure li ol p pre ul".split()
+)
 _LAYOUT = frozenset(
     """article aside center details dialog div fieldset footer form header hgroup main menu nav
     section summary table tbody td tfoot th thead tr""".split()
@@ -19,7 +21,9 @@ _LAYOUT = frozenset(
 # Tags that only end a block, and elements whose content is never shown as text.
 _BREAKS = frozenset("body br head hr html".split())
 _RAW = frozenset("script style textarea".split())
-_UNSHOWN = _RAW | set("audio button canvas iframe noscript object select svg template title video".split())
+_UNSHOWN = _RAW | set(
+    "audio button canvas iframe noscript object select svg template title video".split()
+)
 # The open elements that a start tag ends.
 _IMPLIED_ENDS = {
     "li": {"p", "li"},

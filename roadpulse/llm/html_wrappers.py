@@ -76,7 +76,7 @@ class Term:
         return self
 
     def trim(self) -> Term:
-        """Forget the deepest terms beyond MAX_TERMS. Pages are judged on their own in those parts."""
+        """Forget the deepest terms beyond MAX_TERMS. Pages are judged on their own there."""
         room, waiting = MAX_TERMS, deque([self])
         while waiting:
             term = waiting.popleft()

@@ -48,10 +48,10 @@ def nearest_neighbours(
 ) -> DataFrame:
     """The `k` vectors found with the largest inner product with each query.
 
-    Both tables have `vec_id` and `embedding`. The result has `query_id`, `rank` from 1, `vec_id` and
-    the exact `score` in double precision. A query never finds its own id, and gets all candidates
-    if there are fewer than `k`. Ties go to the smaller `vec_id`. The recall against brute force on
-    the tuning queries is logged.
+    Both tables have `vec_id` and `embedding`. The result has `query_id`, `rank` from 1, `vec_id`
+    and the exact `score` in double precision. A query never finds its own id, and gets all
+    candidates if there are fewer than `k`. Ties go to the smaller `vec_id`. The recall against
+    brute force on the tuning queries is logged.
 
     Rows take no part if their id is null, or their vector is null, zero, not wholly finite, or not
     of the most common length. Of rows that share an id, the one with the greatest vector counts. If
@@ -164,9 +164,9 @@ class VectorIndex:
 
         def scan_tile(tile: pa.RecordBatch) -> pa.RecordBatch:
             is_query = tile["floor"].is_valid()
-            asking = tile.filter(is_query)
+            asking, stored = tile.filter(is_query), tile.filter(pc.invert(is_query))
             asked = _vectors(asking, len(scan.rotation))
-            listed = _vectors(tile.filter(pc.invert(is_query)).sort_by("vec_id"), len(scan.rotation))
+            listed = _vectors(stored.sort_by("vec_id"), len(scan.rotation))
             hits = scan.search(asked, asking["floor"].to_numpy(), listed)
             columns = [asked.ids[hits.queries], listed.ids[hits.candidates], hits.scores]
             return pa.record_batch(columns, ["query_id", "vec_id", "score"])

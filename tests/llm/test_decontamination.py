@@ -53,13 +53,14 @@ def test_every_quoted_item_of_the_sample_corpus_is_found(spark, sample_dir):
 
 
 def test_odd_rows(spark):
-    benchmark = items(spark, prose("long", 4_000)[-200:], prose("repeated", 2), prose("nameless", 2))
+    ending = prose("long", 4_000)[-200:]
+    benchmark = items(spark, ending, prose("repeated", 2), prose("nameless", 2))
     rows = flag_contaminated(odd_documents(spark), benchmark.union(benchmark)).collect()
     assert len(rows) == 8
-    assert {row.doc_id: row.item_ids for row in rows if row.contaminated} == {4: [0], 5: [1], 6: [0]}
+    assert by_id([row for row in rows if row.contaminated], "item_ids") == {4: [0], 5: [1], 6: [0]}
     assert_others_untouched(rows)
 
 
 def test_empty_tables(spark):
     assert flag_contaminated(documents(spark, []), items(spark, ORIGINAL)).isEmpty()
-    assert by_id(flag_contaminated(documents(spark, [ORIGINAL]), items(spark)), "item_ids") == {0: []}
+    assert flag_contaminated(documents(spark, [ORIGINAL]), items(spark)).first().item_ids == []

@@ -50,7 +50,8 @@ def test_odd_rows_with_a_catalogue_from_files(spark, tmp_path, as_if_large):
         (tmp_path / f"{name}.txt").write_text(prose("long", 4_000))
     rows = scan_licenses(odd_documents(spark), read_licenses(spark, str(tmp_path))).collect()
     assert len(rows) == 7
-    assert {row.doc_id: row.license for row in rows if row.licenses} == {4: "Long-1.0", 6: "Long-1.0"}
+    found = {row.doc_id: row.license for row in rows if row.licenses}
+    assert found == {4: "Long-1.0", 6: "Long-1.0"}
     assert {by_id(rows, "digest")[n] for n in (1, 2, 3)} == {hashlib.sha256().hexdigest()}
 
 

@@ -39,7 +39,8 @@ def test_recall_on_the_sample_vectors(spark, sample_dir):
 
 def test_recall_with_uneven_lengths_a_hot_vector_and_small_tiles(spark):
     draw = np.random.default_rng(0)
-    vectors = draw.normal(size=(12, 40))[draw.integers(0, 12, 3_000)] + draw.normal(size=(3_000, 40))
+    centres = draw.normal(size=(12, 40))
+    vectors = centres[draw.integers(0, 12, 3_000)] + draw.normal(size=(3_000, 40))
     vectors = np.round(vectors * draw.lognormal(3, 0.4, (3_000, 1)))
     vectors[::3] = vectors[0]
     table = embeddings(spark, enumerate(vectors.tolist()))
@@ -55,7 +56,8 @@ def test_most_candidates_are_abandoned_before_they_are_scored(monkeypatch):
     )
     values = np.random.default_rng(1).normal(size=(5_000, 64))
     listed, asked = Vectors(np.arange(5_000), values), Vectors(np.arange(50), values[:50])
-    hits = DimensionScan(np.eye(64, dtype=np.float32), 10).search(asked, np.full(50, -np.inf), listed)
+    scan = DimensionScan(np.eye(64, dtype=np.float32), 10)
+    hits = scan.search(asked, np.full(50, -np.inf), listed)
     truth = np.argsort(-(values[:50] @ values.T))[:, 1:11]
     assert (truth[hits.queries] == hits.candidates[:, None]).any(axis=1).mean() > 0.97
     assert sum(scored) < 0.05 * 50 * 5_000

@@ -55,4 +55,5 @@ def test_odd_rows(spark):
 
 def test_tables_without_a_single_span(spark):
     assert drop_repeated_sentences(documents(spark, [])).isEmpty()
-    assert by_id(drop_repeated_sentences(documents(spark, ["Hi.", ""])), "text") == {0: "Hi.", 1: ""}
+    short = documents(spark, ["Hi.", ""])
+    assert by_id(drop_repeated_sentences(short), "text") == {0: "Hi.", 1: ""}
