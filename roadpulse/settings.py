@@ -132,13 +132,13 @@ class NetworkSettings:
 class SearchSettings:
     """The search for model settings ends only when its trials or its time are used up.
 
-    `trial_patience` takes the place of the boosting's own patience in each trial.
+    Trials see up to `sample_rows` training rows. The best settings are then trained on all rows.
     """
 
     max_trials: int = 100
     max_seconds: float = 3600.0
     wave_trials: int = 25
-    trial_patience: int = 1
+    sample_rows: int = 50_000
 
 
 @dataclass(frozen=True)

@@ -13,6 +13,7 @@ from roadpulse.models import inputs, learners, network
 from roadpulse.models.metrics import evaluate, threshold_curve
 from roadpulse.models.risk_model import LEARNERS, RiskModel, TrainingData
 from roadpulse.models.routes import RouteModel, trip_steps
+from roadpulse.models.trials import TrialRunner
 from roadpulse.operators.selection import numeric_columns
 from roadpulse.plans import modelling, patterns
 from roadpulse.runtime import small_table
@@ -137,8 +138,8 @@ def test_the_search_keeps_to_its_budget_and_saves_the_best_model(spark, odd_dir,
 
 
 def test_the_search_ends_when_its_time_is_up(spark, odd_dir):
-    hurried = replace(SMALL_MODELS, search=SearchSettings(max_seconds=0))
-    assert modelling.tune_hyperparameters(spark, odd_dir, None, hurried).count() == 1
+    hurried = replace(SMALL_MODELS, search=SearchSettings(max_seconds=0, wave_trials=2))
+    assert modelling.tune_hyperparameters(spark, odd_dir, None, hurried).count() == 2
 
 
 def noisy_drivers(spark, count, seed):
@@ -166,6 +167,17 @@ def test_boosting_keeps_the_trees_up_to_the_lowest_validation_loss(spark, monkey
     assert kept.evaluateEachIteration(data.validation)[-1] == pytest.approx(min(losses))
 
 
+def test_a_trial_does_about_as_well_as_the_model_that_it_stands_for(spark):
+    validation = noisy_drivers(spark, 2_000, 1)
+    data = TrainingData.of(noisy_drivers(spark, 2_000, 0), list("abc"), validation)
+    candidates = [BoostingSettings(max_trees=n, max_depth=2, feature_share=1) for n in (1, 9)]
+    for trial in TrialRunner(data.train, data.validation, 2_000).run(candidates, seed=0):
+        model = data.fit("boosted_trees", Settings(boosting=trial.boosting))
+        auc = roc_auc(model.predict(validation, ["target"]).toPandas())
+        assert trial.trees == model.classifier.getNumTrees
+        assert trial.validation_auc == pytest.approx(auc, abs=0.02)
+
+
 def test_a_fold_never_decides_when_its_own_model_stops(spark, odd_dir, monkeypatch):
     seen, prepare = [], TrainingData.of
 
