@@ -101,7 +101,7 @@ def map_texts(
             columns = batch if isinstance(batch, tuple) else (batch,)
             for part in slices_by_size(columns[0], slice_bytes):
                 yield compute(*(values[part] for values in columns))
-            pa.default_memory_pool().release_unused()
+            _release_memory()
 
     use_small_batches(SparkSession.active())
     # Spark would otherwise compute the result a second time for each filter on it.
@@ -118,7 +118,7 @@ def map_groups(
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from gathered(map(compute, _groups(batches, key)), OUTPUT_BATCH_ROWS)
-        pa.default_memory_pool().release_unused()
+        _release_memory()
 
     use_small_batches(rows.sparkSession)
     return rows.repartition(key).sortWithinPartitions(key).mapInArrow(apply, schema)
@@ -137,6 +137,12 @@ def gathered(batches: Iterable[pa.RecordBatch], min_rows: int) -> Iterator[pa.Re
         yield pa.concat_batches(held)
 
 
+def _release_memory() -> None:
+    """Workers outlive their tasks, and both allocators would otherwise hold on to their peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     held, held_key = [], None
     for batch in batches:

@@ -106,8 +106,12 @@ class PieceSearch:
 
     def can_join(self, points: np.ndarray) -> np.ndarray:
         """For each two neighbouring characters, False if no piece holds both."""
-        keys = (points + np.uint64(1)) * GOLDEN
-        return self._tables["joins"][_cell(keys[:-1] * GOLDEN + keys[1:])]
+        joins = np.empty(len(points[1:]), bool)
+        for start in range(0, len(joins), _PROBED_AT_ONCE):
+            stop = start + _PROBED_AT_ONCE
+            keys = (points[start : stop + 1] + np.uint64(1)) * GOLDEN
+            joins[start:stop] = self._tables["joins"].take(_cell(keys[:-1] * GOLDEN + keys[1:]))
+        return joins
 
     def segment(self, words: np.ndarray) -> np.ndarray:
         """For a matrix of equally long words, the id of each piece at its last character, or -1."""

@@ -22,7 +22,7 @@ from roadpulse.llm.piece_model import WORD_MARK, PieceSearch, read_piece_tables
 DEFAULT_MODEL = "piece_bpe_32k.model"
 # Each distinct word of a slice is searched once, so larger slices save time and cost memory.
 SLICE_BYTES = 2 << 20
-REMEMBERED_BYTES = 8 << 20
+REMEMBERED_BYTES = 4 << 20
 SEARCHED_AT_ONCE_CHARS = 1 << 17
 
 # The first code points that take one, two, three and four bytes in UTF-8.
@@ -174,7 +174,7 @@ class Codec:
         return pa.array(marked, pa.large_string())
 
     def _recall_or_encode(self, words: pa.Array) -> pa.ListArray:
-        """The ids of distinct words. The first words that a task meets are kept for later slices."""
+        """The ids of distinct words. Those that a task meets first are kept for later slices."""
         places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
         new = np.flatnonzero(places < 0)
         places[new] = len(self._known_words) + np.arange(len(new))

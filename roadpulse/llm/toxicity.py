@@ -9,6 +9,7 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 
 from roadpulse.llm.arrays import code_points, mix, odd_constants, offsets_of, ranges, run_offsets
 from roadpulse.llm.frames import bounded_sample, ids_and_texts, map_texts, valid_text
-from roadpulse.runtime import checkpoint
+from roadpulse.operators.selection import stack
+from roadpulse.runtime import checkpoint, staged
 
 # Feature 0 is the intercept. Single words hash into the lower half of the features and pairs above
 # them, so that the far more numerous pairs never borrow the weight of an insult.
@@ -41,8 +43,8 @@ _MULTIPLIERS = odd_constants(64)
 class Training:
     """FTRL's rate `alpha / (beta + sqrt(sum of squared gradients))`, its penalties, and the sample.
 
-    FTRL is sequential, so it runs in one task on a random sample of whole labelled texts. The sample
-    ends at `max_rows` rows or at `max_features` features, which take four bytes each.
+    FTRL is sequential, so a random sample of up to `max_rows` whole labelled texts streams through
+    one task, once per epoch.
     """
 
     alpha: float = 5.0
@@ -52,7 +54,6 @@ class Training:
     toxic_weight: float = 6.0
     epochs: int = 5
     max_rows: int = 15_000
-    max_features: int = 40_000_000
 
 
 @dataclass(frozen=True)
@@ -120,16 +121,16 @@ def fit_toxicity(
         parts = np.split(ordered.astype(np.int32), np.cumsum(np.bincount(owners))[:-1])
         return pa.array([part.tobytes() for part in parts])
 
-    def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _follow_the_leader(list(_examples(batches, training.max_features)), training)
-
     examples = chosen.select(
         F.xxhash64("doc_id", "text").alias("draw"),
         "toxic",
         map_texts(lambda: packed_grams, "binary", SLICE_BYTES)("text").alias("grams"),
     )
-    in_order = examples.repartition(1).sortWithinPartitions("draw")
-    return ToxicityModel.from_table(in_order.mapInArrow(train, "feature long, weight float"))
+    in_order = examples.repartition(1).dropDuplicates(["draw"]).sortWithinPartitions("draw")
+    with staged(in_order) as sample:
+        epochs = stack([sample] * training.epochs).coalesce(1)
+        train = partial(_follow_the_leader, training=training)
+        return ToxicityModel.from_table(epochs.mapInArrow(train, "feature long, weight float"))
 
 
 def is_held_out() -> Column:
@@ -172,30 +173,20 @@ def _probability(margin: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0.0, -margin - PRIOR_MARGIN))
 
 
-def _examples(
-    batches: Iterable[pa.RecordBatch], max_features: int
-) -> Iterator[tuple[np.ndarray, int]]:
-    """The sorted features and the label of each distinct row."""
-    held, previous = 0, None
-    for batch in batches:
-        for draw, toxic, packed in zip(batch["draw"].to_pylist(), batch["toxic"], batch["grams"]):
-            if draw != previous and held < max_features:
-                grams = np.frombuffer(packed.as_buffer(), np.int32)
-                held, previous = held + len(grams), draw
-                yield grams, toxic.as_py()
-
+def _follow_the_leader(
+    batches: Iterable[pa.RecordBatch], training: Training
+) -> Iterator[pa.RecordBatch]:
+    """One update per row of sorted `grams` and `toxic`, then the weights that are left."""
 
-def _follow_the_leader(examples: list[tuple[np.ndarray, int]], training: Training) -> pa.RecordBatch:
     def weights_of(pulls: np.ndarray, norms: np.ndarray) -> np.ndarray:
         beyond_l1 = pulls.clip(-training.l1, training.l1) - pulls
         return beyond_l1 / ((training.beta + norms) / training.alpha + training.l2)
 
     # The paper's z, and the root of its n.
     all_pulls, all_norms = np.zeros((2, FIRST_PAIR + (1 << PAIR_BITS)), np.float32)
-    random = np.random.default_rng(0)
-    for _ in range(training.epochs):
-        for position in random.permutation(len(examples)):
-            grams, toxic = examples[position]
+    for batch in batches:
+        for packed, toxic in zip(batch["grams"].to_pylist(), batch["toxic"].to_pylist()):
+            grams = np.frombuffer(packed, np.int32)
             edges = run_offsets(grams)
             active = grams[edges[:-1]].astype(np.intp)
             values = _values(active, np.diff(edges), np.searchsorted(grams, FIRST_PAIR) - 1)
@@ -208,4 +199,4 @@ def _follow_the_leader(examples: list[tuple[np.ndarray, int]], training: Trainin
             all_norms[active] = grown
 
     kept = np.flatnonzero((all_pulls > training.l1) | (all_pulls < -training.l1))
-    return pa.record_batch({"feature": kept, "weight": weights_of(all_pulls[kept], all_norms[kept])})
+    yield pa.record_batch({"feature": kept, "weight": weights_of(all_pulls[kept], all_norms[kept])})
