@@ -96,7 +96,9 @@ def complete_components(
     nothing. The rest is compared in tiles of about twice `tile_weight`, which return only the few
     links that span what they found.
     """
-    weights = relabel(items.selectExpr("id", "id AS component", "weight"), components)
+    # An item cannot be divided, so even the heaviest asks for only one chunk.
+    weight = F.least("weight", F.lit(tile_weight)).alias("weight")
+    weights = relabel(items.select("id", F.col("id").alias("component"), weight), components)
     with staged(members.join(weights, "id")) as labelled:
         shares = labelled.groupBy("key", "component").agg(F.sum("weight").alias("weight"))
         buckets = shares.groupBy("key").agg(
