@@ -45,7 +45,8 @@ class Forest:
     def links(self) -> pa.RecordBatch:
         """The fewest links that hold the sets together."""
         roots = self._ids[self._parent]
-        return pa.record_batch({"a": self._ids, "b": roots}).filter(self._ids != roots)
+        moved = np.flatnonzero(self._ids != roots)
+        return pa.record_batch({"a": self._ids[moved], "b": roots[moved]})
 
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
@@ -127,8 +128,10 @@ def _tiles(rows: DataFrame, carried: list[str]) -> DataFrame:
 
 
 def _link_tile(tile: pa.RecordBatch, matcher: Matcher) -> pa.RecordBatch:
-    forest, similar_to = Forest(tile["component"].to_numpy()), matcher(tile)
+    components, similar_to = tile["component"].to_numpy(), matcher(tile)
+    forest = Forest(components)
     for position in np.flatnonzero(tile["is_outer"].to_numpy(zero_copy_only=False)):
-        similar = np.flatnonzero(similar_to(position))
-        forest.unite(np.full_like(similar, position), similar)
+        similar = np.flatnonzero(similar_to(position) & (components != components[position]))
+        if len(similar):
+            forest.unite(np.full_like(similar, position), similar)
     return forest.links()

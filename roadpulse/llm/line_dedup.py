@@ -1,10 +1,11 @@
-"""Removing lines that repeat an earlier line exactly or nearly, by MinHash on character shingles."""
+"""Removing lines that repeat an earlier one exactly or nearly, by MinHash on character shingles."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import product
 from operator import or_
 
 import numpy as np
@@ -40,6 +41,8 @@ BUCKET_CAPACITY = 32
 TILE_CHARS = 200_000
 MIN_LINE_WEIGHT = 100
 
+# One multiplication serves four permutations: rising or falling, with or without sign.
+_ORDERS = list(product((np.minimum, np.maximum), (np.uint32, np.int32)))
 _BLANKS = " \t\r\f\v\N{NO-BREAK SPACE}"
 
 
@@ -63,11 +66,13 @@ class LineSimilarity:
         multipliers = odd_constants(self.bands * self.band_rows)
         signatures = np.empty((len(multipliers), len(lines)), np.uint32)
         permuted, starts = np.empty_like(values), offsets[:-1]
-        for signature, multiplier in zip(signatures, multipliers.astype(np.uint32)):
-            np.multiply(values, multiplier, out=permuted)
-            np.minimum.reduceat(permuted, starts, out=signature)
+        for row, multiplier in enumerate(multipliers.astype(np.uint32)):
+            if row % len(_ORDERS) == 0:
+                np.multiply(values, multiplier, out=permuted)
+            first, kind = _ORDERS[row % len(_ORDERS)]
+            first.reduceat(permuted.view(kind), starts, out=signatures[row].view(kind))
         weighted = signatures * mix(multipliers)[:, None]
-        return mix(weighted.reshape(self.bands, self.band_rows, -1).sum(axis=1))
+        return mix(weighted.reshape(self.band_rows, self.bands, -1).sum(axis=0))
 
     def are_similar(self, left: pa.Array, right: pa.Array) -> list[bool]:
         """Whether the Jaccard similarity of each pair of lines reaches the threshold."""
@@ -148,11 +153,13 @@ def similar_line_components(
     """The `component` of each `id` whose `line` is similar to a line with another id.
 
     Each line is first verified against the leader of each of its buckets, which links most copies
-    in linear time. Buckets that still hold several components are then searched in full. Only the
-    texts of lines that share a bucket are ever shuffled.
+    in linear time. Buckets that still hold several components are then searched in full. While the
+    ids of the candidates fit a broadcast, no other line's text is shuffled.
     """
 
     def keys_of(batch: pa.RecordBatch) -> Iterator[Entries]:
+        # Copies of a line arrive together, and the first is enough.
+        batch = batch.take(run_offsets(batch["id"].to_numpy())[:-1])
         ids = batch["id"].to_numpy()
         for part in slices_by_size(batch["line"], SIGNED_AT_ONCE_BYTES):
             keys = similarity.band_keys(batch["line"][part])
@@ -171,7 +178,7 @@ def similar_line_components(
         crowd_leaders = members.where("leads_crowd").selectExpr("key", "id AS crowd_leader")
         led = lookup(members, crowd_leaders, ["key"])
         pairs = led.selectExpr("id AS a", "coalesce(leader, crowd_leader) AS b").where("a != b")
-        with staged(lines.join(wanted, "id", "semi").distinct()) as texts:
+        with staged(lines.dropDuplicates(["id"]).join(wanted, "id", "semi")) as texts:
             both = pairs.distinct().join(texts.toDF("a", "left"), "a")
             both = both.join(texts.toDF("b", "right"), "b")
             components = connected_components(both.mapInArrow(verify, LINK_SCHEMA))
@@ -212,7 +219,8 @@ def _lines(docs: DataFrame) -> DataFrame:
     line = F.col("line")
     is_padded = reduce(or_, (line.startswith(blank) | line.endswith(blank) for blank in _BLANKS))
     trimmed = F.when(is_padded, F.btrim(line, F.lit(_BLANKS))).otherwise(line)
-    return lines.withColumn("line", trimmed).where("line != ''").withColumn("id", F.xxhash64("line"))
+    filled = lines.withColumn("line", trimmed).where("line != ''")
+    return filled.withColumn("id", F.xxhash64("line"))
 
 
 def _removal_masks(places: DataFrame) -> DataFrame:
