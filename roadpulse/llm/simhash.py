@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 from itertools import repeat
 
@@ -15,7 +16,7 @@ from xxhash import xxh64_intdigest
 from roadpulse.llm.arrays import run_offsets
 from roadpulse.llm.buckets import Buckets, Entries, map_buckets
 from roadpulse.llm.components import Forest, complete_components, connected_components, relabel
-from roadpulse.llm.frames import ids_and_texts, map_texts, with_decision
+from roadpulse.llm.frames import ids_and_texts, map_texts, valid_text, with_decision
 from roadpulse.llm.golay import MAX_ERRORS, fuzzy_keys
 from roadpulse.operators.joins import lookup
 from roadpulse.runtime import checkpoint, staged
@@ -23,12 +24,16 @@ from roadpulse.runtime import checkpoint, staged
 HASH_SEED = 42
 FINGERPRINTS_PER_TASK = 200_000
 KEYED_AT_ONCE = 2_000
+BUCKET_CAPACITY = 256
 CROWDED_NEIGHBOURS = 8
 TILE_BUCKETS = 8
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, bucket_capacity: int = 256
+    docs: DataFrame,
+    shingle_words: int = 4,
+    max_distance: int = 4,
+    bucket_capacity: int = BUCKET_CAPACITY,
 ) -> DataFrame:
     """Each row's `doc_id`, 64-bit `fingerprint` and `component_id`.
 
@@ -40,14 +45,10 @@ def near_duplicate_groups(
     any other. Repeated rows come back repeated. A row without an id links others but never names a
     component; alone, it has a null `component_id`. An empty table gives an empty result.
     """
-    if not 0 <= max_distance <= MAX_ERRORS:
-        raise ValueError(f"max_distance must be from 0 to {MAX_ERRORS}")
     hashed = ids_and_texts(docs).select(
         "doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")
     )
-    with staged(hashed) as prints:
-        components = link_fingerprints(prints, max_distance, bucket_capacity)
-        grouped = relabel(prints.withColumn("component", F.col("fingerprint")), components)
+    with _grouped(hashed, max_distance, bucket_capacity) as grouped:
         groups = grouped.groupBy("component").agg(
             F.min("doc_id").alias("first"), F.count("*").alias("n")
         )
@@ -59,14 +60,45 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:
-    """Keep the document with the smallest id of each group of `near_duplicate_groups`.
+    """Keep exactly one row of each group of `near_duplicate_groups`: that with the smallest id.
 
-    Rows that share an id stay or go together, and rows without an id stay.
+    Rows without an id come last. Rows that share an id are judged each by its own text; within a
+    group, the lowest hash of the text breaks the tie, and of rows equal in both, any one stays.
+    All columns come back unchanged, whatever their names.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    copies = groups.where("doc_id != component_id").select("doc_id", "component_id")
-    marked, original = with_decision(docs, copies, doc_id=F.col("doc_id"))
-    return marked.where(F.isnull(original)).drop(original)
+    # Unlike the values themselves, their hashes are never null and can be joined on.
+    keys = {"id_hash": F.xxhash64("doc_id"), "version": F.xxhash64("text")}
+    columns = keys | {"fingerprint": fingerprint(valid_text(), shingle_words)}
+    hashed = docs.select("doc_id", "text").withColumns(columns).drop("text")
+    with _grouped(hashed, max_distance, BUCKET_CAPACITY) as grouped:
+        surplus = checkpoint(_surplus_rows(grouped))
+
+    marked, one_stays = with_decision(docs, surplus, **keys)
+    kept = marked.where(F.isnull(one_stays))
+    if not surplus.where("one_stays").isEmpty():
+        kept = kept.union(marked.where(F.col(one_stays)).dropDuplicates(["doc_id", "text"]))
+    return kept.drop(one_stays)
+
+
+@contextmanager
+def _grouped(hashed: DataFrame, max_distance: int, bucket_capacity: int) -> Iterator[DataFrame]:
+    """Hold the rows for a `with` block, each with the `component` of its `fingerprint`."""
+    if not 0 <= max_distance <= MAX_ERRORS:
+        raise ValueError(f"max_distance must be from 0 to {MAX_ERRORS}")
+    with staged(hashed) as prints:
+        components = link_fingerprints(prints, max_distance, bucket_capacity)
+        yield relabel(prints.withColumn("component", F.col("fingerprint")), components)
+
+
+def _surplus_rows(grouped: DataFrame) -> DataFrame:
+    """Each `id_hash` and `version` that loses rows, once, and whether one of those rows stays."""
+    place = F.struct(F.isnull("doc_id"), "doc_id", "version")
+    counts = grouped.groupBy("component").agg(F.count("*").alias("n"), F.min(place).alias("first"))
+    firsts = counts.where("n > 1").select("component", F.xxhash64("first").alias("first"))
+    copies = lookup(grouped, checkpoint(firsts), ["component"]).where("first IS NOT NULL")
+    one_stays = (F.xxhash64(place) == F.col("first")).alias("one_stays")
+    repeats = copies.groupBy("id_hash", "version", one_stays).count()
+    return repeats.where("count > 1 OR NOT one_stays").drop("count")
 
 
 def fingerprint(text: Column, shingle_words: int = 4) -> Column:

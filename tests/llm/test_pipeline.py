@@ -43,7 +43,7 @@ def test_the_decisions_of_every_stage_take_effect(spark, tmp_path):
     assert by_id(decode(tokens, load_model()), "text") == clean | {200: prose(200, 4)}
 
 
-@pytest.mark.parametrize("n_rows, ids", [(8, [None, 1, 4, 5, 5]), (0, [])])
+@pytest.mark.parametrize("n_rows, ids", [(8, [None, 1, 4, 5]), (0, [])])
 def test_odd_rows_and_an_empty_table(spark, tmp_path, n_rows, ids):
     folder = data_folder(spark, tmp_path, odd_documents(spark).limit(n_rows))
     rows = corpus_pipeline.run(spark, folder).orderBy("doc_id").collect()

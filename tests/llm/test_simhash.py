@@ -18,6 +18,7 @@ from tests.llm.corpus import (
     documents,
     groups_by_brute_force,
     odd_documents,
+    words,
 )
 
 
@@ -77,7 +78,7 @@ def test_short_texts_case_and_spacing(spark):
 
 def test_odd_rows(spark):
     kept = drop_near_duplicates(odd_documents(spark)).orderBy("doc_id").collect()
-    assert [row.doc_id for row in kept] == [None, 1, 4, 5, 5]
+    assert [row.doc_id for row in kept] == [None, 1, 4, 5]
     assert_others_untouched(kept)
 
 
@@ -85,3 +86,13 @@ def test_an_empty_table_and_too_great_a_distance(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="max_distance"):
         near_duplicate_groups(documents(spark, []), max_distance=5)
+
+
+def test_exactly_one_row_of_each_group_stays_whatever_the_ids(spark, as_if_large):
+    first, second, third, fourth = (" ".join(words(seed, 30)) for seed in range(4))
+    shared_id = [(1, first), (2, first), (2, second), (3, second)]
+    repeated = [(4, third)] * 300 + [(4, third.upper())] + [(5, third)] * 300
+    nameless = [(None, first), (None, fourth), (None, fourth)]
+    kept = drop_near_duplicates(documents(spark, shared_id + repeated + nameless))
+    rows = [(row.doc_id, row.text.lower()) for row in kept.orderBy("doc_id").collect()]
+    assert rows == [(None, fourth), (1, first), (2, second), (4, third)]
