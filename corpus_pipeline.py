@@ -2,8 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder, which
 holds `labels` and `benchmark`. All but the last return the columns that they were given, whatever
-their names. Texts are processed whole, rows that repeat each other stay or go together, and an
-empty table gives an empty result.
+their names. Texts are processed whole, and an empty table gives an empty result. Rows that repeat
+each other stay or go together, except in near dedup, which leaves one of them.
 """
 
 from __future__ import annotations
@@ -43,7 +43,10 @@ def remove_similar_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies. Null and blank texts form one group."""
+    """Keep one row of each group of near copies: that with the smallest id, null ids last.
+
+    Null and blank texts form one group.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
