@@ -6,13 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.columns import total
+from roadpulse.llm.bloom import likely_members
 from roadpulse.llm.frames import ids_and_texts, valid_text, with_decision
 from roadpulse.llm.templates import NAME, is_slot, with_template
 from roadpulse.runtime import checkpoint
 
-# The Bloom filter has at most 2^20 cells of 64 bits, however large the benchmark is.
-FILTER_CELL_BITS = 20
-
 
 def benchmark_matches(
     docs: DataFrame,
@@ -37,12 +35,8 @@ def benchmark_matches(
     If either table is empty, so is the result.
     """
     items = checkpoint(_item_windows(benchmark, window))
-    cell, bits = _filter_position(F.col("key"))
-    bloom = items.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("cell_bits"))
-
     windows = _windows(ids_and_texts(docs).dropna(), window)
-    passes = (cell == F.col("cell")) & (F.col("cell_bits").bitwiseAND(bits) == bits)
-    likely = windows.join(F.broadcast(bloom), passes, "semi").select(
+    likely = likely_members(windows, items, "key").select(
         "doc_id", "key", "start", _in_window("words", window).alias("found")
     )
     # Spark underrates the size of exploded windows, so it is kept from broadcasting them. Adaptive
@@ -136,14 +130,3 @@ def _covered_words(start: str, window: int) -> Column:
     """An aggregate: how many positions the windows at these starts cover."""
     covered = F.transform(F.collect_set(start), lambda at: F.sequence(at, at + window - 1))
     return F.size(F.array_distinct(F.flatten(covered)))
-
-
-def _filter_position(key: Column) -> tuple[Column, Column]:
-    """A key's cell in the Bloom filter, and its three bits there."""
-    one = F.lit(1).cast("long")
-    first, second, third = (
-        F.call_function("shiftleft", one, F.shiftright(key, shift).bitwiseAND(63).cast("int"))
-        for shift in (0, 6, 12)
-    )
-    cell = F.shiftrightunsigned(key, 64 - FILTER_CELL_BITS)
-    return cell, first.bitwiseOR(second).bitwiseOR(third)
