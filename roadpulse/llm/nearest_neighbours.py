@@ -6,6 +6,7 @@ import logging
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from roadpulse.llm.arrays import offsets_of
 from roadpulse.llm.dimension_scan import DimensionScan, Vectors, directions
 from roadpulse.llm.frames import bounded_sample, map_groups
+from roadpulse.operators.joins import lookup
 from roadpulse.runtime import checkpoint, small_table, staged
 
 log = logging.getLogger(__name__)
@@ -68,7 +70,7 @@ def nearest_neighbours(
     sample = _vectors(bounded_sample(queries, "vec_id", search.tuning_queries).toArrow())
     truth = index.brute_force(sample, k).toArrow()
     probes = index.probes_to_find(truth, sample, search.recall)
-    found = checkpoint(index.search(queries, k, probes, search.tile_rows))
+    found = checkpoint(index.contenders(k).search(queries, k, probes, search.tile_rows))
 
     if len(truth):
         expected = F.broadcast(found.sparkSession.createDataFrame(truth))
@@ -79,17 +81,18 @@ def nearest_neighbours(
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Every vector with the `list` whose centre points its way, and the size of each list."""
+    """Every vector with the `list` whose centre points its way."""
 
     entries: DataFrame
     centres: np.ndarray
-    sizes: np.ndarray
 
     @classmethod
     def build(cls, vectors: DataFrame, fit_rows: int) -> VectorIndex:
         """Fit about as many lists as each will hold vectors, and put every vector in one."""
         with staged(vectors) as stored:
             sample = _vectors(bounded_sample(stored, "vec_id", fit_rows).toArrow()).values
+            # Copies of one vector would start many lists at the same centre, and leave them empty.
+            sample = sample[np.sort(np.unique(sample, axis=0, return_index=True)[1])]
             n_lists = min(math.isqrt(stored.count()), math.ceil(len(sample) / SAMPLE_ROWS_PER_LIST))
             centres = _cluster(directions(sample)[0], n_lists)
 
@@ -99,10 +102,33 @@ class VectorIndex:
                     yield part.append_column("list", pa.array(nearest))
 
             entries = checkpoint(stored.mapInArrow(assign, f"{stored.schema.toDDL()}, list long"))
-        sizes = np.zeros(n_lists, np.int64)
-        for number, size in entries.groupBy("list").count().collect():
+        return cls(entries, centres)
+
+    @cached_property
+    def sizes(self) -> np.ndarray:
+        """The number of vectors in each list."""
+        sizes = np.zeros(len(self.centres), np.int64)
+        for number, size in self.entries.groupBy("list").count().collect():
             sizes[number] = size
-        return cls(entries, centres, sizes)
+        return sizes
+
+    def contenders(self, k: int) -> VectorIndex:
+        """The entries that can be among the `k` best of any query.
+
+        Equal vectors tie, and ties go to the smaller id. So only the first `k` copies of a vector
+        can be found, or one more by a query that is among them. Passing over the others changes no
+        true neighbour, and keeps a large family of copies from being compared with itself.
+        """
+        family = ["list", "digest"]
+        hashed = self.entries.withColumn("digest", F.xxhash64("embedding"))
+        # Spark applies the bound on the place in each task, before the ids are shuffled.
+        place = F.row_number().over(Window.partitionBy(*family).orderBy("vec_id"))
+        placed = hashed.select(*family, F.col("vec_id").alias("last_id"), place.alias("place"))
+        lasts = checkpoint(placed.where(F.col("place") == k + 1).drop("place"))
+        if lasts.isEmpty():
+            return self
+        early = lookup(hashed, lasts, family).where("last_id IS NULL OR vec_id <= last_id")
+        return VectorIndex(early.select(*self.entries.columns), self.centres)
 
     def brute_force(self, queries: Vectors, k: int) -> DataFrame:
         """The true neighbours of a few queries, with the `list` of each."""

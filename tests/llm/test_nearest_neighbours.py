@@ -7,7 +7,7 @@ import pytest
 
 from roadpulse.llm import dimension_scan, jobs
 from roadpulse.llm.dimension_scan import DimensionScan, Vectors
-from roadpulse.llm.nearest_neighbours import Search, nearest_neighbours
+from roadpulse.llm.nearest_neighbours import Search, VectorIndex, nearest_neighbours
 from roadpulse.runtime import small_table
 
 
@@ -49,6 +49,18 @@ def test_recall_with_uneven_lengths_a_hot_vector_and_small_tiles(spark):
     assert recall_of(rows, vectors, range(0, 3_000, 10), 10) >= 0.9
 
 
+def test_a_family_of_copies_is_indexed_whole_and_searched_by_its_first_ids(spark):
+    vectors = np.random.default_rng(2).normal(size=(600, 8))
+    vectors[::3] = 10.0
+    table = embeddings(spark, enumerate(vectors.tolist()))
+    index = VectorIndex.build(table, fit_rows=600)
+    assert index.sizes.all() and index.sizes.sum() == 600
+    assert index.contenders(3).sizes.sum() == 400 + 4
+
+    found = nearest_neighbours(table, table.where("vec_id IN (3, 300)"), 3)
+    assert [row.vec_id for row in sorted(found.collect())] == [0, 6, 9, 0, 3, 6]
+
+
 def test_most_candidates_are_abandoned_before_they_are_scored(monkeypatch):
     scored, inner_products = [], dimension_scan._inner_products
     monkeypatch.setattr(
