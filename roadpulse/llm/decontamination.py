@@ -32,7 +32,7 @@ def benchmark_matches(
 
     Texts of any length are searched whole. Null texts, and texts or items shorter than a window,
     match nothing; nor do rows without an id. Rows that share an id count as one document or item.
-    If either table is empty, so is the result.
+    If either table is empty, so is the result. Other columns are ignored, whatever their names.
     """
     items = checkpoint(_item_windows(benchmark, window))
     windows = _windows(ids_and_texts(docs).dropna(), window)
@@ -54,7 +54,10 @@ def benchmark_matches(
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **rules: float) -> DataFrame:
-    """Add to every row the sorted `item_ids` that `benchmark_matches` finds, and `contaminated`."""
+    """Add to every row the sorted `item_ids` that `benchmark_matches` finds, and `contaminated`.
+
+    They replace columns of those names. All others pass through.
+    """
     marked, items = _with_items(docs, benchmark_matches(docs, benchmark, **rules))
     result = {"contaminated": F.isnotnull(items), "item_ids": F.coalesce(items, F.array())}
     return marked.withColumns(result).drop(items)

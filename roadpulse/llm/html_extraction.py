@@ -38,6 +38,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     Null, empty and textless pages give an empty text. Pages of any length are read whole, and
     broken markup is mended. Pages with a null or hostless URL count as one host. Of equally good
     parts, the first is taken. Repeated rows stay repeated. An empty table gives an empty result.
+    Other columns are ignored, whatever their names.
     """
 
     def prepare() -> Callable[[pa.Array, pa.Array], pa.Array]:

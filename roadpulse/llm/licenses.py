@@ -67,7 +67,8 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
 
     There is one row per `doc_id`, null included; if rows share an id, their matches are pooled and
     the lowest digest is given. Null and empty texts have the digest of the empty string and no
-    licence. Texts of any length are hashed whole. An empty table gives an empty result.
+    licence. Texts of any length are hashed whole. An empty table gives an empty result. Other
+    columns are ignored, whatever their names.
     """
     catalogue = known_licenses(docs.sparkSession) if catalogue is None else catalogue
     entries = catalogue.select("license", _unbroken(canonical_lines(valid_text())).alias("text"))

@@ -107,7 +107,7 @@ def drop_repeated_sentences(docs: DataFrame, rules: SpanRules = SpanRules()) ->
     Every row comes back. Null and empty texts are unchanged, and a text that is repeated throughout
     becomes empty. Texts of any length are searched whole. Rows with the same id do not count as
     copies of each other, and a row without an id is compared only with itself. An empty table gives
-    an empty result.
+    an empty result. An existing `removed_spans` is replaced, and other columns pass through.
     """
 
     def keys_of(batch: pa.RecordBatch) -> Iterator[Entries]:

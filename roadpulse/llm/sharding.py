@@ -57,6 +57,7 @@ def assign_shards(
 
     Only the key matters, so texts may be null, empty or long. Rows with equal keys, null included,
     share a shard; choose a unique key to get even shards. An empty table gives an empty result.
+    An existing `shard` is replaced, and all other columns pass through.
     """
     owners = fill_table(shards, slots)
     slot, owner = spare_name(rows, "_slot"), spare_name(rows, "_owner")

@@ -44,6 +44,7 @@ def near_duplicate_groups(
     Texts of any length are hashed whole. Null and blank texts have fingerprint zero and link like
     any other. Repeated rows come back repeated. A row without an id links others but never names a
     component; alone, it has a null `component_id`. An empty table gives an empty result.
+    Other columns are ignored, whatever their names.
     """
     hashed = ids_and_texts(docs).select(
         "doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")

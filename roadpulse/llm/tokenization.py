@@ -46,7 +46,8 @@ def encode(docs: DataFrame, model_bytes: bytes, verify: bool = False) -> DataFra
 
     A null text gives null and an empty text no ids. Texts of any length are encoded whole, and each
     row by itself, so repeated rows stay repeated. Among equally good sequences, the one with the
-    longer last piece wins. An empty table gives an empty result.
+    longer last piece wins. An empty table gives an empty result. The new columns replace any of
+    their names, and all others pass through.
     """
     load = _broadcast_codec(docs.sparkSession, model_bytes)
 

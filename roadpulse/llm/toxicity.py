@@ -77,7 +77,8 @@ class ToxicityModel:
         """Add the probability that `text` is toxic. Nothing is shuffled.
 
         Texts of any length are scored whole, and equal texts get equal scores. Null and empty
-        texts are scored by the intercept alone. An empty table gives an empty result.
+        texts are scored by the intercept alone. An empty table gives an empty result. A column
+        called `name` is replaced, and all others pass through.
         """
         shared = docs.sparkSession.sparkContext.broadcast((self.features, self.weights))
 
