@@ -24,6 +24,7 @@ from roadpulse.llm.arrays import (
     run_offsets,
     slices_by_size,
 )
+from roadpulse.llm.bloom import likely_members
 from roadpulse.llm.buckets import Buckets, Entries, map_buckets
 from roadpulse.llm.components import (
     LINK_SCHEMA,
@@ -31,7 +32,7 @@ from roadpulse.llm.components import (
     connected_components,
     relabel,
 )
-from roadpulse.llm.frames import sized, with_decision
+from roadpulse.llm.frames import with_decision
 from roadpulse.operators.joins import lookup
 from roadpulse.runtime import checkpoint, staged
 
@@ -128,7 +129,8 @@ def drop_similar_lines(
     Every row comes back. Blank lines always stay, so null and empty texts are unchanged; a text
     that loses all its lines becomes empty. Lines of any length are compared whole. Rows equal in id
     and text are one document and get the same result. Rows without an id take no part and are
-    unchanged. An empty table gives an empty result.
+    unchanged. An empty table gives an empty result. A column called `count_as` is replaced, and
+    all others pass through.
     """
     lines = _lines(docs)
     components = similar_line_components(lines.select("id", "line"), similarity)
@@ -153,8 +155,8 @@ def similar_line_components(
     """The `component` of each `id` whose `line` is similar to a line with another id.
 
     Each line is first verified against the leader of each of its buckets, which links most copies
-    in linear time. Buckets that still hold several components are then searched in full. While the
-    ids of the candidates fit a broadcast, no other line's text is shuffled.
+    in linear time. Buckets that still hold several components are then searched in full. A Bloom
+    filter keeps the text of lines that share no bucket out of the shuffles.
     """
 
     def keys_of(batch: pa.RecordBatch) -> Iterator[Entries]:
@@ -174,11 +176,12 @@ def similar_line_components(
 
     schema = "key long, id long, leader long, is_pair boolean, leads_crowd boolean"
     with staged(map_buckets(lines, keys_of, BUCKET_CAPACITY, _shared_buckets, schema)) as members:
-        wanted = sized(checkpoint(members.select("id").distinct()))
         crowd_leaders = members.where("leads_crowd").selectExpr("key", "id AS crowd_leader")
         led = lookup(members, crowd_leaders, ["key"])
         pairs = led.selectExpr("id AS a", "coalesce(leader, crowd_leader) AS b").where("a != b")
-        with staged(lines.dropDuplicates(["id"]).join(wanted, "id", "semi")) as texts:
+        wanted = members.select("id").distinct().hint("merge")
+        likely = likely_members(lines, members, "id").dropDuplicates(["id"])
+        with staged(likely.join(wanted, "id")) as texts:
             both = pairs.distinct().join(texts.toDF("a", "left"), "a")
             both = both.join(texts.toDF("b", "right"), "b")
             components = connected_components(both.mapInArrow(verify, LINK_SCHEMA))
