@@ -57,7 +57,7 @@ def nearest_neighbours(
 
     Rows take no part if their id is null, or their vector is null, zero, not wholly finite, or not
     of the most common length. Of rows that share an id, the one with the greatest vector counts. If
-    either table has no usable row, the result is empty.
+    either table has no usable row, the result is empty. Other columns are ignored.
     """
     vectors, queries = _usable(vectors), _usable(queries)
     dimensions = vectors.select(F.mode(F.size("embedding"), deterministic=True)).first()[0]
