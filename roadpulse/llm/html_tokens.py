@@ -24,6 +24,10 @@ _RAW = frozenset("script style textarea".split())
 _UNSHOWN = _RAW | set(
     "audio button canvas iframe noscript object select svg template title video".split()
 )
+_NESTING = frozenset("object svg template".split())
+# Inline elements that may be furniture, and those that are part of a sentence unless hidden.
+_INLINE_BOXES = frozenset("ins small span".split())
+_PHRASES = frozenset("a abbr b cite code em font i label mark q s strong sub sup time u".split())
 # The open elements that a start tag ends.
 _IMPLIED_ENDS = {
     "li": {"p", "li"},
@@ -53,7 +57,10 @@ _MARKUP = re.compile(
            | [!?/] [^>]*+ >? )""",
     re.VERBOSE | re.DOTALL,
 )
-_CLOSING = {tag: re.compile(rf"</{tag}\b[^>]*+>?", re.IGNORECASE) for tag in _UNSHOWN}
+_BOUNDS = {
+    tag: re.compile(rf"<{'/?' if tag in _NESTING else '/'}{tag}(?![\w-])[^>]*+>?", re.IGNORECASE)
+    for tag in _UNSHOWN
+}
 _NAMING = re.compile(r"""\s(class|id|role)\s*=\s*("[^"]*|'[^']*|\S+)""")
 _HIDDEN = re.compile(r"""\shidden(?:=|\s*$|\s+[\w-]+=)|display\s*:\s*none|aria-hidden=.?true""")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
@@ -104,8 +111,8 @@ def parse_page(source: str) -> Node:
         elif tag not in _UNSHOWN:
             page.open(tag, attributes)
         elif tag not in unclosed and not attributes.endswith("/"):
-            if closing := _CLOSING[tag].search(source, position):
-                position = closing.end()
+            if end := _end_of(tag, source, position):
+                position = end
             elif tag in _RAW:
                 position = len(source)
             else:
@@ -114,13 +121,28 @@ def parse_page(source: str) -> Node:
     return page.finish()
 
 
+def _end_of(tag: str, source: str, position: int) -> int | None:
+    """Where the unshown element that is open at `position` ends, if it does."""
+    depth = 1
+    for found in _BOUNDS[tag].finditer(source, position):
+        if found[0].startswith("</"):
+            depth -= 1
+        elif not found[0].endswith("/>"):
+            depth += 1
+        if not depth:
+            return found.end()
+    return None
+
+
 class _PageBuilder:
     def __init__(self) -> None:
         self._root = Node("body")
         self._open = [("body", self._root)]
         self._open_tags: Counter[str] = Counter()
         self._runs: list[str] = []
-        self._link_chars, self._in_link, self._muted_by = 0, False, None
+        self._link_chars, self._in_link = 0, False
+        # The inline element whose text is left out, and the open ones of its tag inside it.
+        self._muted_by: list[str] = []
 
     def add_text(self, raw: str) -> None:
         if self._muted_by:
@@ -144,10 +166,11 @@ class _PageBuilder:
             self._open_tags[tag] += 1
         elif tag in _BREAKS:
             self._end_block()
-        elif tag == "a":
-            self._in_link = "href" in attributes.lower()
-        elif tag in ("span", "ins", "small") and not (self._muted_by or self._open_tags["pre"]):
-            self._muted_by = tag if _labels(tag, attributes)[1] else None
+        else:
+            if tag == "a":
+                self._in_link = "href" in attributes.lower()
+            if not attributes.endswith("/") and self._mutes(tag, attributes):
+                self._muted_by.append(tag)
 
     def close(self, tag: str) -> None:
         if tag in PROSE or tag in _LAYOUT:
@@ -158,8 +181,8 @@ class _PageBuilder:
                 is_open = self._pop() != tag
         elif tag == "a":
             self._in_link = False
-        elif tag == self._muted_by:
-            self._muted_by = None
+        if self._muted_by and tag == self._muted_by[-1]:
+            self._muted_by.pop()
 
     def finish(self) -> Node:
         self._end_block()
@@ -167,6 +190,14 @@ class _PageBuilder:
             self._pop()
         return self._root
 
+    def _mutes(self, tag: str, attributes: str) -> bool:
+        if self._muted_by:
+            return tag == self._muted_by[-1]
+        # In a listing, classes such as "comment" only colour the code.
+        if tag in _INLINE_BOXES:
+            return not self._open_tags["pre"] and _labels(tag, attributes)[1]
+        return tag in _PHRASES and bool(_HIDDEN.search(attributes.lower()))
+
     def _pop(self) -> str:
         tag, node = self._open.pop()
         self._open_tags[tag] -= 1
@@ -182,7 +213,7 @@ class _PageBuilder:
             if 2 * block.link_chars > block.chars:
                 block.opening = "a"
             self._open[-1][1].children.append(block)
-        self._runs, self._link_chars, self._muted_by = [], 0, None
+        self._runs, self._link_chars, self._muted_by = [], 0, []
 
 
 def _labels(tag: str, attributes: str) -> tuple[str, bool]:

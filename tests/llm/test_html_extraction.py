@@ -92,6 +92,23 @@ def test_only_the_article_is_kept(layout):
     assert tuple(article_text(parse_page(page), wrapper) for page in pages) == articles
 
 
+@pytest.mark.parametrize(
+    "middle",
+    [
+        '<span class="ad"><span>Buy</span> now</span>two',
+        '<b hidden>not</b><a href="/x" style="display: none">nor</a>two',
+        "<svg><svg/><svg></svg><text>icon</text></svg>two",
+        "<template><template>not</template>nor</template>two",
+        '<script>"<script>"</script>two',
+        '<img hidden><i aria-hidden="true"/>two',
+        '<a class="related" href="/x">two</a>',
+    ],
+)
+def test_unshown_parts_of_a_sentence_go_whole_and_the_rest_stays(middle):
+    page = parse_page(f"<article><p>one {middle} three</p></article>")
+    assert article_text(page, None) == "one two three"
+
+
 def test_sites_of_one_page_of_copies_or_of_another_layout():
     page, article = page_and_article("labelled", 0)
     others = [page_and_article("no names", number)[0] for number in range(3)]
