@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 # Full texts of short licences, and the standard file headers of long ones.
-_MIT = """
+_MIT_GRANT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction,
 including without limitation the rights to use, copy, modify, merge, publish, distribute,
 sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is
-furnished to do so, subject to the following conditions:
+furnished to do so"""
+_MIT_CONDITION = """, subject to the following conditions:
 
 The above copyright notice and this permission notice shall be included in all copies or
-substantial portions of the Software.
+substantial portions of the Software"""
+_MIT_DISCLAIMER = """.
 
 THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
 NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
@@ -74,6 +76,27 @@ the original software.
 
 3. This notice may not be removed or altered from any source distribution.
 """
+_UNLICENSE = """
+This is free and unencumbered software released into the public domain.
+
+Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in
+source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any
+means.
+
+In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any
+and all copyright interest in the software to the public domain. We make this dedication for the
+benefit of the public at large and to the detriment of our heirs and successors. We intend this
+dedication to be an overt act of relinquishment in perpetuity of all present and future rights to
+this software under copyright law.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
+NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY,
+WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE
+SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+
+For more information, please refer to <http://unlicense.org/>
+"""
 _APACHE_HEADER = """
 Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at
@@ -103,12 +126,14 @@ You should have received a copy of the {name} along with this program. If not, s
 """
 
 TEXTS = {
-    "MIT": _MIT,
+    "MIT": _MIT_GRANT + _MIT_CONDITION + _MIT_DISCLAIMER,
+    "MIT-0": _MIT_GRANT + _MIT_DISCLAIMER,
     "ISC": _ISC_GRANT + _ISC_CONDITION + _ISC_DISCLAIMER,
     "0BSD": _ISC_GRANT + _ISC_DISCLAIMER,
     "BSD-2-Clause": _BSD_CONDITIONS + _BSD_DISCLAIMER,
     "BSD-3-Clause": _BSD_CONDITIONS + _BSD_ENDORSEMENT + _BSD_DISCLAIMER,
     "Zlib": _ZLIB,
+    "Unlicense": _UNLICENSE,
     "Apache-2.0": _APACHE_HEADER,
     "MPL-2.0": _MPL_HEADER,
     "GPL-3.0-or-later": _GNU_HEADER.format(name="GNU General Public License"),
@@ -143,12 +168,18 @@ def license_names() -> list[tuple[str, str]]:
     """Each identifier with each name that a notice or a title may call it by."""
     names = {
         "MIT": ["MIT License", "MIT License (MIT)"],
+        "MIT-0": ["MIT No Attribution"],
         "ISC": ["ISC License"],
         "0BSD": ["BSD Zero Clause License"],
         "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"],
         "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License"],
         "Zlib": ["zlib License"],
-        "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
+        "Apache-2.0": [
+            "Apache License, Version 2.0",
+            "Apache License 2.0",
+            "Apache 2.0 License",
+            "Apache Software License 2.0",
+        ],
         "MPL-2.0": ["Mozilla Public License 2.0", "Mozilla Public License, Version 2.0"],
         "Unlicense": [],
         "CC0-1.0": ["CC0", "CC0 1.0 Universal"],

@@ -46,6 +46,14 @@ _SPELLINGS = {
     "wilful": "willful",
 }
 
+# Wordings that do not change a licence, as they look without spaces and with a line break possible
+# between any two words. The BSD licences leave a place for the holder's name.
+_WORDINGS = {
+    r"copyright(\n?)owner": "copyright$1holder",
+    r"modify\n?and\n?or\n?distribute": "modifyanddistribute",
+    r"neither\n?the\n?name\n?of(?s:.{1,100}?)nor\n?the\n?names": "neitherthenameofnorthenames",
+}
+
 # What may open a line without being part of the licence. Lines that merely begin with the word
 # "copyright", as wrapped licence texts do, have no year or sign after it.
 _LINE_OPENING = r"""(?mxd) ^ [^\p{L}\p{N}\n©(]*+ (?:
@@ -91,7 +99,8 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
 def canonical_lines(text: Column) -> Column:
     """The letters and digits of each line, lower-cased and in one spelling.
 
-    Copyright lines, list numbers, comment marks, punctuation and spaces are dropped.
+    Copyright lines, list numbers, comment marks, punctuation and spaces are dropped, and so is the
+    holder's name in a clause against endorsement.
     """
     bare = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), _LINE_OPENING, "")
     words = F.regexp_extract_all(bare, F.lit(r"[\p{L}\p{N}]++|[&\n]"), 0)
@@ -99,7 +108,10 @@ def canonical_lines(text: Column) -> Column:
     spelled = F.transform(
         words, lambda word: F.when(word.isin(*_SPELLINGS), usual[word]).otherwise(word)
     )
-    return F.regexp_replace(F.concat_ws("", spelled), "copyright(\n?)owner", "copyright$1holder")
+    letters = F.concat_ws("", spelled)
+    for wording, replacement in _WORDINGS.items():
+        letters = F.regexp_replace(letters, wording, replacement)
+    return letters
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:

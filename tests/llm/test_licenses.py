@@ -30,6 +30,19 @@ def test_layout_spelling_and_copyright_lines_do_not_matter(spark):
     assert not any(name in physical_plan(scanned) for name in ("Python", "Arrow"))
 
 
+def test_a_named_holder_or_older_wording_is_the_same_licence_but_other_terms_are_not(spark):
+    named = TEXTS["BSD-3-Clause"].replace("the copyright holder nor", "Example\n& Sons, Inc. nor")
+    cases = [
+        *TEXTS.items(),
+        ("BSD-3-Clause", named),
+        ("BSD-3-Clause", named.replace(" the name", "\nthe\nname")),
+        ("ISC", TEXTS["ISC"].replace("and/or", "and")),
+        (None, named.replace("without specific prior written permission", "at will")),
+    ]
+    expected, texts = zip(*cases)
+    assert by_id(scan_licenses(documents(spark, texts)), "license") == dict(enumerate(expected))
+
+
 def test_every_notice_of_the_sample_corpus_is_found(spark, sample_dir):
     notices = {
         "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
