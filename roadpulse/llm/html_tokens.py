@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from itertools import pairwise
 
 TEXT = "#text"
 MAX_DEPTH = 100
@@ -28,6 +29,8 @@ _NESTING = frozenset("object svg template".split())
 # Inline elements that may be furniture, and those that are part of a sentence unless hidden.
 _INLINE_BOXES = frozenset("ins small span".split())
 _PHRASES = frozenset("a abbr b cite code em font i label mark q s strong sub sup time u".split())
+# Elements that are read even inside inline furniture, which may merely lack its end tag.
+_LANDMARKS = frozenset("article h1 main".split())
 # The open elements that a start tag ends.
 _IMPLIED_ENDS = {
     "li": {"p", "li"},
@@ -62,7 +65,10 @@ _BOUNDS = {
     for tag in _UNSHOWN
 }
 _NAMING = re.compile(r"""\s(class|id|role)\s*=\s*("[^"]*|'[^']*|\S+)""")
-_HIDDEN = re.compile(r"""\shidden(?:=|\s*$|\s+[\w-]+=)|display\s*:\s*none|aria-hidden=.?true""")
+_CAMEL_HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
+_HIDDEN = re.compile(
+    r"\shidden(?:=|\s*$|\s+[\w-]+=)|display\s*:\s*none|visibility\s*:\s*hidden|aria-hidden=.?true"
+)
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
@@ -141,8 +147,9 @@ class _PageBuilder:
         self._open_tags: Counter[str] = Counter()
         self._runs: list[str] = []
         self._link_chars, self._in_link = 0, False
-        # The inline element whose text is left out, and the open ones of its tag inside it.
-        self._muted_by: list[str] = []
+        # The tag and depth of the inline element whose content is left out, and of the open ones of
+        # its tag inside it.
+        self._muted_by: list[tuple[str, int]] = []
 
     def add_text(self, raw: str) -> None:
         if self._muted_by:
@@ -156,6 +163,8 @@ class _PageBuilder:
     def open(self, tag: str, attributes: str) -> None:
         if tag in PROSE or tag in _LAYOUT:
             self._end_block()
+            if tag in _LANDMARKS:
+                self._muted_by.clear()
             while self._open[-1][0] in _IMPLIED_ENDS.get(tag, _USUAL_ENDS):
                 self._pop()
             node = parent = self._open[-1][1]
@@ -164,13 +173,13 @@ class _PageBuilder:
                 parent.children.append(node)
             self._open.append((tag, node))
             self._open_tags[tag] += 1
-        elif tag in _BREAKS:
+        elif tag in _BREAKS and not self._muted_by:
             self._end_block()
         else:
             if tag == "a":
                 self._in_link = "href" in attributes.lower()
             if not attributes.endswith("/") and self._mutes(tag, attributes):
-                self._muted_by.append(tag)
+                self._muted_by.append((tag, len(self._open)))
 
     def close(self, tag: str) -> None:
         if tag in PROSE or tag in _LAYOUT:
@@ -181,7 +190,7 @@ class _PageBuilder:
                 is_open = self._pop() != tag
         elif tag == "a":
             self._in_link = False
-        if self._muted_by and tag == self._muted_by[-1]:
+        if self._muted_by and tag == self._muted_by[-1][0]:
             self._muted_by.pop()
 
     def finish(self) -> Node:
@@ -192,7 +201,10 @@ class _PageBuilder:
 
     def _mutes(self, tag: str, attributes: str) -> bool:
         if self._muted_by:
-            return tag == self._muted_by[-1]
+            return tag == self._muted_by[-1][0]
+        if "-" in tag:
+            # A custom element, such as <cookie-banner>, is labelled by its tag as by a class.
+            return _labels(tag, f" class={tag} {attributes}")[1]
         # In a listing, classes such as "comment" only colour the code.
         if tag in _INLINE_BOXES:
             return not self._open_tags["pre"] and _labels(tag, attributes)[1]
@@ -203,6 +215,8 @@ class _PageBuilder:
         self._open_tags[tag] -= 1
         if len(self._open) < MAX_DEPTH:
             node.finish()
+        while self._muted_by and self._muted_by[-1][1] > len(self._open):
+            self._muted_by.pop()
         return tag
 
     def _end_block(self) -> None:
@@ -213,14 +227,14 @@ class _PageBuilder:
             if 2 * block.link_chars > block.chars:
                 block.opening = "a"
             self._open[-1][1].children.append(block)
-        self._runs, self._link_chars, self._muted_by = [], 0, []
+        self._runs, self._link_chars = [], 0
 
 
 def _labels(tag: str, attributes: str) -> tuple[str, bool]:
     """An element's name without digits, and whether the page marks it as furniture."""
     if not attributes:
         return "", tag in _FURNITURE_TAGS
-    attributes = attributes.lower()
+    attributes = _CAMEL_HUMP.sub("-", attributes).lower()
     names = [
         name
         for attribute, value in sorted(_NAMING.findall(attributes))
@@ -228,6 +242,9 @@ def _labels(tag: str, attributes: str) -> tuple[str, bool]:
         for name in value.lstrip("\"'").split()
         if not name.startswith(_ASIDE_PREFIXES)
     ]
-    is_named = not _FURNITURE_WORDS.isdisjoint(re.findall("[a-z]+", " ".join(names)))
+    # Neighbouring words are tried as one too, since "side-bar" is a sidebar.
+    words = [re.findall("[a-z]+", name) for name in names]
+    spellings = (word for own in words for word in (*own, *map("".join, pairwise(own))))
+    is_named = not _FURNITURE_WORDS.isdisjoint(spellings)
     is_furniture = is_named or tag in _FURNITURE_TAGS or bool(_HIDDEN.search(attributes))
     return re.sub("[^a-z]", "", names[0])[:30] if names else "", is_furniture

@@ -102,6 +102,9 @@ def test_only_the_article_is_kept(layout):
         '<script>"<script>"</script>two',
         '<img hidden><i aria-hidden="true"/>two',
         '<a class="related" href="/x">two</a>',
+        '<span class="ad">Buy<br>now</span>two',
+        '<span style="visibility: hidden">not</span>two',
+        "<amp-ad>Buy</amp-ad><local-time>two</local-time>",
     ],
 )
 def test_unshown_parts_of_a_sentence_go_whole_and_the_rest_stays(middle):
@@ -109,6 +112,28 @@ def test_unshown_parts_of_a_sentence_go_whole_and_the_rest_stays(middle):
     assert article_text(page, None) == "one two three"
 
 
+@pytest.mark.parametrize(
+    "inset",
+    [
+        '<ins class="adsbygoogle"><div><p>Buy</p></div> now</ins>',
+        '<span class="ad"><div><span>Buy</div> now</span>',
+        '<div><span class="ad">never closed</div>',
+        "<cookie-banner><p>Accept all</p></cookie-banner>",
+        '<div class="adSlot">Buy now</div>',
+        '<div id="NewsletterBox"><p>Sign up</p></div>',
+        '<div class="sideBar">More</div><div class="pop-up">Wait</div>',
+    ],
+)
+def test_insets_go_however_they_are_wrapped_or_spelled(inset):
+    page = parse_page(f'<article><p>one</p>{inset}<p class="hasAds readMore">two</p></article>')
+    assert article_text(page, None) == "one\ntwo"
+
+
+def test_an_unclosed_advert_does_not_swallow_the_article():
+    page = parse_page('<span class="ad">Buy now<article><p>one</p><p>two</p></article>')
+    assert article_text(page, None) == "one\ntwo"
+
+
 def test_sites_of_one_page_of_copies_or_of_another_layout():
     page, article = page_and_article("labelled", 0)
     others = [page_and_article("no names", number)[0] for number in range(3)]
